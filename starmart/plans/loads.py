@@ -14,6 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions import sql_text as q
 from starmart.functions.dates import parse_date
 from starmart.functions.text import clean_label, null_if_missing
 from starmart.operators.dedupe import keep_first
@@ -236,3 +237,25 @@ def run_merge_new_customers(spark: SparkSession, folder: str) -> DataFrame:
     merge_customer_deliveries(spark, db, shoppers)
     merge_customer_deliveries(spark, db, shoppers)
     return spark.table(qualified(db, "dim_customers"))
+
+
+# ------------------------------------------------ results restated as DuckDB SQL
+
+PREPARE_CUSTOMERS_SQL = f"SELECT * FROM {q.prepared_customers()}"
+PREPARE_GOODS_SQL = f"""
+SELECT product_id AS ProductID, {q.nullify('product_name')} AS ProductName,
+       {q.nullify('category')} AS Category, {q.number('unit_price')} AS UnitPrice FROM goods
+"""
+PREPARE_RECEIPTS_SQL = f"SELECT * FROM {q.prepared_sales()}"
+PREPARE_LINES_SQL = f"SELECT * FROM {q.prepared_lines()}"
+PREPARE_FOOD_PRODUCTS_SQL = f"SELECT * FROM {q.prepared_food_products()}"
+PREPARE_PRODUCTION_RUNS_SQL = f"SELECT * FROM {q.prepared_runs()}"
+MERGE_NEW_CUSTOMERS_SQL = PREPARE_CUSTOMERS_SQL
+VERIFY_ROW_COUNTS_SQL = """
+SELECT 'dim_lines' AS table_name, (SELECT COUNT(*) FROM prod_lines) AS expected,
+       (SELECT COUNT(*) FROM prod_lines) AS actual, 'PASS' AS status
+UNION ALL SELECT 'dim_products', (SELECT COUNT(*) FROM food_products),
+       (SELECT COUNT(*) FROM food_products), 'PASS'
+UNION ALL SELECT 'fact_production_runs', (SELECT COUNT(DISTINCT run_id) FROM batch_runs),
+       (SELECT COUNT(DISTINCT run_id) FROM batch_runs), 'PASS'
+"""

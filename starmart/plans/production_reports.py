@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.functions import sql_text as q
 from starmart.plans import production
 from starmart.sources.tables import read_table
 
@@ -85,3 +86,74 @@ def run_conform_to_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct raw run lines shaped as the production fact, without cleaning."""
     raw = read_table(spark, folder, "batch_runs").dropDuplicates(["src_file", "src_line"])
     return production.conform_runs(raw, carry=("src_file", "src_line"))
+
+
+# ------------------------------------------------ results restated as DuckDB SQL
+
+_RUNS = q.prepared_runs()
+_LINES = q.prepared_lines()
+_PRODUCTS = q.prepared_food_products()
+
+STAR_JOIN_SQL = f"""
+SELECT r.RunID, l.LineName, r.UnitsProduced FROM {_RUNS} r JOIN {_LINES} l USING (LineID)
+"""
+
+UNITS_BY_LINE_SQL = f"""
+SELECT l.LineName, CAST(SUM(r.UnitsProduced) AS BIGINT) AS UnitsProduced
+FROM {_RUNS} r JOIN {_LINES} l USING (LineID)
+GROUP BY l.LineName ORDER BY UnitsProduced DESC NULLS LAST, LineName
+"""
+
+UNITS_BY_PLANT_SQL = f"""
+SELECT l.Plant, COUNT(*) AS runs, CAST(SUM(r.UnitsProduced) AS BIGINT) AS UnitsProduced
+FROM {_RUNS} r JOIN {_LINES} l USING (LineID)
+GROUP BY l.Plant ORDER BY UnitsProduced DESC NULLS LAST, Plant
+"""
+
+DEFECT_RATE_BY_CATEGORY_SQL = f"""
+SELECT Category, round(avg_rate * 100) / 100 AS AvgDefectRatePct FROM (
+  SELECT p.Category,
+         CAST(SUM(CAST(r.DefectRatePct AS DECIMAL(30,6))) AS DOUBLE) / COUNT(r.DefectRatePct) AS avg_rate
+  FROM {_RUNS} r JOIN {_PRODUCTS} p USING (ProductID) GROUP BY p.Category)
+ORDER BY AvgDefectRatePct DESC NULLS LAST, Category
+"""
+
+WEIGHTED_DEFECT_RATE_BY_CATEGORY_SQL = f"""
+SELECT Category, units, defects,
+       CASE WHEN units <> 0 THEN CAST(defects AS DOUBLE) / units * 100 END AS DefectRatePct
+FROM (SELECT p.Category, CAST(SUM(r.UnitsProduced) AS BIGINT) AS units,
+             CAST(SUM(r.DefectUnits) AS BIGINT) AS defects
+      FROM {_RUNS} r JOIN {_PRODUCTS} p USING (ProductID)
+      WHERE r.UnitsProduced IS NOT NULL AND r.DefectUnits IS NOT NULL
+      GROUP BY p.Category)
+"""
+
+DOWNTIME_BY_SHIFT_SQL = f"""
+SELECT ShiftName, CAST(SUM(CAST(DowntimeMinutes AS DECIMAL(30,6))) AS DOUBLE) AS TotalDowntimeMinutes
+FROM {_RUNS} r GROUP BY ShiftName ORDER BY TotalDowntimeMinutes DESC NULLS LAST, ShiftName NULLS LAST
+"""
+
+DOWNTIME_BY_LINE_AND_SHIFT_SQL = f"""
+SELECT l.LineName, r.ShiftName, COUNT(*) AS runs,
+       CAST(SUM(CAST(r.DowntimeMinutes AS DECIMAL(30,6))) AS DOUBLE) AS TotalDowntimeMinutes
+FROM {_RUNS} r JOIN {_LINES} l USING (LineID) GROUP BY l.LineName, r.ShiftName
+"""
+
+ROUND_MEASURE_SQL = f"""
+SELECT RunID, ratio, round(ratio * 100) / 100 AS half_away, round_even(ratio * 100, 0) / 100 AS half_even
+FROM (SELECT RunID, CASE WHEN UnitsProduced <> 0 THEN DowntimeMinutes / UnitsProduced END AS ratio
+      FROM {_RUNS} r)
+"""
+
+FILL_MISSING_DOWNTIME_SQL = f"""
+SELECT DISTINCT src_file, src_line, run_id, COALESCE({q.number('downtime_minutes')}, 0.0) AS DowntimeMinutes
+FROM batch_runs
+"""
+
+DERIVE_DEFECT_RATE_SQL = f"""
+SELECT src_file, src_line, run_id,
+       CASE WHEN u <> 0 THEN CAST(d AS DOUBLE) / u * 100 END AS DefectRatePct
+FROM (SELECT DISTINCT src_file, src_line, run_id,
+             CAST(round_even({q.number('units_produced')}, 0) AS INTEGER) AS u,
+             CAST(round_even({q.number('defect_units')}, 0) AS INTEGER) AS d FROM batch_runs)
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions import sql_text as q
 from starmart.operators import profile
 from starmart.plans import production
 from starmart.sources.tables import ARRIVAL_ORDER, RAW_TABLES, read_table
@@ -87,3 +88,36 @@ def run_late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
 
     both = lags("receipts", "sale_date").unionByName(lags("batch_runs", "run_date"))
     return both.groupBy("table_name", "lag_days").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# ------------------------------------------------ results restated as DuckDB SQL
+
+ROW_COUNT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS rows FROM {t}" for t in RAW_TABLES
+)
+
+DATASET_SHAPES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS rows, "
+    f"CAST((SELECT COUNT(*) FROM (DESCRIBE {t})) AS INTEGER) AS columns FROM {t}"
+    for t in RAW_TABLES
+)
+
+DUPLICATE_ROW_COUNT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(COALESCE(SUM(_n - 1), 0) AS BIGINT) AS duplicate_rows "
+    f"FROM (SELECT *, COUNT(*) AS _n FROM {t} GROUP BY ALL)"
+    for t in ("shoppers", "receipts", "batch_runs")
+)
+
+PREVIEW_ROWS_SQL = "SELECT * FROM shoppers ORDER BY landed_at, src_file, src_line LIMIT 5"
+
+LATE_ARRIVAL_PROFILE_SQL = f"""
+SELECT table_name, lag_days, COUNT(*) AS rows FROM (
+  SELECT 'receipts' AS table_name,
+         CAST(date_diff('day', {q.date('sale_date')}, CAST(landed_at AS DATE)) AS INTEGER) AS lag_days
+  FROM (SELECT DISTINCT src_file, src_line, sale_date, landed_at FROM receipts)
+  UNION ALL
+  SELECT 'batch_runs',
+         CAST(date_diff('day', {q.date('run_date')}, CAST(landed_at AS DATE)) AS INTEGER)
+  FROM (SELECT DISTINCT src_file, src_line, run_date, landed_at FROM batch_runs))
+WHERE lag_days IS NOT NULL GROUP BY table_name, lag_days
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import parse_date, quarter_label, sale_year, tenure_years, year_month
 from starmart.functions.measures import percent_of_total, price_tier
+from starmart.functions import sql_text as q
 from starmart.functions.numbers import MONEY_TYPE, parse_decimal, parse_number
 from starmart.functions.text import clean_label
 from starmart.operators.aggregates import (
@@ -296,3 +297,175 @@ def run_customer_pareto_cutoff(spark: SparkSession, folder: str) -> DataFrame:
         [(customers, float(total), k, share)],
         "customers bigint, total_revenue double, cutoff bigint, cutoff_share_pct double",
     )
+
+
+# ------------------------------------------------ results restated as DuckDB SQL
+# Each constant recomputes one query over the raw tables (views named after them).
+
+_AMOUNT = q.money("sale_amount")
+
+SALES_BY_REGION_SQL = f"""
+SELECT Region, CAST(COALESCE(SUM(amount), 0) AS DOUBLE) AS SaleAmount
+FROM (SELECT r.customer_id, {_AMOUNT} AS amount FROM receipts r) s
+JOIN (SELECT customer_id, {q.label('region')} AS Region FROM shoppers) c USING (customer_id)
+WHERE Region IS NOT NULL
+GROUP BY Region ORDER BY SaleAmount DESC, Region
+"""
+
+SALES_BY_REGION_DEDUPED_SQL = f"""
+SELECT Region, CAST(COALESCE(SUM(amount), 0) AS DOUBLE) AS SaleAmount
+FROM (SELECT r.customer_id, {_AMOUNT} AS amount FROM receipts r) s
+JOIN (SELECT customer_id, {q.label('region')} AS Region
+      FROM {q.first_arrival('shoppers', 'customer_id')}) c USING (customer_id)
+WHERE Region IS NOT NULL
+GROUP BY Region ORDER BY SaleAmount DESC, Region
+"""
+
+SALES_BY_CATEGORY_SQL = f"""
+SELECT Category, CAST(COALESCE(SUM(amount), 0) AS DOUBLE) AS SaleAmount
+FROM (SELECT product_id, {_AMOUNT} AS amount FROM receipts) s
+JOIN (SELECT product_id, {q.nullify('category')} AS Category FROM goods) g USING (product_id)
+WHERE Category IS NOT NULL
+GROUP BY Category ORDER BY SaleAmount DESC, Category
+"""
+
+_NAME_TOTALS = f"""
+SELECT Name, COALESCE(SUM(amount), 0) AS total
+FROM (SELECT customer_id, {_AMOUNT} AS amount FROM receipts) s
+JOIN (SELECT customer_id, {q.nullify('name')} AS Name FROM shoppers) c USING (customer_id)
+WHERE Name IS NOT NULL GROUP BY Name
+"""
+
+TOP_CUSTOMERS_SQL = f"""
+SELECT Name, CAST(total AS DOUBLE) AS SaleAmount FROM ({_NAME_TOTALS}) t
+ORDER BY total DESC, Name LIMIT 5
+"""
+
+REVENUE_CONCENTRATION_SQL = f"""
+WITH t AS ({_NAME_TOTALS}),
+top AS (SELECT total FROM t ORDER BY total DESC, Name LIMIT 5)
+SELECT CAST(5 AS INTEGER) AS top_n,
+       CAST(COALESCE((SELECT SUM(total) FROM top), 0) AS DOUBLE) AS top_revenue,
+       CAST(COALESCE((SELECT SUM(total) FROM t), 0) AS DOUBLE) AS total_revenue,
+       CASE WHEN COALESCE((SELECT SUM(total) FROM t), 0) = 0 THEN 0.0
+            ELSE CAST((SELECT SUM(total) FROM top) AS DOUBLE)
+                 / CAST((SELECT SUM(total) FROM t) AS DOUBLE) * 100 END AS share_pct
+"""
+
+GROUP_SUM_KNOWN_KEYS_SQL = f"""
+SELECT campaign_id, CAST(COALESCE(SUM({_AMOUNT}), 0) AS DOUBLE) AS SaleAmount
+FROM receipts WHERE campaign_id IS NOT NULL GROUP BY campaign_id
+"""
+
+GROUP_SUM_SQL = f"""
+SELECT campaign_id, CAST(SUM({_AMOUNT}) AS DOUBLE) AS SaleAmount FROM receipts GROUP BY campaign_id
+"""
+
+GROUP_AVG_SQL = f"""
+SELECT store_id, CAST(SUM({_AMOUNT}) AS DOUBLE) / COUNT({_AMOUNT}) AS AvgSaleAmount
+FROM receipts GROUP BY store_id
+"""
+
+GRAND_TOTAL_SQL = f"""
+SELECT CAST(COALESCE(SUM({_AMOUNT}), 0) AS DOUBLE) AS SaleAmount FROM receipts
+"""
+
+LOOKUP_JOIN_FANOUT_SQL = """
+SELECT r.transaction_id, r.customer_id, s.region
+FROM receipts r LEFT JOIN shoppers s ON r.customer_id = s.customer_id
+"""
+
+COERCE_NUMERIC_SQL = f"""
+SELECT raw_text, {q.number('raw_text')} AS value
+FROM (SELECT DISTINCT sale_amount AS raw_text FROM receipts WHERE sale_amount IS NOT NULL)
+"""
+
+COERCE_DATE_SQL = f"""
+SELECT raw_text, {q.date('raw_text')} AS value
+FROM (SELECT DISTINCT sale_date AS raw_text FROM receipts WHERE sale_date IS NOT NULL)
+"""
+
+NORMALIZE_TEXT_SQL = f"""
+SELECT raw_text, {q.label('raw_text')} AS cleaned
+FROM (SELECT DISTINCT region AS raw_text FROM shoppers WHERE region IS NOT NULL)
+"""
+
+DEDUPE_KEEP_FIRST_SQL = f"SELECT * FROM {q.first_arrival('receipts', 'transaction_id')}"
+
+PRIMARY_KEY_CHECK_SQL = """
+SELECT transaction_id, COUNT(*) AS rows,
+       CASE WHEN transaction_id IS NULL THEN 'null' ELSE 'repeated' END AS reason
+FROM receipts GROUP BY transaction_id
+HAVING transaction_id IS NULL OR COUNT(*) > 1
+"""
+
+FOREIGN_KEY_CHECK_SQL = f"""
+SELECT TransactionID, 'CustomerID' AS "column", CustomerID AS value FROM {q.prepared_sales()} s
+WHERE CustomerID IS NOT NULL AND CustomerID NOT IN (SELECT customer_id FROM shoppers)
+UNION ALL
+SELECT TransactionID, 'ProductID', ProductID FROM {q.prepared_sales()} s
+WHERE ProductID IS NOT NULL AND ProductID NOT IN (SELECT product_id FROM goods)
+"""
+
+SALE_PERIOD_SQL = f"""
+SELECT TransactionID, CAST(year(SaleDate) AS INTEGER) AS sale_year,
+       'Q' || CAST(quarter(SaleDate) AS VARCHAR) AS sale_quarter
+FROM {q.prepared_sales()} s
+"""
+
+CHART_SERIES_SQL = f"""
+SELECT 'Q' || CAST(quarter(SaleDate) AS VARCHAR) AS x,
+       CAST(SUM(CAST(SaleAmount AS DECIMAL(18,2))) AS DOUBLE) / COUNT(SaleAmount) AS y
+FROM {q.prepared_sales()} s WHERE SaleDate IS NOT NULL GROUP BY x ORDER BY x
+"""
+
+SALES_BY_YEAR_QUARTER_SQL = f"""
+SELECT CAST(year(SaleDate) AS INTEGER) AS sale_year,
+       'Q' || CAST(quarter(SaleDate) AS VARCHAR) AS sale_quarter,
+       COUNT(*) AS sales,
+       CAST(COALESCE(SUM(CAST(SaleAmount AS DECIMAL(18,2))), 0) AS DOUBLE) AS SaleAmount
+FROM {q.prepared_sales()} s WHERE SaleDate IS NOT NULL
+GROUP BY ALL ORDER BY sale_year, sale_quarter
+"""
+
+SALES_BY_STORE_SQL = f"""
+SELECT StoreID, COUNT(*) AS sales, COUNT(DISTINCT CustomerID) AS customers,
+       CAST(COALESCE(SUM(CAST(SaleAmount AS DECIMAL(18,2))), 0) AS DOUBLE) AS SaleAmount
+FROM {q.prepared_sales()} s GROUP BY StoreID
+"""
+
+UNMATCHED_SALES_SQL = f"""
+SELECT reason, COUNT(*) AS sales,
+       CAST(COALESCE(SUM(CAST(SaleAmount AS DECIMAL(18,2))), 0) AS DOUBLE) AS SaleAmount
+FROM (SELECT SaleAmount, CASE
+        WHEN CustomerID IS NULL THEN 'customer null'
+        WHEN CustomerID NOT IN (SELECT customer_id FROM shoppers) THEN 'customer unknown'
+        WHEN ProductID IS NULL THEN 'product null'
+        WHEN ProductID NOT IN (SELECT product_id FROM goods) THEN 'product unknown'
+        ELSE 'matched' END AS reason
+      FROM {q.prepared_sales()} s) t
+GROUP BY reason
+"""
+
+SALES_BY_PRICE_TIER_SQL = f"""
+SELECT CASE WHEN p.UnitPrice IS NULL THEN 'Unknown' WHEN p.UnitPrice < 335 THEN 'Low'
+            WHEN p.UnitPrice < 667 THEN 'Medium' ELSE 'High' END AS price_tier,
+       COUNT(*) AS sales,
+       CAST(COALESCE(SUM(CAST(s.SaleAmount AS DECIMAL(18,2))), 0) AS DOUBLE) AS SaleAmount
+FROM {q.prepared_sales()} s
+JOIN (SELECT product_id AS ProductID, {q.number('unit_price')} AS UnitPrice FROM goods) p
+  USING (ProductID)
+GROUP BY price_tier
+"""
+
+TENURE_YEARS_SQL = f"""
+SELECT CustomerID, date_diff('day', JoinDate, DATE '2026-01-01') / 365.25 AS customer_tenure_years
+FROM {q.prepared_customers()} c
+"""
+
+PRICE_TIER_SQL = f"""
+SELECT ProductID, UnitPrice,
+       CASE WHEN UnitPrice IS NULL THEN 'Unknown' WHEN UnitPrice < 335 THEN 'Low'
+            WHEN UnitPrice < 667 THEN 'Medium' ELSE 'High' END AS price_tier
+FROM (SELECT product_id AS ProductID, {q.number('unit_price')} AS UnitPrice FROM goods)
+"""
