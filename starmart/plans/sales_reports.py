@@ -231,20 +231,21 @@ def run_monthly_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
     data), never over the sales themselves.
     """
     s = prepared_sales(spark, folder).where(F.col("SaleDate").isNotNull())
+    exact = F.coalesce(F.sum(F.col("SaleAmount").cast(MONEY_TYPE)), F.lit(0).cast(MONEY_TYPE))
     months = s.groupBy(F.trunc("SaleDate", "month").alias("m")).agg(
-        F.count(F.lit(1)).alias("sales"),
-        F.coalesce(decimal_total("SaleAmount"), F.lit(0.0)).alias("SaleAmount"),
-    )
-    previous = months.select(
-        F.add_months("m", 1).alias("m"), F.col("SaleAmount").alias("_prev")
+        F.count(F.lit(1)).alias("sales"), exact.alias("_amount")
     )
+    previous = months.select(F.add_months("m", 1).alias("m"), F.col("_amount").alias("_prev"))
     joined = months.join(previous, "m", "left")
     first_month = F.min("m").over(Window.partitionBy())
     change = F.when(F.col("m") == first_month, F.lit(None).cast("double")).otherwise(
-        F.col("SaleAmount") - F.coalesce(F.col("_prev"), F.lit(0.0))
+        (F.col("_amount") - F.coalesce(F.col("_prev"), F.lit(0).cast(MONEY_TYPE))).cast("double")
     )
     return joined.select(
-        year_month("m").alias("month"), "sales", "SaleAmount", change.alias("change")
+        year_month("m").alias("month"),
+        "sales",
+        F.col("_amount").cast("double").alias("SaleAmount"),
+        change.alias("change"),
     ).orderBy("month")
 
 
@@ -469,3 +470,15 @@ SELECT ProductID, UnitPrice,
             WHEN UnitPrice < 667 THEN 'Medium' ELSE 'High' END AS price_tier
 FROM (SELECT product_id AS ProductID, {q.number('unit_price')} AS UnitPrice FROM goods)
 """
+
+MONTHLY_SALES_TREND_SQL = f"""
+WITH m AS (
+  SELECT date_trunc('month', SaleDate) AS m, COUNT(*) AS sales,
+         COALESCE(SUM(CAST(SaleAmount AS DECIMAL(18,2))), 0) AS amount
+  FROM {q.prepared_sales()} s WHERE SaleDate IS NOT NULL GROUP BY 1)
+SELECT strftime(m.m, '%Y-%m') AS month, m.sales, CAST(m.amount AS DOUBLE) AS SaleAmount,
+       CASE WHEN m.m = (SELECT MIN(m) FROM m) THEN NULL
+            ELSE CAST(m.amount - COALESCE(p.amount, 0) AS DOUBLE) END AS change
+FROM m LEFT JOIN m p ON p.m + INTERVAL 1 MONTH = m.m
+ORDER BY month
+"""

@@ -134,9 +134,7 @@ def describe_star(spark: SparkSession, db: str, star: StarSpec) -> DataFrame:
     the catalog), ordinal (declared position from 1), primary_key and references."""
     rows = []
     for t in star.tables:
-        stored = {
-            c.name: c.dataType for c in spark.catalog.listColumns(t.name, db)
-        }
+        stored = {c.name: c.dataType for c in spark.catalog.listColumns(f"{db}.{t.name}")}
         for i, (name, declared) in enumerate(t.columns):
             rows.append(
                 (
