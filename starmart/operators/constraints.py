@@ -37,31 +37,49 @@ def primary_key_violations(df: DataFrame, key: str) -> DataFrame:
     )
 
 
+def tag_orphans(df: DataFrame, references: Sequence[Reference]) -> tuple[DataFrame, list]:
+    """Left-join each dimension's distinct keys and return the frame with one
+    boolean column expression per reference: true when the reference is non-null
+    and has no dimension row.  Spark broadcasts a small key set; a large one is a
+    sort-merge join whose skewed partitions adaptive execution splits."""
+    flags = []
+    for i, ref in enumerate(references):
+        dim_keys = (
+            ref.keys.select(F.col(ref.key_column).alias(f"_ref{i}"))
+            .distinct()
+            .withColumn(f"_hit{i}", F.lit(True))
+        )
+        df = df.join(dim_keys, F.col(ref.column) == F.col(f"_ref{i}"), "left")
+        flags.append(F.col(ref.column).isNotNull() & F.col(f"_hit{i}").isNull())
+    return df, flags
+
+
 def foreign_key_violations(df: DataFrame, key: str, references: Sequence[Reference]) -> DataFrame:
     """Rows whose non-null reference has no row in its dimension.
 
     One row per (key, column) violation with the offending ``value``; a null
-    reference is allowed.  Each reference is a left anti join, which Spark runs as a
-    broadcast when the dimension's key set is small and as a sort-merge join (with
-    adaptive skew splitting) when it is not.
+    reference is allowed, and a row with two orphaned references gives two rows.
+    The checked table is read once for all references.
     """
-    parts = []
-    for ref in references:
-        dim_keys = ref.keys.select(F.col(ref.key_column).alias("_ref")).distinct()
-        orphans = (
-            df.where(F.col(ref.column).isNotNull())
-            .join(dim_keys, F.col(ref.column) == F.col("_ref"), "left_anti")
-            .select(
-                F.col(key),
-                F.lit(ref.column).alias("column"),
-                F.col(ref.column).cast("bigint").alias("value"),
+    narrow = df.select(key, *[ref.column for ref in references])
+    tagged, flags = tag_orphans(narrow, references)
+    entries = F.array(
+        *[
+            F.when(
+                flag,
+                F.struct(
+                    F.lit(ref.column).alias("column"),
+                    F.col(ref.column).cast("bigint").alias("value"),
+                ),
             )
-        )
-        parts.append(orphans)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            for ref, flag in zip(references, flags)
+        ]
+    )
+    return (
+        tagged.select(F.col(key), F.explode(entries).alias("_v"))
+        .where(F.col("_v").isNotNull())
+        .select(key, "_v.column", "_v.value")
+    )
 
 
 def count_violations(
@@ -77,15 +95,7 @@ def count_violations(
     exists in its dimension.  Reference checks tag each row; the key rules are then
     decided per key value from an aggregate, so no row-level self-join is needed.
     """
-    orphan_flags = []
-    for i, ref in enumerate(references):
-        dim_keys = (
-            ref.keys.select(F.col(ref.key_column).alias(f"_ref{i}"))
-            .distinct()
-            .withColumn(f"_hit{i}", F.lit(True))
-        )
-        df = df.join(dim_keys, F.col(ref.column) == F.col(f"_ref{i}"), "left")
-        orphan_flags.append(F.col(ref.column).isNotNull() & F.col(f"_hit{i}").isNull())
+    df, orphan_flags = tag_orphans(df, references)
     orphan = F.lit(False)
     for flag in orphan_flags:
         orphan = orphan | flag

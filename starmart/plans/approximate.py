@@ -14,7 +14,7 @@ from starmart.sources.tables import read_table
 
 def run_approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Sales (exact) and distinct customers (HyperLogLog++, about 1% error) per month."""
-    s = prepared_sales(spark, folder).where(
+    s = prepared_sales(spark, folder, "SaleDate", "CustomerID").where(
         F.col("SaleDate").isNotNull() & F.col("CustomerID").isNotNull()
     )
     return s.groupBy(year_month("SaleDate").alias("month")).agg(
@@ -31,7 +31,9 @@ def run_approx_top_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_approx_sales_quantiles_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Exact sale count and approximate median and 90th percentile amount per region."""
-    s = prepared_sales(spark, folder).where(F.col("SaleAmount").isNotNull())
+    s = prepared_sales(spark, folder, "CustomerID", "SaleAmount").where(
+        F.col("SaleAmount").isNotNull()
+    )
     customers = prepared_customers(spark, folder).where(F.col("Region").isNotNull())
     joined = s.join(customers.select("CustomerID", "Region"), "CustomerID", "inner")
     q = F.percentile_approx("SaleAmount", [0.5, 0.9], 10000)

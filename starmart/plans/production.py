@@ -24,6 +24,7 @@ from starmart.functions.text import clean_label, null_if_missing
 from starmart.operators.aggregates import decimal_total, exact_mean, sort_desc
 from starmart.operators.dedupe import keep_first
 from starmart.plans.warehouse import StarSpec, TableSpec
+from starmart.sources.tables import ARRIVAL_ORDER
 
 # Measures of unknown precision (rates, minutes) are summed at this scale.
 MEASURE_TYPE = "decimal(30,6)"
@@ -107,24 +108,50 @@ def conform_runs(batch_runs: DataFrame, carry: tuple[str, ...] = ()) -> DataFram
     )
 
 
-def runs_from_raw(raw: DataFrame) -> DataFrame:
+# Fact columns of a prepared run and the raw column each is computed from.
+RUN_SOURCES = {
+    "RunID": "run_id",
+    "RunDate": "run_date",
+    "LineID": "line_id",
+    "ProductID": "product_id",
+    "ShiftName": "shift_name",
+    "UnitsProduced": "units_produced",
+    "DefectUnits": "defect_units",
+    "DowntimeMinutes": "downtime_minutes",
+    "DefectRatePct": "defect_rate_pct",
+}
+
+
+def _run_expression(column: str):
+    raw = RUN_SOURCES[column]
+    if column == "RunDate":
+        return parse_date(raw)
+    if column == "ShiftName":
+        return clean_label(raw)
+    if column in ("UnitsProduced", "DefectUnits"):
+        return to_int_half_even(parse_number(raw))
+    if column == "DowntimeMinutes":
+        return F.coalesce(parse_number(raw), F.lit(0.0))
+    if column == "DefectRatePct":
+        return parse_number(raw)
+    return F.col(raw)
+
+
+def runs_from_raw(raw: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Shape raw run lines as prepared fact rows (no dedupe)."""
-    return raw.select(
-        F.col("run_id").alias("RunID"),
-        parse_date("run_date").alias("RunDate"),
-        F.col("line_id").alias("LineID"),
-        F.col("product_id").alias("ProductID"),
-        clean_label("shift_name").alias("ShiftName"),
-        to_int_half_even(parse_number("units_produced")).alias("UnitsProduced"),
-        to_int_half_even(parse_number("defect_units")).alias("DefectUnits"),
-        F.coalesce(parse_number("downtime_minutes"), F.lit(0.0)).alias("DowntimeMinutes"),
-        parse_number("defect_rate_pct").alias("DefectRatePct"),
-    )
+    return raw.select(*[_run_expression(c).alias(c) for c in (columns or RUN_SOURCES)])
 
 
-def prepare_runs(batch_runs: DataFrame) -> DataFrame:
-    """One row per run id from its first arrival, cleaned and parsed."""
-    return runs_from_raw(keep_first(batch_runs, "run_id"))
+def prepare_runs(batch_runs: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """One row per run id from its first arrival, cleaned and parsed.
+
+    ``columns`` picks a subset of the fact columns; only their raw sources, the
+    key and the arrival order are read.
+    """
+    wanted = list(columns or RUN_SOURCES)
+    raw = ["run_id"] + [RUN_SOURCES[c] for c in wanted if c != "RunID"]
+    first = keep_first(batch_runs.select(*raw, *ARRIVAL_ORDER), "run_id")
+    return runs_from_raw(first, tuple(wanted))
 
 
 def fill_missing_downtime(batch_runs: DataFrame) -> DataFrame:

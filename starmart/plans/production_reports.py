@@ -10,8 +10,9 @@ from starmart.plans import production
 from starmart.sources.tables import read_table
 
 
-def prepared_runs(spark: SparkSession, folder: str) -> DataFrame:
-    return production.prepare_runs(read_table(spark, folder, "batch_runs"))
+def prepared_runs(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Prepared runs; ``columns`` limits the fact columns (and so the columns read)."""
+    return production.prepare_runs(read_table(spark, folder, "batch_runs"), columns or None)
 
 
 def prepared_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,50 +24,50 @@ def prepared_food_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_star_join(spark: SparkSession, folder: str) -> DataFrame:
-    return production.star_join(prepared_runs(spark, folder), prepared_lines(spark, folder))
+    return production.star_join(prepared_runs(spark, folder, "RunID", "LineID", "UnitsProduced"), prepared_lines(spark, folder))
 
 
 def run_units_by_line(spark: SparkSession, folder: str) -> DataFrame:
-    return production.units_by_line(prepared_runs(spark, folder), prepared_lines(spark, folder))
+    return production.units_by_line(prepared_runs(spark, folder, "LineID", "UnitsProduced"), prepared_lines(spark, folder))
 
 
 def run_units_by_plant(spark: SparkSession, folder: str) -> DataFrame:
-    return production.units_by_plant(prepared_runs(spark, folder), prepared_lines(spark, folder))
+    return production.units_by_plant(prepared_runs(spark, folder, "LineID", "UnitsProduced"), prepared_lines(spark, folder))
 
 
 def run_defect_rate_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return production.defect_rate_by_category(
-        prepared_runs(spark, folder), prepared_food_products(spark, folder)
+        prepared_runs(spark, folder, "ProductID", "DefectRatePct"), prepared_food_products(spark, folder)
     )
 
 
 def run_weighted_defect_rate_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return production.weighted_defect_rate_by_category(
-        prepared_runs(spark, folder), prepared_food_products(spark, folder)
+        prepared_runs(spark, folder, "ProductID", "UnitsProduced", "DefectUnits"), prepared_food_products(spark, folder)
     )
 
 
 def run_downtime_by_shift(spark: SparkSession, folder: str) -> DataFrame:
-    return production.downtime_by_shift(prepared_runs(spark, folder))
+    return production.downtime_by_shift(prepared_runs(spark, folder, "ShiftName", "DowntimeMinutes"))
 
 
 def run_downtime_by_line_and_shift(spark: SparkSession, folder: str) -> DataFrame:
     return production.downtime_by_line_and_shift(
-        prepared_runs(spark, folder), prepared_lines(spark, folder)
+        prepared_runs(spark, folder, "LineID", "ShiftName", "DowntimeMinutes"), prepared_lines(spark, folder)
     )
 
 
 def run_round_measure(spark: SparkSession, folder: str) -> DataFrame:
-    return production.round_measure(prepared_runs(spark, folder))
+    return production.round_measure(prepared_runs(spark, folder, "RunID", "DowntimeMinutes", "UnitsProduced"))
 
 
 def run_format_measure(spark: SparkSession, folder: str) -> DataFrame:
-    units = production.units_by_line(prepared_runs(spark, folder), prepared_lines(spark, folder))
+    units = production.units_by_line(prepared_runs(spark, folder, "LineID", "UnitsProduced"), prepared_lines(spark, folder))
     return production.format_units(units)
 
 
 def run_production_insights(spark: SparkSession, folder: str) -> DataFrame:
-    runs = prepared_runs(spark, folder)
+    runs = prepared_runs(spark, folder, "LineID", "ProductID", "ShiftName", "UnitsProduced", "DowntimeMinutes", "DefectRatePct")
     return production.production_insights(
         production.units_by_line(runs, prepared_lines(spark, folder)),
         production.defect_rate_by_category(runs, prepared_food_products(spark, folder)),

@@ -26,6 +26,7 @@ from starmart.functions.text import clean_label, null_if_missing
 from starmart.operators.aggregates import sort_desc, top_n
 from starmart.operators.dedupe import keep_first
 from starmart.plans.warehouse import StarSpec, TableSpec
+from starmart.sources.tables import ARRIVAL_ORDER
 
 DIM_CUSTOMERS = TableSpec(
     "dim_customers",
@@ -99,24 +100,44 @@ def prepare_goods(goods: DataFrame) -> DataFrame:
     )
 
 
-def prepare_receipts(receipts: DataFrame) -> DataFrame:
+# Fact columns of a prepared sale and the raw column each is computed from.
+SALE_SOURCES = {
+    "TransactionID": "transaction_id",
+    "SaleDate": "sale_date",
+    "CustomerID": "customer_id",
+    "ProductID": "product_id",
+    "StoreID": "store_id",
+    "CampaignID": "campaign_id",
+    "SaleAmount": "sale_amount",
+}
+
+
+def _sale_expression(column: str):
+    raw = SALE_SOURCES[column]
+    if column == "SaleDate":
+        return parse_date(raw)
+    if column == "SaleAmount":
+        return parse_number(raw)
+    return F.col(raw)
+
+
+def prepare_receipts(receipts: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
     """One row per transaction from its first arrival; SaleDate and SaleAmount
-    parsed, ids as given (nulls and orphans kept)."""
-    first = keep_first(receipts, "transaction_id")
-    return sales_from_raw(first)
+    parsed, ids as given (nulls and orphans kept).
 
+    ``columns`` picks a subset of the fact columns.  Only their raw sources (plus
+    the key and the arrival order) are read, since the first-arrival aggregate
+    packs whole rows and would otherwise keep every column alive.
+    """
+    wanted = list(columns or SALE_SOURCES)
+    raw = ["transaction_id"] + [SALE_SOURCES[c] for c in wanted if c != "TransactionID"]
+    first = keep_first(receipts.select(*raw, *ARRIVAL_ORDER), "transaction_id")
+    return sales_from_raw(first, tuple(wanted))
 
-def sales_from_raw(raw: DataFrame) -> DataFrame:
+
+def sales_from_raw(raw: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Shape raw receipt rows as fact rows (no dedupe)."""
-    return raw.select(
-        F.col("transaction_id").alias("TransactionID"),
-        parse_date("sale_date").alias("SaleDate"),
-        F.col("customer_id").alias("CustomerID"),
-        F.col("product_id").alias("ProductID"),
-        F.col("store_id").alias("StoreID"),
-        F.col("campaign_id").alias("CampaignID"),
-        parse_number("sale_amount").alias("SaleAmount"),
-    )
+    return raw.select(*[_sale_expression(c).alias(c) for c in (columns or SALE_SOURCES)])
 
 
 def extend_customers(customers: DataFrame, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:

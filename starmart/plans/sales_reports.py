@@ -34,11 +34,13 @@ def _raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
-def prepared_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return sales.prepare_receipts(_raw(spark, folder, "receipts"))
+def prepared_sales(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Prepared sales; ``columns`` limits the fact columns (and so the columns read)."""
+    return sales.prepare_receipts(_raw(spark, folder, "receipts"), columns or None)
 
 
 def prepared_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Prepared customers (first delivery per id)."""
     return sales.prepare_customers(_raw(spark, folder, "shoppers"))
 
 
@@ -143,7 +145,7 @@ def run_price_tier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_sale_period(spark: SparkSession, folder: str) -> DataFrame:
-    s = prepared_sales(spark, folder)
+    s = prepared_sales(spark, folder, "TransactionID", "SaleDate")
     return s.select(
         "TransactionID",
         sale_year("SaleDate").alias("sale_year"),
@@ -163,7 +165,7 @@ def run_primary_key_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_foreign_key_check(spark: SparkSession, folder: str) -> DataFrame:
-    s = prepared_sales(spark, folder)
+    s = prepared_sales(spark, folder, "TransactionID", "CustomerID", "ProductID")
     refs = [
         Reference("CustomerID", _raw(spark, folder, "shoppers"), "customer_id"),
         Reference("ProductID", _raw(spark, folder, "goods"), "product_id"),
@@ -176,7 +178,7 @@ def run_foreign_key_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_chart_series(spark: SparkSession, folder: str) -> DataFrame:
     """Mean prepared sale amount per quarter label, in label order (a chart's data)."""
-    s = prepared_sales(spark, folder).where(F.col("SaleDate").isNotNull())
+    s = prepared_sales(spark, folder, "SaleDate", "SaleAmount").where(F.col("SaleDate").isNotNull())
     return (
         s.groupBy(quarter_label("SaleDate").alias("x"))
         .agg(exact_mean("SaleAmount").alias("y"))
@@ -185,7 +187,7 @@ def run_chart_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_sales_by_year_quarter(spark: SparkSession, folder: str) -> DataFrame:
-    s = sales.extend_sales(prepared_sales(spark, folder)).where(F.col("SaleDate").isNotNull())
+    s = sales.extend_sales(prepared_sales(spark, folder, "SaleDate", "SaleAmount")).where(F.col("SaleDate").isNotNull())
     return (
         s.groupBy("sale_year", "sale_quarter")
         .agg(
@@ -197,7 +199,7 @@ def run_sales_by_year_quarter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_sales_by_price_tier(spark: SparkSession, folder: str) -> DataFrame:
-    s = prepared_sales(spark, folder).select("ProductID", "SaleAmount")
+    s = prepared_sales(spark, folder, "ProductID", "SaleAmount").select("ProductID", "SaleAmount")
     tiers = prepared_products(spark, folder).select(
         "ProductID", price_tier("UnitPrice").alias("price_tier")
     )
@@ -216,7 +218,7 @@ def run_sales_by_price_tier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_sales_by_store(spark: SparkSession, folder: str) -> DataFrame:
-    s = prepared_sales(spark, folder)
+    s = prepared_sales(spark, folder, "StoreID", "CustomerID", "SaleAmount")
     return s.groupBy("StoreID").agg(
         F.count(F.lit(1)).alias("sales"),
         F.countDistinct("CustomerID").alias("customers"),
@@ -230,7 +232,7 @@ def run_monthly_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
     The window below runs over the per-month aggregate (one row per month of
     data), never over the sales themselves.
     """
-    s = prepared_sales(spark, folder).where(F.col("SaleDate").isNotNull())
+    s = prepared_sales(spark, folder, "SaleDate", "SaleAmount").where(F.col("SaleDate").isNotNull())
     exact = F.coalesce(F.sum(F.col("SaleAmount").cast(MONEY_TYPE)), F.lit(0).cast(MONEY_TYPE))
     months = s.groupBy(F.trunc("SaleDate", "month").alias("m")).agg(
         F.count(F.lit(1)).alias("sales"), exact.alias("_amount")
@@ -251,7 +253,7 @@ def run_monthly_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_unmatched_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Prepared sales by kind of unmatched reference, with count and revenue."""
-    s = prepared_sales(spark, folder).select("CustomerID", "ProductID", "SaleAmount")
+    s = prepared_sales(spark, folder, "CustomerID", "ProductID", "SaleAmount").select("CustomerID", "ProductID", "SaleAmount")
     known_c = (
         _raw(spark, folder, "shoppers").select(F.col("customer_id").alias("_c")).distinct()
         .withColumn("_c_ok", F.lit(True))
@@ -278,7 +280,7 @@ def run_unmatched_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per known customer (0 for customers without sales), exact decimal."""
-    s = prepared_sales(spark, folder).where(F.col("CustomerID").isNotNull())
+    s = prepared_sales(spark, folder, "CustomerID", "SaleAmount").where(F.col("CustomerID").isNotNull())
     per_customer = s.groupBy("CustomerID").agg(
         F.sum(F.col("SaleAmount").cast(MONEY_TYPE)).alias("_rev")
     )
