@@ -242,6 +242,29 @@ def weighted_defect_rate_by_category(runs: DataFrame, products: DataFrame) -> Da
     )
 
 
+def defect_rate_by_shift(runs: DataFrame) -> DataFrame:
+    """Per shift: runs, units and defects, the unit-weighted defect percentage
+    (defects / units * 100, runs with both counts only) and the unweighted mean of
+    the source rates, side by side."""
+    counted = F.col("UnitsProduced").isNotNull() & F.col("DefectUnits").isNotNull()
+    sums = runs.groupBy("ShiftName").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.sum(F.when(counted, F.col("UnitsProduced"))).cast("bigint").alias("units"),
+        F.sum(F.when(counted, F.col("DefectUnits"))).cast("bigint").alias("defects"),
+        exact_mean("DefectRatePct", MEASURE_TYPE).alias("MeanDefectRatePct"),
+    )
+    return sums.select(
+        "ShiftName",
+        "runs",
+        "units",
+        "defects",
+        F.when(F.col("units") != 0, F.col("defects") / F.col("units") * 100.0).alias(
+            "WeightedDefectRatePct"
+        ),
+        "MeanDefectRatePct",
+    )
+
+
 def downtime_by_shift(runs: DataFrame) -> DataFrame:
     """Downtime minutes per shift (null shift is its own group), largest first."""
     totals = runs.groupBy("ShiftName").agg(

@@ -47,6 +47,11 @@ def run_weighted_defect_rate_by_category(spark: SparkSession, folder: str) -> Da
     )
 
 
+def run_defect_rate_by_shift(spark: SparkSession, folder: str) -> DataFrame:
+    runs = prepared_runs(spark, folder, "ShiftName", "UnitsProduced", "DefectUnits", "DefectRatePct")
+    return production.defect_rate_by_shift(runs)
+
+
 def run_downtime_by_shift(spark: SparkSession, folder: str) -> DataFrame:
     return production.downtime_by_shift(prepared_runs(spark, folder, "ShiftName", "DowntimeMinutes"))
 
@@ -158,3 +163,14 @@ FROM (SELECT DISTINCT src_file, src_line, run_id,
              CAST(round_even({q.number('units_produced')}, 0) AS INTEGER) AS u,
              CAST(round_even({q.number('defect_units')}, 0) AS INTEGER) AS d FROM batch_runs)
 """
+
+DEFECT_RATE_BY_SHIFT_SQL = f"""
+SELECT ShiftName, runs, units, defects,
+       CASE WHEN units <> 0 THEN CAST(defects AS DOUBLE) / units * 100 END AS WeightedDefectRatePct,
+       MeanDefectRatePct
+FROM (SELECT ShiftName, COUNT(*) AS runs,
+             CAST(SUM(CASE WHEN UnitsProduced IS NOT NULL AND DefectUnits IS NOT NULL THEN UnitsProduced END) AS BIGINT) AS units,
+             CAST(SUM(CASE WHEN UnitsProduced IS NOT NULL AND DefectUnits IS NOT NULL THEN DefectUnits END) AS BIGINT) AS defects,
+             CAST(SUM(CAST(DefectRatePct AS DECIMAL(30,6))) AS DOUBLE) / COUNT(DefectRatePct) AS MeanDefectRatePct
+      FROM {_RUNS} r GROUP BY ShiftName)
+"""

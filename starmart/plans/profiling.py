@@ -90,6 +90,44 @@ def run_late_arrival_profile(spark: SparkSession, folder: str) -> DataFrame:
     return both.groupBy("table_name", "lag_days").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def resend_profile(raw: DataFrame, key: str, payload: list[str], label: str) -> DataFrame:
+    """How often keys are delivered again, and whether the values change.
+
+    Each distinct delivered line (src_file, src_line) counts once.  One row:
+    keys (distinct non-null keys), resent_keys (keys on two or more lines),
+    changed_keys (keys whose delivered values differ between lines),
+    mean_resend_days and max_resend_days (days between a resent key's first and
+    last landing).  This is what a first-arrival load leaves out.
+    """
+    lines = raw.dropDuplicates(["src_file", "src_line"]).where(F.col(key).isNotNull())
+    per_key = lines.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_lines"),
+        F.countDistinct(F.struct(*payload)).alias("_versions"),
+        F.datediff(F.max(F.to_date("landed_at")), F.min(F.to_date("landed_at"))).alias("_days"),
+    )
+    resent = F.col("_lines") > 1
+    return per_key.agg(
+        F.lit(label).alias("table_name"),
+        F.count(F.lit(1)).alias("keys"),
+        F.count_if(resent).alias("resent_keys"),
+        F.count_if(F.col("_versions") > 1).alias("changed_keys"),
+        F.avg(F.when(resent, F.col("_days"))).alias("mean_resend_days"),
+        F.max(F.when(resent, F.col("_days"))).cast("int").alias("max_resend_days"),
+    )
+
+
+def run_correction_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Resent and corrected keys of the raw sales and run deliveries."""
+    receipts = read_table(spark, folder, "receipts")
+    runs = read_table(spark, folder, "batch_runs")
+    provenance = {"src_file", "src_line", "landed_at"}
+    return resend_profile(
+        receipts, "transaction_id", [c for c in receipts.columns if c not in provenance], "receipts"
+    ).unionByName(
+        resend_profile(runs, "run_id", [c for c in runs.columns if c not in provenance], "batch_runs")
+    )
+
+
 # ------------------------------------------------ results restated as DuckDB SQL
 
 ROW_COUNT_SQL = " UNION ALL ".join(
@@ -121,3 +159,30 @@ SELECT table_name, lag_days, COUNT(*) AS rows FROM (
   FROM (SELECT DISTINCT src_file, src_line, run_date, landed_at FROM batch_runs))
 WHERE lag_days IS NOT NULL GROUP BY table_name, lag_days
 """
+
+def _resend_sql(table: str, key: str, payload: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, COUNT(*) AS keys, COUNT(*) FILTER (WHERE n > 1) AS resent_keys,
+       COUNT(*) FILTER (WHERE v > 1) AS changed_keys,
+       AVG(d) FILTER (WHERE n > 1) AS mean_resend_days,
+       CAST(MAX(d) FILTER (WHERE n > 1) AS INTEGER) AS max_resend_days
+FROM (SELECT {key}, COUNT(*) AS n, COUNT(DISTINCT ({payload})) AS v,
+             date_diff('day', MIN(CAST(landed_at AS DATE)), MAX(CAST(landed_at AS DATE))) AS d
+      FROM (SELECT DISTINCT * FROM {table}) WHERE {key} IS NOT NULL GROUP BY {key})
+"""
+
+
+CORRECTION_PROFILE_SQL = (
+    _resend_sql(
+        "receipts",
+        "transaction_id",
+        "transaction_id, sale_date, customer_id, product_id, store_id, campaign_id, sale_amount",
+    )
+    + " UNION ALL "
+    + _resend_sql(
+        "batch_runs",
+        "run_id",
+        "run_id, run_date, line_id, product_id, shift_name, units_produced, defect_units, "
+        "downtime_minutes, defect_rate_pct",
+    )
+)

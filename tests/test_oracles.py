@@ -56,6 +56,8 @@ CASES = [
     (profiling.run_duplicate_row_count, profiling.DUPLICATE_ROW_COUNT_SQL),
     (profiling.run_preview_rows, profiling.PREVIEW_ROWS_SQL),
     (profiling.run_late_arrival_profile, profiling.LATE_ARRIVAL_PROFILE_SQL),
+    (profiling.run_correction_profile, profiling.CORRECTION_PROFILE_SQL),
+    (production_reports.run_defect_rate_by_shift, production_reports.DEFECT_RATE_BY_SHIFT_SQL),
 ]
 
 
