@@ -145,22 +145,43 @@ def _summary(df: DataFrame, columns: Sequence[str], quartiles, rounded: bool) ->
     )
 
 
-def numeric_summary(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def numeric_summary(
+    df: DataFrame, columns: Sequence[str] | None = None, partitions: int | None = None
+) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max per numeric column.
 
     Quartiles interpolate linearly between order statistics (1, 2, 3, 10 gives
     1.75, 2.5, 4.75).  Values other than the count are rounded to two places,
-    halves to even.  An input without rows gives an empty result.  The exact
-    percentile keeps the distinct values of a column in memory while it merges,
-    so use :func:`approx_numeric_summary` for very large inputs.
+    halves to even.  An input without rows gives an empty result; a column without
+    values gives count 0 and nulls.  The quartiles come from a distributed
+    selection (:func:`starmart.operators.ranking.exact_quantiles`), so no task
+    holds a whole column.
     """
-    columns = list(columns) if columns is not None else numeric_columns(df)
+    from starmart.operators.ranking import exact_quantiles
 
-    def exact(v):
-        q = F.percentile(v, [0.25, 0.5, 0.75])
-        return q[0], q[1], q[2]
-
-    return _summary(df, columns, exact, rounded=True)
+    columns = list(columns) if columns is not None else numeric_columns(df)
+    spark = df.sparkSession
+    base = _summary(df, columns, lambda v: (F.lit(None).cast("double"),) * 3, rounded=False)
+    long = df.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
+                    for c in columns
+                ]
+            )
+        ).alias("_o")
+    ).select("_o.column_name", "_o.value").where(F.col("value").isNotNull())
+    probs = [0.25, 0.5, 0.75]
+    quantiles = exact_quantiles(long, "column_name", "value", probs, partitions)
+    qrows = [(c, *[quantiles.get((c, p)) for p in probs]) for c in columns]
+    qdf = spark.createDataFrame(qrows, "column_name string, q25 double, q50 double, q75 double")
+    joined = base.drop("q25", "q50", "q75").join(F.broadcast(qdf), "column_name", "left")
+    return joined.select(
+        "column_name",
+        "count",
+        *[round_half_even(F.col(c)).alias(c) for c in _SUMMARY_COLUMNS if c != "count"],
+    )
 
 
 def approx_numeric_summary(

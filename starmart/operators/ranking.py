@@ -1,4 +1,4 @@
-"""Cut-offs over a global ranking, computed without a single-task window.
+"""Cut-offs and order statistics over a global ranking, without a single-task window.
 
 A running total over a globally sorted table is usually written as a window
 without a partition, which moves every row into one task.  Here the table is
@@ -11,6 +11,7 @@ own: one ordinary-sized task.
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -71,3 +72,85 @@ def smallest_prefix_reaching(
         .first()
     )
     return before_n + int(hit["_pos"]), Decimal(hit["_running"]), total, rows
+
+
+def order_statistics(
+    values: DataFrame,
+    group: str,
+    value: str,
+    ranks: dict,
+    partitions: int | None = None,
+) -> dict:
+    """Exact order statistics per group without holding a group in one task.
+
+    ``values`` has one row per (group, value) observation, nulls removed;
+    ``ranks`` maps a group to the 0-based ranks wanted.  The rows are
+    range-partitioned on (group, value, tie-breaker), so even a value repeated on a
+    third of the rows is spread over several partitions, and frozen with a reliable
+    checkpoint.  Per-partition counts (a few rows per partition) locate each rank;
+    only the partitions holding a wanted rank are scanned again.  Returns
+    ``{(group, rank): value}``.
+    """
+    spark = values.sparkSession
+    ensure_checkpoint_dir(spark)
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(group), F.col(value), F.col("_tie")]
+    ranked = (
+        values.select(group, value)
+        .withColumn("_tie", F.monotonically_increasing_id())
+        .repartitionByRange(n_parts, *order)
+        .sortWithinPartitions(*order)
+        .checkpoint(eager=True)
+        .withColumn("_part", F.spark_partition_id())
+    )
+    stats = ranked.groupBy("_part", group).agg(F.count(F.lit(1)).alias("n")).collect()
+    by_group: dict = {}
+    for r in sorted(stats, key=lambda r: r["_part"]):
+        by_group.setdefault(r[group], []).append((r["_part"], int(r["n"])))
+    wanted = []
+    for g, rs in ranks.items():
+        spans = by_group.get(g, [])
+        for rank in sorted(set(rs)):
+            start = 0
+            for part, n in spans:
+                if start + n > rank:
+                    wanted.append((part, g, rank - start, rank))
+                    break
+                start += n
+    if not wanted:
+        return {}
+    pairs = F.lit(False)
+    for part, g in {(p, g) for p, g, _, _ in wanted}:
+        pairs = pairs | ((F.col("_part") == part) & (F.col(group) == F.lit(g)))
+    local = Window.partitionBy("_part", group).orderBy(F.col(value), F.col("_tie"))
+    picked = (
+        ranked.where(pairs)
+        .select("_part", group, value, (F.row_number().over(local) - 1).alias("_i"))
+        .collect()
+    )
+    found = {(r["_part"], r[group], r["_i"]): r[value] for r in picked}
+    return {(g, rank): found[(p, g, i)] for p, g, i, rank in wanted}
+
+
+def exact_quantiles(
+    values: DataFrame, group: str, value: str, probabilities: list[float], partitions: int | None = None
+) -> dict:
+    """Exact quantiles per group, interpolated linearly between order statistics
+    (1, 2, 3, 10 gives 1.75, 2.5, 4.75 for the quartiles).  Returns
+    ``{(group, p): quantile}``; groups without values are absent."""
+    counts = {r[0]: int(r[1]) for r in values.groupBy(group).count().collect()}
+    ranks = {}
+    for g, n in counts.items():
+        ranks[g] = set()
+        for p in probabilities:
+            h = (n - 1) * p
+            ranks[g].update({math.floor(h), math.ceil(h)})
+    stats = order_statistics(values, group, value, ranks, partitions)
+    out = {}
+    for g, n in counts.items():
+        for p in probabilities:
+            h = (n - 1) * p
+            lo, hi = math.floor(h), math.ceil(h)
+            v_lo, v_hi = stats[(g, lo)], stats[(g, hi)]
+            out[(g, p)] = v_lo if lo == hi else (hi - h) * v_lo + (h - lo) * v_hi
+    return out

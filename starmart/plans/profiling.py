@@ -186,3 +186,22 @@ CORRECTION_PROFILE_SQL = (
         "downtime_minutes, defect_rate_pct",
     )
 )
+
+
+def _rounded(e: str) -> str:
+    return f"round_even(({e}) * 100, 0) / 100"
+
+
+def _summary_sql(column: str) -> str:
+    r = _rounded
+    v = f"CAST({column} AS DOUBLE)"
+    return (
+        f"SELECT '{column}' AS column_name, COUNT({v}) AS count, {r(f'AVG({v})')} AS mean, "
+        f"{r(f'STDDEV_SAMP({v})')} AS std, {r(f'MIN({v})')} AS min, "
+        f"{r(f'QUANTILE_CONT({v}, 0.25)')} AS q25, {r(f'QUANTILE_CONT({v}, 0.5)')} AS q50, "
+        f"{r(f'QUANTILE_CONT({v}, 0.75)')} AS q75, {r(f'MAX({v})')} AS max "
+        f"FROM {q.prepared_runs()} r"
+    )
+
+
+NUMERIC_SUMMARY_SQL = " UNION ALL ".join(_summary_sql(c) for c in RUN_MEASURES)

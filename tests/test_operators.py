@@ -180,3 +180,19 @@ def test_smallest_prefix_matches_brute_force(spark):
             want = (i, running)
             break
     assert (k, top, total, n) == (want[0], want[1], all_sum, 500)
+
+
+def test_exact_quantiles_match_numpy_with_a_hot_value(spark):
+    import numpy as np
+
+    from starmart.operators.ranking import exact_quantiles
+
+    rnd = random.Random(9)
+    rows = [("a", 0.0)] * 700 + [("a", float(rnd.randrange(1000))) for _ in range(1300)]
+    rows += [("b", float(v)) for v in (1, 2, 3, 10)] + [("c", 5.0)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(3)
+    got = exact_quantiles(df, "g", "v", [0.25, 0.5, 0.75], partitions=7)
+    for g in ("a", "b", "c"):
+        vs = np.array([v for k, v in rows if k == g])
+        for p in (0.25, 0.5, 0.75):
+            assert abs(got[(g, p)] - np.quantile(vs, p)) < 1e-9

@@ -57,6 +57,7 @@ CASES = [
     (profiling.run_preview_rows, profiling.PREVIEW_ROWS_SQL),
     (profiling.run_late_arrival_profile, profiling.LATE_ARRIVAL_PROFILE_SQL),
     (profiling.run_correction_profile, profiling.CORRECTION_PROFILE_SQL),
+    (profiling.run_numeric_summary, profiling.NUMERIC_SUMMARY_SQL),
     (production_reports.run_defect_rate_by_shift, production_reports.DEFECT_RATE_BY_SHIFT_SQL),
 ]
 
