@@ -157,26 +157,27 @@ def numeric_summary(
     selection (:func:`starmart.operators.ranking.exact_quantiles`), so no task
     holds a whole column.
     """
-    from starmart.operators.ranking import exact_quantiles
+    from starmart.operators.ranking import exact_quantiles, freeze
 
     columns = list(columns) if columns is not None else numeric_columns(df)
     spark = df.sparkSession
-    base = _summary(df, columns, lambda v: (F.lit(None).cast("double"),) * 3, rounded=False)
-    long = df.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
-                    for c in columns
-                ]
-            )
-        ).alias("_o")
-    ).select("_o.column_name", "_o.value").where(F.col("value").isNotNull())
+    pairs = F.array(
+        *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns]
+    )
+    long = freeze(df.select(F.explode(pairs).alias("_o")).select("_o.column_name", "_o.value"))
+    v = F.col("value")
+    base = long.groupBy("column_name").agg(
+        F.count(v).alias("count"),
+        F.avg(v).alias("mean"),
+        F.stddev_samp(v).alias("std"),
+        F.min(v).alias("min"),
+        F.max(v).alias("max"),
+    )
     probs = [0.25, 0.5, 0.75]
     quantiles = exact_quantiles(long, "column_name", "value", probs, partitions)
     qrows = [(c, *[quantiles.get((c, p)) for p in probs]) for c in columns]
     qdf = spark.createDataFrame(qrows, "column_name string, q25 double, q50 double, q75 double")
-    joined = base.drop("q25", "q50", "q75").join(F.broadcast(qdf), "column_name", "left")
+    joined = base.join(F.broadcast(qdf), "column_name", "left")
     return joined.select(
         "column_name",
         "count",

@@ -3,10 +3,11 @@
 A running total over a globally sorted table is usually written as a window
 without a partition, which moves every row into one task.  Here the table is
 range-partitioned on the sort key instead (Spark samples the key to make
-balanced ranges), the partitions are frozen with a reliable checkpoint, and
-only per-partition totals (one row per partition) go to the driver.  The
-partition where the running total crosses the threshold is then scanned on its
-own: one ordinary-sized task.
+balanced ranges); each row keeps the number of its range, and the result is
+written as Parquet in the shared work folder, which freezes the ranges and cuts
+the lineage.  Only per-range totals (one row per range) go to the driver.  The
+range where the running total crosses the threshold is then scanned on its own:
+one ordinary-sized task.
 """
 
 from __future__ import annotations
@@ -17,7 +18,25 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.plans.workspace import ensure_checkpoint_dir
+from starmart.plans.workspace import new_run_folder
+
+
+def freeze(df: DataFrame, label: str = "frozen") -> DataFrame:
+    """Write a frame as Parquet in a fresh folder below the shared work folder and
+    read it back: the plan above runs once, and the lineage is cut, so a lost
+    executor never recomputes it."""
+    path = new_run_folder(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def ranged(df: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
+    """Rows range-partitioned and sorted on ``order``, each tagged with its range
+    number ``_part``; range k holds only keys at or after those of range k-1."""
+    spark = df.sparkSession
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sorted_rows = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+    return freeze(sorted_rows.withColumn("_part", F.spark_partition_id()), "ranges")
 
 
 def smallest_prefix_reaching(
@@ -33,12 +52,7 @@ def smallest_prefix_reaching(
     Returns (k, prefix total at k, grand total, row count).  k is 0 when the
     total is 0.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranked = df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
-    ranked = ranked.checkpoint(eager=True)
-    ranked = ranked.withColumn("_part", F.spark_partition_id())
+    ranked = ranged(df, order, partitions)
     stats = (
         ranked.groupBy("_part")
         .agg(F.sum(value).alias("s"), F.count(F.lit(1)).alias("n"))
@@ -74,83 +88,69 @@ def smallest_prefix_reaching(
     return before_n + int(hit["_pos"]), Decimal(hit["_running"]), total, rows
 
 
-def order_statistics(
+def exact_quantiles(
     values: DataFrame,
     group: str,
     value: str,
-    ranks: dict,
+    probabilities: list[float],
     partitions: int | None = None,
 ) -> dict:
-    """Exact order statistics per group without holding a group in one task.
+    """Exact quantiles per group without holding a group in one task.
 
-    ``values`` has one row per (group, value) observation, nulls removed;
-    ``ranks`` maps a group to the 0-based ranks wanted.  The rows are
-    range-partitioned on (group, value, tie-breaker), so even a value repeated on a
-    third of the rows is spread over several partitions, and frozen with a reliable
-    checkpoint.  Per-partition counts (a few rows per partition) locate each rank;
-    only the partitions holding a wanted rank are scanned again.  Returns
-    ``{(group, rank): value}``.
+    ``values`` has one row per (group, value) observation; nulls are skipped.
+    Quantiles interpolate linearly between order statistics (1, 2, 3, 10 gives
+    1.75, 2.5, 4.75 for the quartiles).  The rows are range-partitioned on
+    (group, value, tie-breaker), so even a value repeated on a third of the rows
+    spreads over several ranges.  Per-range counts (one row per range and group)
+    give each group's size and locate every wanted rank; only the ranges holding
+    one are scanned again, and only the wanted rows come back.  Returns
+    ``{(group, p): quantile}``; groups without values are absent.
     """
     spark = values.sparkSession
-    ensure_checkpoint_dir(spark)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(group), F.col(value), F.col("_tie")]
-    ranked = (
-        values.select(group, value)
-        .withColumn("_tie", F.monotonically_increasing_id())
-        .repartitionByRange(n_parts, *order)
-        .sortWithinPartitions(*order)
-        .checkpoint(eager=True)
-        .withColumn("_part", F.spark_partition_id())
+    ranked = ranged(
+        values.where(F.col(value).isNotNull())
+        .select(group, value)
+        .withColumn("_tie", F.monotonically_increasing_id()),
+        order,
+        partitions,
     )
     stats = ranked.groupBy("_part", group).agg(F.count(F.lit(1)).alias("n")).collect()
-    by_group: dict = {}
+    spans: dict = {}
     for r in sorted(stats, key=lambda r: r["_part"]):
-        by_group.setdefault(r[group], []).append((r["_part"], int(r["n"])))
-    wanted = []
-    for g, rs in ranks.items():
-        spans = by_group.get(g, [])
-        for rank in sorted(set(rs)):
-            start = 0
-            for part, n in spans:
-                if start + n > rank:
-                    wanted.append((part, g, rank - start, rank))
-                    break
-                start += n
+        spans.setdefault(r[group], []).append((r["_part"], int(r["n"])))
+    wanted = {}
+    for g, parts in spans.items():
+        n = sum(c for _, c in parts)
+        for p in probabilities:
+            h = (n - 1) * p
+            for rank in {math.floor(h), math.ceil(h)}:
+                start = 0
+                for part, c in parts:
+                    if start + c > rank:
+                        wanted[(g, rank)] = (part, rank - start)
+                        break
+                    start += c
     if not wanted:
         return {}
-    pairs = F.lit(False)
-    for part, g in {(p, g) for p, g, _, _ in wanted}:
-        pairs = pairs | ((F.col("_part") == part) & (F.col(group) == F.lit(g)))
+    targets = spark.createDataFrame(
+        [(part, g, i) for (g, _), (part, i) in wanted.items()],
+        f"_part int, {group} string, _i int",
+    )
     local = Window.partitionBy("_part", group).orderBy(F.col(value), F.col("_tie"))
-    picked = (
-        ranked.where(pairs)
-        .select("_part", group, value, (F.row_number().over(local) - 1).alias("_i"))
-        .collect()
+    candidates = ranked.join(F.broadcast(targets.select("_part", group).distinct()), ["_part", group])
+    positioned = candidates.select(
+        "_part", group, value, (F.row_number().over(local) - 1).cast("int").alias("_i")
     )
+    picked = positioned.join(F.broadcast(targets), ["_part", group, "_i"]).collect()
     found = {(r["_part"], r[group], r["_i"]): r[value] for r in picked}
-    return {(g, rank): found[(p, g, i)] for p, g, i, rank in wanted}
-
-
-def exact_quantiles(
-    values: DataFrame, group: str, value: str, probabilities: list[float], partitions: int | None = None
-) -> dict:
-    """Exact quantiles per group, interpolated linearly between order statistics
-    (1, 2, 3, 10 gives 1.75, 2.5, 4.75 for the quartiles).  Returns
-    ``{(group, p): quantile}``; groups without values are absent."""
-    counts = {r[0]: int(r[1]) for r in values.groupBy(group).count().collect()}
-    ranks = {}
-    for g, n in counts.items():
-        ranks[g] = set()
-        for p in probabilities:
-            h = (n - 1) * p
-            ranks[g].update({math.floor(h), math.ceil(h)})
-    stats = order_statistics(values, group, value, ranks, partitions)
+    at = {key: found[(part, key[0], i)] for key, (part, i) in wanted.items()}
     out = {}
-    for g, n in counts.items():
+    for g, parts in spans.items():
+        n = sum(c for _, c in parts)
         for p in probabilities:
             h = (n - 1) * p
             lo, hi = math.floor(h), math.ceil(h)
-            v_lo, v_hi = stats[(g, lo)], stats[(g, hi)]
+            v_lo, v_hi = at[(g, lo)], at[(g, hi)]
             out[(g, p)] = v_lo if lo == hi else (hi - h) * v_lo + (h - lo) * v_hi
     return out
