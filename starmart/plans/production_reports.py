@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions import sql_text as q
 from starmart.plans import production
+from starmart.plans.workspace import new_run_folder
+from starmart.sources.csv import read_csv, write_csv
 from starmart.sources.tables import read_table
 
 
@@ -72,12 +74,19 @@ def run_format_measure(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_production_insights(spark: SparkSession, folder: str) -> DataFrame:
-    runs = prepared_runs(spark, folder, "LineID", "ProductID", "ShiftName", "UnitsProduced", "DowntimeMinutes", "DefectRatePct")
-    return production.production_insights(
+    """The three-line summary, written as one CSV file (header Metric,Value,Detail)
+    in a fresh run folder and returned as read back."""
+    runs = prepared_runs(
+        spark, folder, "LineID", "ProductID", "ShiftName", "UnitsProduced", "DowntimeMinutes", "DefectRatePct"
+    )
+    insights = production.production_insights(
         production.units_by_line(runs, prepared_lines(spark, folder)),
         production.defect_rate_by_category(runs, prepared_food_products(spark, folder)),
         production.downtime_by_shift(runs),
     )
+    path = new_run_folder(spark, "insights")
+    write_csv(insights, path, single_file=True)
+    return read_csv(spark, path, production.INSIGHTS_SCHEMA, tokens=())
 
 
 def run_fill_missing_downtime(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from starmart.plans import production_reports, sales_reports
+from starmart.plans import production, production_reports, sales_reports
 
 
 def _plan(df) -> str:
@@ -23,7 +23,23 @@ def test_region_report_aggregates_before_joining(spark, sf001):
 
 
 def test_production_report_has_no_python_and_top_n(spark, sf001):
-    df = production_reports.run_production_insights(spark, sf001)
+    runs = production_reports.prepared_runs(spark, sf001)
+    df = production.production_insights(
+        production.units_by_line(runs, production_reports.prepared_lines(spark, sf001)),
+        production.defect_rate_by_category(runs, production_reports.prepared_food_products(spark, sf001)),
+        production.downtime_by_shift(runs),
+    )
     plan = _plan(df)
     assert "EvalPython" not in plan
     assert "TakeOrderedAndProject" in plan
+
+
+def test_insights_query_writes_and_reads_back_three_lines(spark, sf001):
+    rows = production_reports.run_production_insights(spark, sf001).collect()
+    assert [r["Metric"] for r in rows] == [
+        "Highest-volume line", "Highest avg defect rate category", "Highest downtime shift"]
+
+
+def test_first_arrival_reads_only_needed_columns(spark, sf001):
+    plan = _plan(sales_reports.run_foreign_key_check(spark, sf001))
+    assert "sale_amount" not in plan and "sale_date" not in plan
