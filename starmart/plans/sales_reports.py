@@ -4,14 +4,13 @@ same preparation as the warehouse load."""
 
 from __future__ import annotations
 
-import datetime as _dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import parse_date, quarter_label, sale_year, tenure_years, year_month
-from starmart.functions.measures import percent_of_total, price_tier
+from starmart.functions.measures import price_tier
 from starmart.functions import sql_text as q
 from starmart.functions.numbers import MONEY_TYPE, parse_decimal, parse_number
 from starmart.functions.text import clean_label

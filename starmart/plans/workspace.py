@@ -38,13 +38,6 @@ def shared_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure ``DataFrame.checkpoint`` has a reliable folder to write to."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(shared_root(spark) + "/checkpoints")
-
-
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder path below the shared root for one job run."""
     safe = re.sub(r"[^A-Za-z0-9_]+", "_", label)
