@@ -183,3 +183,13 @@ FROM (SELECT ShiftName, COUNT(*) AS runs,
              CAST(SUM(CAST(DefectRatePct AS DECIMAL(30,6))) AS DOUBLE) / COUNT(DefectRatePct) AS MeanDefectRatePct
       FROM {_RUNS} r GROUP BY ShiftName)
 """
+
+CONFORM_TO_SCHEMA_SQL = f"""
+SELECT DISTINCT src_file, src_line, run_id AS RunID, {q.date('run_date')} AS RunDate,
+       line_id AS LineID, product_id AS ProductID, {q.nullify('shift_name')} AS ShiftName,
+       CAST(round_even({q.number('units_produced')}, 0) AS INTEGER) AS UnitsProduced,
+       CAST(round_even({q.number('defect_units')}, 0) AS INTEGER) AS DefectUnits,
+       {q.number('downtime_minutes')} AS DowntimeMinutes,
+       {q.number('defect_rate_pct')} AS DefectRatePct
+FROM batch_runs
+"""

@@ -205,3 +205,16 @@ def _summary_sql(column: str) -> str:
 
 
 NUMERIC_SUMMARY_SQL = " UNION ALL ".join(_summary_sql(c) for c in RUN_MEASURES)
+
+_RECEIPT_TEXT = ("sale_date", "sale_amount", "src_file")
+_RECEIPT_OTHER = ("transaction_id", "customer_id", "product_id", "store_id", "campaign_id", "src_line", "landed_at")
+
+MISSING_VALUE_PROFILE_SQL = f"""
+WITH counts AS (
+  {" UNION ALL ".join(
+      [f"SELECT '{c}' AS column_name, CAST(COUNT(*) FILTER (WHERE {q.missing(c)}) AS BIGINT) AS missing FROM receipts" for c in _RECEIPT_TEXT]
+      + [f"SELECT '{c}', CAST(COUNT(*) FILTER (WHERE {c} IS NULL) AS BIGINT) FROM receipts" for c in _RECEIPT_OTHER]
+  )})
+SELECT column_name, missing FROM counts WHERE missing > 0
+UNION ALL SELECT '__total__', CAST(SUM(missing) AS BIGINT) FROM counts
+"""

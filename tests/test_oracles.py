@@ -58,6 +58,8 @@ CASES = [
     (profiling.run_late_arrival_profile, profiling.LATE_ARRIVAL_PROFILE_SQL),
     (profiling.run_correction_profile, profiling.CORRECTION_PROFILE_SQL),
     (profiling.run_numeric_summary, profiling.NUMERIC_SUMMARY_SQL),
+    (profiling.run_missing_value_profile, profiling.MISSING_VALUE_PROFILE_SQL),
+    (production_reports.run_conform_to_schema, production_reports.CONFORM_TO_SCHEMA_SQL),
     (production_reports.run_defect_rate_by_shift, production_reports.DEFECT_RATE_BY_SHIFT_SQL),
 ]
 
