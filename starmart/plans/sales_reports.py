@@ -251,8 +251,16 @@ def run_monthly_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_unmatched_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Prepared sales by kind of unmatched reference, with count and revenue."""
-    s = prepared_sales(spark, folder, "CustomerID", "ProductID", "SaleAmount").select("CustomerID", "ProductID", "SaleAmount")
+    """Prepared sales by kind of unmatched reference, with count and revenue.
+
+    Sales are first summed per (customer, product) pair, so the two dimension
+    lookups join one row per pair rather than one per sale.
+    """
+    s = prepared_sales(spark, folder, "CustomerID", "ProductID", "SaleAmount")
+    pairs = s.groupBy("CustomerID", "ProductID").agg(
+        F.count(F.lit(1)).alias("_sales"),
+        F.sum(F.col("SaleAmount").cast(MONEY_TYPE)).alias("_amount"),
+    )
     known_c = (
         _raw(spark, folder, "shoppers").select(F.col("customer_id").alias("_c")).distinct()
         .withColumn("_c_ok", F.lit(True))
@@ -261,7 +269,7 @@ def run_unmatched_sales(spark: SparkSession, folder: str) -> DataFrame:
         _raw(spark, folder, "goods").select(F.col("product_id").alias("_p")).distinct()
         .withColumn("_p_ok", F.lit(True))
     )
-    tagged = s.join(known_c, F.col("CustomerID") == F.col("_c"), "left").join(
+    tagged = pairs.join(known_c, F.col("CustomerID") == F.col("_c"), "left").join(
         known_p, F.col("ProductID") == F.col("_p"), "left"
     )
     reason = (
@@ -272,8 +280,8 @@ def run_unmatched_sales(spark: SparkSession, folder: str) -> DataFrame:
         .otherwise("matched")
     )
     return tagged.groupBy(reason.alias("reason")).agg(
-        F.count(F.lit(1)).alias("sales"),
-        F.coalesce(decimal_total("SaleAmount"), F.lit(0.0)).alias("SaleAmount"),
+        F.sum("_sales").cast("bigint").alias("sales"),
+        F.coalesce(F.sum("_amount").cast("double"), F.lit(0.0)).alias("SaleAmount"),
     )
 
 
