@@ -135,3 +135,45 @@ def run_production_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(production.INSIGHTS_SCHEMA).option("header", "true").option(
         "escape", '"'
     ).csv(path)
+
+
+def warehouse_units_by_line(spark: SparkSession, db: str) -> DataFrame:
+    """Units per line as SQL text over the stored production tables: the catalog
+    resolves the tables, Catalyst plans the join and aggregation as for any
+    DataFrame (the small line table is broadcast by size)."""
+    return spark.sql(
+        f"""
+        SELECT l.LineName, CAST(SUM(r.UnitsProduced) AS BIGINT) AS UnitsProduced
+        FROM {qualified(db, "fact_production_runs")} r
+        JOIN {qualified(db, "dim_lines")} l ON r.LineID = l.LineID
+        GROUP BY l.LineName
+        ORDER BY UnitsProduced DESC NULLS LAST, l.LineName
+        """
+    )
+
+
+def run_warehouse_units_by_line(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the production star from the raw tables, then query it with SQL."""
+    db = new_star_database(spark, "warehouse_sql")
+    create_star(spark, db, production.PRODUCTION_STAR)
+    load_production_star(spark, folder, db)
+    return warehouse_units_by_line(spark, db)
+
+
+def downtime_by_shift_sql(runs: DataFrame) -> DataFrame:
+    """Downtime per shift as SQL over a DataFrame passed in as a relation."""
+    return runs.sparkSession.sql(
+        """
+        SELECT ShiftName,
+               CAST(SUM(CAST(DowntimeMinutes AS DECIMAL(30,6))) AS DOUBLE) AS TotalDowntimeMinutes
+        FROM {runs}
+        GROUP BY ShiftName
+        ORDER BY TotalDowntimeMinutes DESC NULLS LAST, ShiftName NULLS LAST
+        """,
+        runs=runs,
+    )
+
+
+def run_downtime_by_shift_sql(spark: SparkSession, folder: str) -> DataFrame:
+    runs = production.prepare_runs(read_table(spark, folder, "batch_runs"), ("ShiftName", "DowntimeMinutes"))
+    return downtime_by_shift_sql(runs)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from starmart.plans import loads, production_reports, profiling, sales_reports
+from starmart.plans import jobs, loads, production_reports, profiling, sales_reports
 from tests.oracle_compare import duckdb_rows, mismatches
 
 CASES = [
@@ -60,6 +60,8 @@ CASES = [
     (profiling.run_numeric_summary, profiling.NUMERIC_SUMMARY_SQL),
     (profiling.run_missing_value_profile, profiling.MISSING_VALUE_PROFILE_SQL),
     (production_reports.run_conform_to_schema, production_reports.CONFORM_TO_SCHEMA_SQL),
+    (jobs.run_warehouse_units_by_line, production_reports.UNITS_BY_LINE_SQL),
+    (jobs.run_downtime_by_shift_sql, production_reports.DOWNTIME_BY_SHIFT_SQL),
     (production_reports.run_defect_rate_by_shift, production_reports.DEFECT_RATE_BY_SHIFT_SQL),
 ]
 

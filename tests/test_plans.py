@@ -43,3 +43,21 @@ def test_insights_query_writes_and_reads_back_three_lines(spark, sf001):
 def test_first_arrival_reads_only_needed_columns(spark, sf001):
     plan = _plan(sales_reports.run_foreign_key_check(spark, sf001))
     assert "sale_amount" not in plan and "sale_date" not in plan
+
+
+def test_reports_do_not_depend_on_partition_count(spark, sf001):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for n in ("1", "13"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append(
+                (
+                    sales_reports.run_sales_by_region(spark, sf001).collect(),
+                    sales_reports.run_revenue_concentration(spark, sf001).collect(),
+                    production_reports.run_downtime_by_shift(spark, sf001).collect(),
+                )
+            )
+        assert results[0] == results[1]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
