@@ -1,4 +1,4 @@
-"""Queries against their DuckDB restatements over the driver-independent raw tables."""
+"""Queries against their DuckDB restatements over the same raw tables."""
 
 from __future__ import annotations
 

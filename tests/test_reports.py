@@ -1,4 +1,7 @@
-"""Report semantics on hand-built raw rows: fan-out, null rules, shares, rates."""
+"""Report semantics on hand-built raw rows: fan-out, null rules, shares, rates.
+
+All customer names, regions and amounts below are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Star definition and loading: bad loads are refused and change nothing."""
+"""Star definition and loading: bad loads are refused and change nothing.
+
+The customer, product and sale rows below are made up for the tests.
+"""
 
 from __future__ import annotations
 
