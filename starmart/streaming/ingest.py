@@ -38,21 +38,32 @@ def read_ingested(spark: SparkSession, target: str) -> DataFrame | None:
     return stored.drop(BATCH_COLUMN)
 
 
-def _append_new_keys(
+def append_new_keys(
+    batch: DataFrame,
+    batch_id: int,
     key: str,
     fact_key: str,
     order: Sequence[str],
     shape: Callable[[DataFrame], DataFrame],
     target: str,
-):
+) -> None:
+    """Append to ``target`` the earliest row of each key of ``batch`` not yet stored.
+
+    Safe to call again with the same batch: keys the first attempt stored are
+    skipped, so a replay adds only what is missing.
+    """
+    spark = batch.sparkSession
+    firsts = shape(keep_first(batch, key, order))
+    stored = read_ingested(spark, target)
+    if stored is not None:
+        known = stored.select(F.col(fact_key).alias("_known"))
+        firsts = firsts.join(known, F.col(fact_key) == F.col("_known"), "left_anti")
+    firsts.write.mode("append").parquet(f"{target}/{BATCH_COLUMN}={batch_id}")
+
+
+def _append_new_keys(key, fact_key, order, shape, target):
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        firsts = shape(keep_first(batch, key, order))
-        stored = read_ingested(spark, target)
-        if stored is not None:
-            known = stored.select(F.col(fact_key).alias("_known"))
-            firsts = firsts.join(known, F.col(fact_key) == F.col("_known"), "left_anti")
-        firsts.write.mode("append").parquet(f"{target}/{BATCH_COLUMN}={batch_id}")
+        append_new_keys(batch, batch_id, key, fact_key, order, shape, target)
 
     return write
 
