@@ -9,9 +9,10 @@ resumes after the last committed batch.  A batch that was written but not
 committed is replayed; because stored keys are always skipped, the replay adds
 only what the first attempt did not store, so no key is stored twice or lost.
 
-Scale: skipping stored keys reads the key column of the stored fact once per
-batch (a left anti join).  Use batches large enough that this scan is small
-next to the batch, or a stateful de-duplication when keys never repeat late.
+Scale: skipping stored keys scans the key column of the stored fact once per
+batch; the batch's keys are the broadcast side of that probe, so the stored side
+is never shuffled.  Use batches large enough that this scan is small next to
+the batch.
 """
 
 from __future__ import annotations
@@ -56,7 +57,11 @@ def append_new_keys(
     firsts = shape(keep_first(batch, key, order))
     stored = read_ingested(spark, target)
     if stored is not None:
-        known = stored.select(F.col(fact_key).alias("_known"))
+        # Probe the stored keys with this batch's keys: the batch side is the small
+        # build side, so the stored key column is scanned once and never shuffled;
+        # only the (few) keys already stored come back for the anti join.
+        batch_keys = firsts.select(F.col(fact_key).alias("_known")).distinct()
+        known = stored.select(F.col(fact_key).alias("_known")).join(batch_keys, "_known", "left_semi")
         firsts = firsts.join(known, F.col(fact_key) == F.col("_known"), "left_anti")
     firsts.write.mode("append").parquet(f"{target}/{BATCH_COLUMN}={batch_id}")
 
