@@ -10,6 +10,7 @@ lost executor never re-runs the preparation of a table already staged.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -147,17 +148,17 @@ def load_production_star(spark: SparkSession, folder: str, db: str) -> DataFrame
 
 
 def rebuild_and_load(
-    spark: SparkSession, folder: str, db: str, star: StarSpec = sales.SALES_STAR
+    spark: SparkSession,
+    folder: str,
+    db: str,
+    star: StarSpec = sales.SALES_STAR,
+    load: Callable[[SparkSession, str, str], DataFrame] | None = None,
 ) -> DataFrame:
     """Restart a load that may have stopped partway: drop and recreate the star, then
-    load it again.  The result equals one uninterrupted load, and running it again
-    gives the same result."""
+    load it again with ``load`` (the base sales load by default).  The result equals
+    one uninterrupted load, and running it again gives the same result."""
     create_star(spark, db, star)
-    if star is sales.EXTENDED_SALES_STAR:
-        return load_extended_sales_star(spark, folder, db)
-    if star is production.PRODUCTION_STAR:
-        return load_production_star(spark, folder, db)
-    return load_sales_star(spark, folder, db)
+    return (load or load_sales_star)(spark, folder, db)
 
 
 def run_load_sales_star(spark: SparkSession, folder: str) -> DataFrame:
