@@ -76,3 +76,31 @@ def test_stream_resumes_after_a_stop(spark):
     stored = sorted(tuple(r) for r in read_ingested(spark, target).select(*sales.SALE_SOURCES).collect())
     assert stored == _expected(spark)
     assert read_ingested(spark, target).groupBy("TransactionID").count().where(F.col("count") > 1).count() == 0
+
+
+def test_watermark_drops_rows_older_than_seven_days(spark):
+    from starmart.functions.numbers import MONEY_TYPE
+    from starmart.streaming.running import fact_stream, latest_snapshot, start_windowed_totals
+
+    root = tempfile.mkdtemp(prefix="window-")
+    fact, out, ckpt = f"{root}/fact", f"{root}/out", f"{root}/ckpt"
+    schema = sales.FACT_SALES.ddl.replace("`", "")
+
+    def sale(tid, day, amount):
+        return (tid, dt.date(2024, 5, day), 7, 9, 1, None, amount)
+
+    def run():
+        stream = fact_stream(spark, fact, schema).withColumn("event_time", F.col("SaleDate").cast("timestamp"))
+        start_windowed_totals(
+            stream, "event_time", "7 days", None,
+            [F.count(F.lit(1)).alias("sales"), F.sum(F.col("SaleAmount").cast(MONEY_TYPE)).alias("amount")],
+            out, ckpt,
+        ).awaitTermination()
+
+    spark.createDataFrame([sale(1, 20, 1.0), sale(2, 20, 2.0)], schema).write.parquet(f"{fact}/batch=0")
+    run()
+    # 2024-05-10 is ten days behind the latest event (dropped); 2024-05-17 is three.
+    spark.createDataFrame([sale(3, 10, 4.0), sale(4, 17, 8.0), sale(5, 20, 16.0)], schema).write.parquet(f"{fact}/batch=1")
+    run()
+    got = {r["event_time"].date(): (r["sales"], float(r["amount"])) for r in latest_snapshot(spark, out, ["event_time"]).collect()}
+    assert got == {dt.date(2024, 5, 17): (1, 8.0), dt.date(2024, 5, 20): (3, 19.0)}
