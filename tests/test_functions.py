@@ -105,3 +105,15 @@ def test_formats(spark):
 def test_nan_is_not_a_number(spark):
     got = _one(spark, ["NaN", "nan"], parse_number)
     assert all(v is None or not math.isnan(v) for v in got) and got == [None, None]
+
+
+def test_parse_date_ignores_session_time_zone(spark):
+    days = [dt.date(2019, 1, 1) + dt.timedelta(days=i) for i in range(0, 2400, 7)]
+    texts = [d.isoformat() for d in days] + [f"{d.month}/{d.day}/{d.year}" for d in days]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/Santiago", "Asia/Tehran", "Pacific/Apia"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert _one(spark, texts, parse_date) == days + days, zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
