@@ -61,3 +61,25 @@ def test_reports_do_not_depend_on_partition_count(spark, sf001):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_results_do_not_depend_on_ansi_mode(spark, odd_dir):
+    from starmart.plans import loads, profiling
+
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        results = []
+        for mode in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", mode)
+            results.append(
+                (
+                    sorted(map(tuple, production_reports.prepared_runs(spark, odd_dir).collect())),
+                    sorted(map(tuple, sales_reports.run_coerce_numeric(spark, odd_dir).collect())),
+                    sorted(map(tuple, sales_reports.run_coerce_date(spark, odd_dir).collect())),
+                    sorted(map(tuple, profiling.run_numeric_summary(spark, odd_dir).collect())),
+                    sorted(map(tuple, loads.run_prepare_food_products(spark, odd_dir).collect())),
+                )
+            )
+        assert results[0] == results[1]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
