@@ -7,7 +7,7 @@ from starmart.sources.tables import (
     read_table,
     read_tables,
 )
-from starmart.sources.csv import read_csv, write_csv
+from starmart.sources.csv import read_csv, read_csv_inferred, write_csv
 
 __all__ = [
     "ARRIVAL_ORDER",
@@ -16,5 +16,6 @@ __all__ = [
     "read_table",
     "read_tables",
     "read_csv",
+    "read_csv_inferred",
     "write_csv",
 ]
