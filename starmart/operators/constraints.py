@@ -82,13 +82,14 @@ def foreign_key_violations(df: DataFrame, key: str, references: Sequence[Referen
     )
 
 
-def count_violations(
+def check_keys(
     df: DataFrame,
     key: str,
     references: Sequence[Reference] = (),
     stored: DataFrame | None = None,
-) -> int:
-    """Number of rows breaking any key rule, each row counted once.
+) -> tuple[int, int]:
+    """(rows, violations): the number of rows of ``df`` and of rows breaking any key
+    rule, each row counted once, from one aggregate pass.
 
     Rules: the primary key is non-null, unique within ``df`` and absent from
     ``stored`` (the rows already in the target table); every non-null reference
@@ -116,8 +117,20 @@ def count_violations(
         already = F.lit(False)
     key_broken = F.col(key).isNull() | (F.col("_n") > 1) | already
     total = per_key.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
         F.coalesce(
             F.sum(F.when(key_broken, F.col("_n")).otherwise(F.col("_orphans"))), F.lit(0)
-        ).alias("v")
+        ).alias("v"),
     ).first()
-    return int(total["v"])
+    return int(total["rows"]), int(total["v"])
+
+
+def count_violations(
+    df: DataFrame,
+    key: str,
+    references: Sequence[Reference] = (),
+    stored: DataFrame | None = None,
+) -> int:
+    """Number of rows breaking any key rule, each row counted once (see
+    :func:`check_keys`)."""
+    return check_keys(df, key, references, stored)[1]

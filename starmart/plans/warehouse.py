@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.operators.constraints import Reference, count_violations
+from starmart.operators.constraints import Reference, check_keys
 
 log = logging.getLogger(__name__)
 
@@ -178,12 +178,19 @@ def append_checked(spark: SparkSession, db: str, spec: TableSpec, df: DataFrame)
     Rules: primary key non-null, unique and not already stored; each non-null
     reference present in its stored dimension.  Returns the number of offending
     rows (each counted once); when it is above zero nothing is written.  ``df``
-    should be a materialised (written or checkpointed) frame, so that the rows
-    checked are the rows written.
+    should be a materialised (staged) frame, so that the rows checked are the rows
+    written.
     """
+    return checked_append(spark, db, spec, df)[1]
+
+
+def checked_append(
+    spark: SparkSession, db: str, spec: TableSpec, df: DataFrame
+) -> tuple[int, int]:
+    """As :func:`append_checked`, returning (rows offered, violations)."""
     target = qualified(db, spec.name)
     conformed = conform(df, spec)
-    violations = count_violations(
+    rows, violations = check_keys(
         conformed,
         spec.primary_key,
         references_of(spark, db, spec),
@@ -194,7 +201,7 @@ def append_checked(spark: SparkSession, db: str, spec: TableSpec, df: DataFrame)
         conformed.select(*stored_order).write.insertInto(target)
     else:
         log.warning("%s: %d rows break key rules; nothing written", target, violations)
-    return violations
+    return rows, violations
 
 
 LOAD_REPORT_SCHEMA = (
@@ -214,9 +221,7 @@ def load_star(
     """
     rows = []
     for t in star.tables:
-        df = prepared[t.name]
-        expected = df.count()
-        violations = append_checked(spark, db, t, df)
+        expected, violations = checked_append(spark, db, t, prepared[t.name])
         actual = spark.table(qualified(db, t.name)).count()
         status = "PASS" if actual == expected else "FAIL"
         if status == "FAIL":
