@@ -228,21 +228,23 @@ def run_sales_by_store(spark: SparkSession, folder: str) -> DataFrame:
 def run_monthly_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Sales and revenue per month with the change from the previous calendar month.
 
-    The window below runs over the per-month aggregate (one row per month of
-    data), never over the sales themselves.
+    The sales are aggregated once; the window then runs over the per-month rows
+    (one per month of data, never over the sales).  A previous row that is not the
+    previous calendar month means that month had no sales, so it counts as 0.0.
     """
     s = prepared_sales(spark, folder, "SaleDate", "SaleAmount").where(F.col("SaleDate").isNotNull())
-    exact = F.coalesce(F.sum(F.col("SaleAmount").cast(MONEY_TYPE)), F.lit(0).cast(MONEY_TYPE))
+    zero = F.lit(0).cast(MONEY_TYPE)
     months = s.groupBy(F.trunc("SaleDate", "month").alias("m")).agg(
-        F.count(F.lit(1)).alias("sales"), exact.alias("_amount")
+        F.count(F.lit(1)).alias("sales"),
+        F.coalesce(F.sum(F.col("SaleAmount").cast(MONEY_TYPE)), zero).alias("_amount"),
     )
-    previous = months.select(F.add_months("m", 1).alias("m"), F.col("_amount").alias("_prev"))
-    joined = months.join(previous, "m", "left")
-    first_month = F.min("m").over(Window.partitionBy())
-    change = F.when(F.col("m") == first_month, F.lit(None).cast("double")).otherwise(
-        (F.col("_amount") - F.coalesce(F.col("_prev"), F.lit(0).cast(MONEY_TYPE))).cast("double")
+    in_order = Window.orderBy("m")
+    prev_m, prev_amount = F.lag("m").over(in_order), F.lag("_amount").over(in_order)
+    previous = F.when(prev_m == F.add_months("m", -1), prev_amount).otherwise(zero)
+    change = F.when(prev_m.isNull(), F.lit(None).cast("double")).otherwise(
+        (F.col("_amount") - previous).cast("double")
     )
-    return joined.select(
+    return months.select(
         year_month("m").alias("month"),
         "sales",
         F.col("_amount").cast("double").alias("SaleAmount"),
