@@ -99,23 +99,24 @@ def exact_quantiles(
 
     ``values`` has one row per (group, value) observation; nulls are skipped.
     Quantiles interpolate linearly between order statistics (1, 2, 3, 10 gives
-    1.75, 2.5, 4.75 for the quartiles).  The rows are range-partitioned on
-    (group, value, tie-breaker), so even a value repeated on a third of the rows
-    spreads over several ranges.  Per-range counts (one row per range and group)
-    give each group's size and locate every wanted rank; only the ranges holding
-    one are scanned again, and only the wanted rows come back.  Returns
-    ``{(group, p): quantile}``; groups without values are absent.
+    1.75, 2.5, 4.75 for the quartiles).  Observations are first counted per
+    distinct (group, value) — an aggregate, so a value repeated on a third of the
+    rows collapses map-side — and the distinct values are range-partitioned.
+    Per-range totals (one row per range and group) give each group's size and
+    locate every wanted rank; only the ranges holding one are scanned again, with
+    a running count, and only the wanted rows come back.  Meant for a handful of
+    groups (such as the columns of a table): the per-range totals and the wanted
+    positions go through the driver.  Returns ``{(group, p): quantile}``; groups
+    without values are absent.
     """
     spark = values.sparkSession
-    order = [F.col(group), F.col(value), F.col("_tie")]
-    ranked = ranged(
+    counted = (
         values.where(F.col(value).isNotNull())
-        .select(group, value)
-        .withColumn("_tie", F.monotonically_increasing_id()),
-        order,
-        partitions,
+        .groupBy(group, value)
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
-    stats = ranked.groupBy("_part", group).agg(F.count(F.lit(1)).alias("n")).collect()
+    ranked = ranged(counted, [F.col(group), F.col(value)], partitions)
+    stats = ranked.groupBy("_part", group).agg(F.sum("_n").alias("n")).collect()
     spans: dict = {}
     for r in sorted(stats, key=lambda r: r["_part"]):
         spans.setdefault(r[group], []).append((r["_part"], int(r["n"])))
@@ -135,14 +136,21 @@ def exact_quantiles(
         return {}
     targets = spark.createDataFrame(
         [(part, g, i) for (g, _), (part, i) in wanted.items()],
-        f"_part int, {group} string, _i int",
+        f"_part int, {group} string, _i bigint",
+    )
+    running = Window.partitionBy("_part", group).orderBy(F.col(value)).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
-    local = Window.partitionBy("_part", group).orderBy(F.col(value), F.col("_tie"))
     candidates = ranked.join(F.broadcast(targets.select("_part", group).distinct()), ["_part", group])
-    positioned = candidates.select(
-        "_part", group, value, (F.row_number().over(local) - 1).cast("int").alias("_i")
+    spans_of_values = candidates.select(
+        "_part", group, value, (F.sum("_n").over(running) - F.col("_n")).alias("_from"), "_n"
+    )
+    picked = (
+        spans_of_values.join(F.broadcast(targets), ["_part", group])
+        .where((F.col("_i") >= F.col("_from")) & (F.col("_i") < F.col("_from") + F.col("_n")))
+        .select("_part", group, "_i", value)
+        .collect()
     )
-    picked = positioned.join(F.broadcast(targets), ["_part", group, "_i"]).collect()
     found = {(r["_part"], r[group], r["_i"]): r[value] for r in picked}
     at = {key: found[(part, key[0], i)] for key, (part, i) in wanted.items()}
     out = {}
