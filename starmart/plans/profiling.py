@@ -100,9 +100,13 @@ def resend_profile(raw: DataFrame, key: str, payload: list[str], label: str) ->
     last landing).  This is what a first-arrival load leaves out.
     """
     lines = raw.dropDuplicates(["src_file", "src_line"]).where(F.col(key).isNotNull())
+    # Values differ between a key's lines exactly when the smallest and largest
+    # payload differ, which needs no distinct count.
+    content = F.struct(*payload)
     per_key = lines.groupBy(key).agg(
         F.count(F.lit(1)).alias("_lines"),
-        F.countDistinct(F.struct(*payload)).alias("_versions"),
+        F.min(content).alias("_low"),
+        F.max(content).alias("_high"),
         F.datediff(F.max(F.to_date("landed_at")), F.min(F.to_date("landed_at"))).alias("_days"),
     )
     resent = F.col("_lines") > 1
@@ -110,7 +114,7 @@ def resend_profile(raw: DataFrame, key: str, payload: list[str], label: str) ->
         F.lit(label).alias("table_name"),
         F.count(F.lit(1)).alias("keys"),
         F.count_if(resent).alias("resent_keys"),
-        F.count_if(F.col("_versions") > 1).alias("changed_keys"),
+        F.count_if(~F.col("_low").eqNullSafe(F.col("_high"))).alias("changed_keys"),
         F.avg(F.when(resent, F.col("_days"))).alias("mean_resend_days"),
         F.max(F.when(resent, F.col("_days"))).cast("int").alias("max_resend_days"),
     )
