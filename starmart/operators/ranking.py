@@ -134,9 +134,10 @@ def exact_quantiles(
                     start += c
     if not wanted:
         return {}
+    group_type = values.schema[group].dataType.simpleString()
     targets = spark.createDataFrame(
         [(part, g, i) for (g, _), (part, i) in wanted.items()],
-        f"_part int, {group} string, _i bigint",
+        f"_part int, `{group}` {group_type}, _i bigint",
     )
     running = Window.partitionBy("_part", group).orderBy(F.col(value)).rowsBetween(
         Window.unboundedPreceding, Window.currentRow

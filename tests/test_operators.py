@@ -196,3 +196,11 @@ def test_exact_quantiles_match_numpy_with_a_hot_value(spark):
         vs = np.array([v for k, v in rows if k == g])
         for p in (0.25, 0.5, 0.75):
             assert abs(got[(g, p)] - np.quantile(vs, p)) < 1e-9
+
+
+def test_exact_quantiles_with_integer_groups(spark):
+    from starmart.operators.ranking import exact_quantiles
+
+    df = spark.createDataFrame([(1, float(v)) for v in (1, 2, 3, 10)] + [(2, 4.0)], "g bigint, v double")
+    got = exact_quantiles(df, "g", "v", [0.25, 0.5])
+    assert got == {(1, 0.25): 1.75, (1, 0.5): 2.5, (2, 0.25): 4.0, (2, 0.5): 4.0}
