@@ -83,3 +83,8 @@ def test_results_do_not_depend_on_ansi_mode(spark, odd_dir):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_reference_check_scans_the_fact_once(spark, sf001):
+    plan = _plan(sales_reports.run_foreign_key_check(spark, sf001))
+    assert plan.count("receipts.parquet") == 1
