@@ -25,7 +25,8 @@ from starmart.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KNOWN_CHUNKS = 1_000_000  # encodings a worker remembers before it starts afresh
+KNOWN_CHUNKS = 500_000  # encodings a worker remembers before it starts afresh
+TEXT_AT_ONCE = 2_000_000  # characters that are cut into chunks together
 MATRIX_CELLS = 1 << 20
 LONG_WORD = 256  # bytes; longer words merge all equal pairs of a round at once
 
@@ -97,6 +98,16 @@ class ByteBpe:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids of each text."""
+        done, part, size = [], [], 0
+        for text in texts:
+            part.append(text)
+            size += len(text)
+            if size >= TEXT_AT_ONCE:
+                done += self._encode(part)
+                part, size = [], 0
+        return done + self._encode(part)
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
         # A text is cut before white space that follows other characters: no match of the
         # split pattern runs across such a place.
         chunks = [self.split(t) if _RARE_SPACE.search(t) else _CHUNK.findall(t) for t in texts]
