@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.byte_bpe import decode_ids, default_ranks, encode_texts
+from starmart.llm.byte_bpe import default_ranks, encode_and_decode
 from starmart.llm.simhash import keep_one_of_each_group
 from starmart.llm.source_mix import take_mix
 from starmart.llm.staging import staged
@@ -48,13 +48,12 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each document, with a check that they decode to its text."""
-    coded = decode_ids(encode_texts(docs, default_ranks()), default_ranks())
-    return coded.select(
+    return encode_and_decode(docs, default_ranks(), "_coded").select(
         "doc_id",
         "source",
-        "token_ids",
-        (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
-        (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("round_trip"),
+        "_coded.token_ids",
+        (F.octet_length("_coded.token_ids") / 4).cast("bigint").alias("n_tokens"),
+        (F.col("_coded.decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("round_trip"),
     )
 
 

@@ -233,6 +233,23 @@ def decode_ids(docs: DataFrame, ranks_path: str, ids_column: str = "token_ids",
     return docs.withColumn(bytes_column, decode(F.col(ids_column)))
 
 
+def encode_and_decode(docs: DataFrame, ranks_path: str, column: str = "coded") -> DataFrame:
+    """Add a struct of each text's packed ``token_ids`` and the bytes they decode to, ``decoded``.
+
+    One worker does both, so its tables are held once.  Nulls are treated as by ``encode_texts``.
+    """
+    lines = docs.sparkSession.sparkContext.broadcast(Path(ranks_path).read_bytes())
+
+    @F.pandas_udf("token_ids binary, decoded binary")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        coder = _coder(lines.value)
+        for texts in batches:
+            ids = coder.encode([t or "" for t in texts])
+            yield pd.DataFrame({"token_ids": ids, "decoded": [coder.decode(i) for i in ids]}, dtype=object)
+
+    return docs.withColumn(column, both(F.col("text").cast("string")))
+
+
 def default_ranks() -> str:
     """Path of the multilingual ranks in ``TOKENIZER_DIR``."""
     return os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
@@ -241,11 +258,9 @@ def default_ranks() -> str:
 def run_byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode all documents; report token counts and digests of both results."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    ranks = default_ranks()
-    coded = decode_ids(encode_texts(docs, ranks), ranks)
-    return coded.select(
+    return encode_and_decode(docs, default_ranks()).select(
         "doc_id",
-        (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        (F.octet_length("coded.token_ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("coded.token_ids", 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
