@@ -13,8 +13,9 @@ from starmart.functions.text import _col, strip_space
 DECIMAL_TEXT_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 # Money is parsed to a fixed-point decimal so that sums are exact and do not
-# depend on how rows are split over partitions.
-MONEY_TYPE = "decimal(18,2)"
+# depend on how rows are split over partitions.  It has room for fractions of a cent and
+# for amounts up to 22 digits, and sums gain ten digits more.
+MONEY_TYPE = "decimal(28,6)"
 
 
 def _valid_number_text(c: Column | str) -> tuple[Column, Column]:

@@ -58,7 +58,9 @@ def title_letter_runs(c: Column | str) -> Column:
 def clean_label(c: Column | str, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
     """Missing tokens to null, outer white space removed, letter runs title-cased.
 
-    Text that is empty after stripping is null.  Applying it twice changes nothing.
+    Tokens count in any letter case and with any padding, so that cleaning twice changes
+    nothing: `` none`` would otherwise become the token ``None``.  Empty text is null.
     """
-    stripped = strip_space(null_if_missing(c, tokens))
-    return F.when(stripped != "", title_letter_runs(stripped))
+    stripped = strip_space(c)
+    missing = F.lower(stripped).isin(*sorted({t.lower() for t in tokens}))
+    return F.when(~missing & (stripped != ""), title_letter_runs(stripped))

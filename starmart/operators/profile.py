@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from starmart.functions.numbers import round_half_even
 from starmart.functions.text import MISSING_TOKENS, is_missing
@@ -55,12 +55,15 @@ def inspect_table(df: DataFrame) -> DataFrame:
 def missing_value_profile(df: DataFrame, tokens: tuple[str, ...] = MISSING_TOKENS) -> DataFrame:
     """Missing cells per column (only columns that have any) plus a total row.
 
-    A cell is missing when it is null or, in a text column, exactly a missing token.
+    A cell is missing when it is null or, in a text column, exactly a missing token, or NaN in
+    a floating-point column.
     """
     counts = [
         F.count_if(
             is_missing(F.col(f.name), tokens)
             if isinstance(f.dataType, StringType)
+            else F.col(f.name).isNull() | F.isnan(f.name)
+            if isinstance(f.dataType, (DoubleType, FloatType))
             else F.col(f.name).isNull()
         )
         .cast("long")

@@ -295,7 +295,7 @@ def customer_revenue(spark: SparkSession, folder: str) -> DataFrame:
     )
     customers = prepared_customers(spark, folder).select("CustomerID")
     return customers.join(per_customer, "CustomerID", "left").select(
-        "CustomerID", F.coalesce(F.col("_rev"), F.lit(0).cast(MONEY_TYPE)).cast("decimal(38,2)").alias("revenue")
+        "CustomerID", F.coalesce(F.col("_rev"), F.lit(0).cast(MONEY_TYPE)).cast("decimal(38,6)").alias("revenue")
     )
 
 

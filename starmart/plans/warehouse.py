@@ -17,7 +17,7 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -157,10 +157,17 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Select the declared columns in declared order, cast to the declared types.
 
     Casts are strict: text that does not fit a key or integer column fails the job
-    rather than being stored as null.  Lenient parsing belongs in the preparation
+    rather than being stored as null (in ANSI mode).  Fractions round to the nearest
+    integer, halves to even.  Lenient parsing belongs in the preparation
     step, before this.
     """
-    return df.select(*[F.col(c).cast(t).alias(c) for c, t in spec.columns])
+    fractional = {f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float", "decimal")}
+
+    def fit(name: str, target: str) -> Column:
+        whole = name in fractional and target in ("int", "bigint")
+        return (F.rint(name) if whole else F.col(name)).cast(target).alias(name)
+
+    return df.select(*[fit(c, t) for c, t in spec.columns])
 
 
 def references_of(spark: SparkSession, db: str, spec: TableSpec) -> list[Reference]:

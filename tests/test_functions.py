@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -41,8 +42,13 @@ def test_parse_number(spark):
 
 
 def test_parse_decimal_is_exact(spark):
-    got = _one(spark, ["0.1", "0.2", "1.234e+02"], parse_decimal)
-    assert [str(v) for v in got] == ["0.10", "0.20", "123.40"]
+    got = _one(spark, ["0.1", "0.2", "1.234e+02", "0.005", "1e17"], parse_decimal)
+    assert got == [Decimal(v) for v in ("0.1", "0.2", "123.4", "0.005", "100000000000000000")]
+
+
+def test_label_cleaning_repeats_without_change(spark):
+    once = _one(spark, [" None", "none", " n/a ", "south-west\t"], clean_label)
+    assert once == [None, None, None, "South-West"]
 
 
 def test_parse_date(spark):
