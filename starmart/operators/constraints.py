@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Reference:
-    """A foreign key: ``column`` of the checked table refers to ``keys[key_column]``."""
+    """A foreign key: ``column`` of the checked table refers to ``keys[key_column]``.
+
+    Set ``unique`` for stored keys that occur once each, which need no ``distinct``."""
 
     column: str
     keys: DataFrame
     key_column: str
+    unique: bool = False
 
 
 def primary_key_violations(df: DataFrame, key: str) -> DataFrame:
@@ -41,14 +44,14 @@ def tag_orphans(df: DataFrame, references: Sequence[Reference]) -> tuple[DataFra
     """Left-join each dimension's distinct keys and return the frame with one
     boolean column expression per reference: true when the reference is non-null
     and has no dimension row.  Spark broadcasts a small key set; a large one is a
-    sort-merge join whose skewed partitions adaptive execution splits."""
+    sort-merge join.  Adaptive execution splits a key that very many rows share only
+    if the keys come straight from a shuffle, as those of a ``unique`` reference do."""
     flags = []
     for i, ref in enumerate(references):
-        dim_keys = (
-            ref.keys.select(F.col(ref.key_column).alias(f"_ref{i}"))
-            .distinct()
-            .withColumn(f"_hit{i}", F.lit(True))
-        )
+        dim_keys = ref.keys.select(F.col(ref.key_column).alias(f"_ref{i}"))
+        if not ref.unique:
+            dim_keys = dim_keys.distinct()
+        dim_keys = dim_keys.withColumn(f"_hit{i}", F.lit(True))
         df = df.join(dim_keys, F.col(ref.column) == F.col(f"_ref{i}"), "left")
         flags.append(F.col(ref.column).isNotNull() & F.col(f"_hit{i}").isNull())
     return df, flags

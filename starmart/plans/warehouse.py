@@ -171,11 +171,12 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def references_of(spark: SparkSession, db: str, spec: TableSpec) -> list[Reference]:
-    """The table's foreign keys, resolved against the stored dimension tables."""
+    """The table's foreign keys, resolved against the stored dimension tables, whose
+    primary keys were checked when they were loaded."""
     refs = []
     for column, target in spec.references.items():
         table, key_column = target.split(".")
-        refs.append(Reference(column, spark.table(qualified(db, table)), key_column))
+        refs.append(Reference(column, spark.table(qualified(db, table)), key_column, unique=True))
     return refs
 
 
