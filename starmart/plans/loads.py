@@ -10,7 +10,7 @@ lost executor never re-runs the preparation of a table already staged.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +18,19 @@ from pyspark.sql import functions as F
 from starmart.functions import sql_text as q
 from starmart.functions.dates import parse_date
 from starmart.functions.text import clean_label, null_if_missing
+from starmart.operators.constraints import tag_orphans
 from starmart.operators.dedupe import keep_first
 from starmart.plans import production, sales
 from starmart.plans.warehouse import (
     StarSpec,
+    TableSpec,
+    append_checked,
     create_database,
     create_star,
     load_star,
     qualified,
+    recreate_table,
+    references_of,
     stage,
 )
 from starmart.plans.workspace import new_database_name, new_run_folder
@@ -147,6 +152,48 @@ def load_production_star(spark: SparkSession, folder: str, db: str) -> DataFrame
     return load_star(spark, db, production.PRODUCTION_STAR, prepared_production_tables(spark, folder))
 
 
+def load_sales_with_quarantine(
+    spark: SparkSession, db: str, prepared: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Load prepared sales tables into an empty base star, setting orphan sales aside.
+
+    A sale whose non-null customer or product has no row in its dimension goes to
+    ``quarantined_sales`` with the reason; all others go to ``fact_sales``, so a few
+    bad references do not keep out the rest.  Returns the quarantine table.  Raises
+    ``ValueError`` if a table breaks another key rule, or if the stored and quarantined
+    rows do not add up to the prepared ones.
+    """
+
+    def append(spec: TableSpec, rows: DataFrame) -> None:
+        if broken := append_checked(spark, db, spec, rows):
+            raise ValueError(f"{spec.name}: {broken} rows break key rules; nothing written")
+
+    for spec in sales.SALES_STAR.dimensions:
+        append(spec, prepared[spec.name])
+    fact, aside = sales.FACT_SALES, sales.QUARANTINED_SALES
+    tagged, (no_customer, no_product) = tag_orphans(prepared[fact.name], references_of(spark, db, fact))
+    reason = (
+        F.when(no_customer & no_product, "customer and product unknown")
+        .when(no_customer, "customer unknown")
+        .when(no_product, "product unknown")
+    )
+    judged = _staged(spark, tagged.select(*fact.column_names, reason.alias("reason")), "judged_sales")
+    recreate_table(spark, db, aside)
+    append(fact, judged.where("reason is null"))
+    append(aside, judged.where("reason is not null"))
+    stored = sum(spark.table(qualified(db, t.name)).count() for t in (fact, aside))
+    if stored != (expected := prepared[fact.name].count()):
+        raise ValueError(f"{expected} sales were prepared, but {stored} are stored or quarantined")
+    return spark.table(qualified(db, aside.name)).select(*aside.column_names)
+
+
+def run_quarantine_orphan_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the base star from raw tables and return the sales set aside."""
+    db = new_star_database(spark, "quarantine")
+    create_star(spark, db, sales.SALES_STAR)
+    return load_sales_with_quarantine(spark, db, prepared_sales_tables(spark, folder))
+
+
 def rebuild_and_load(
     spark: SparkSession,
     folder: str,
@@ -230,8 +277,6 @@ def merge_customer_deliveries(spark: SparkSession, db: str, shoppers: DataFrame)
 
 def run_merge_new_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Merge every customer delivery into an empty dimension, then re-apply them."""
-    from starmart.plans.warehouse import recreate_table
-
     db = new_star_database(spark, "customer_merge")
     recreate_table(spark, db, sales.DIM_CUSTOMERS)
     shoppers = read_table(spark, folder, "shoppers")

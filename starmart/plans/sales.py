@@ -59,6 +59,9 @@ FACT_SALES = TableSpec(
 )
 SALES_STAR = StarSpec((DIM_CUSTOMERS, DIM_PRODUCTS), FACT_SALES)
 
+# Sales kept out of the fact because a dimension lacks their customer or product.
+QUARANTINED_SALES = TableSpec("quarantined_sales", (*FACT_SALES.columns, ("reason", "string")))
+
 # The extended star stores four derived columns and partitions the fact by year.
 EXTENDED_SALES_STAR = StarSpec(
     (

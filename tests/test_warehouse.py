@@ -10,7 +10,7 @@ import datetime as dt
 import pytest
 
 from starmart.plans import production, sales
-from starmart.plans.loads import new_star_database
+from starmart.plans.loads import load_sales_with_quarantine, new_star_database
 from starmart.plans.warehouse import (
     append_checked,
     conform,
@@ -120,3 +120,19 @@ def test_recreate_table_removes_rows(spark):
 def test_conform_rounds_nothing_and_casts_strictly(spark):
     df = spark.createDataFrame([("1", "x", "P", "10")], "LineID string, LineName string, Plant string, CapacityUnitsPerHour string")
     assert conform(df, production.DIM_LINES).first()["LineID"] == 1
+
+
+def test_orphan_sales_are_set_aside_with_their_reason(spark, star_db):
+    ids = [(1, 1, 1), (2, -1, 1), (3, 1, 9), (4, 8, 9), (5, None, 1), (6, None, 9), (7, None, None)]
+    day = dt.date(2024, 1, 2)
+    facts = spark.createDataFrame(
+        [(t, day, c, p, 1, None, 2.5) for t, c, p in ids],
+        "TransactionID bigint, SaleDate date, CustomerID bigint, ProductID bigint, StoreID bigint, "
+        "CampaignID bigint, SaleAmount double",
+    )
+    products = spark.createDataFrame([(1, "Cup", "Home", 2.5)], "ProductID bigint, ProductName string, Category string, UnitPrice double")
+    prepared = {"dim_customers": _customers(spark, [(1, "a", "East", None)]), "dim_products": products, "fact_sales": facts}
+    aside = load_sales_with_quarantine(spark, star_db, prepared)
+    assert {r["TransactionID"]: r["reason"] for r in aside.collect()} == {
+        2: "customer unknown", 3: "product unknown", 4: "customer and product unknown", 6: "product unknown"}
+    assert sorted(r[0] for r in spark.table(qualified(star_db, "fact_sales")).select("TransactionID").collect()) == [1, 5, 7]
