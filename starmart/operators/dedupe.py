@@ -1,4 +1,4 @@
-"""Keep the first-arriving row of each key."""
+"""Keep the first- or last-arriving row of each key."""
 
 from __future__ import annotations
 
@@ -25,11 +25,24 @@ def keep_first(
     depend on how the input is split or ordered, and applying it twice changes
     nothing.  Columns keep their names, types and order.
     """
+    return _keep(df, keys, order, F.min)
+
+
+def keep_last(
+    df: DataFrame,
+    keys: str | Sequence[str],
+    order: Sequence[str] = ARRIVAL_ORDER,
+) -> DataFrame:
+    """One row per key: the row that comes last in ``order``; else as :func:`keep_first`."""
+    return _keep(df, keys, order, F.max)
+
+
+def _keep(df: DataFrame, keys: str | Sequence[str], order: Sequence[str], pick) -> DataFrame:
     keys = [keys] if isinstance(keys, str) else list(keys)
     order = list(order)
     rest = [c for c in df.columns if c not in keys and c not in order]
     packed = F.struct(*[F.col(c) for c in order + rest])
-    firsts = df.groupBy(*keys).agg(F.min(packed).alias("_first"))
-    return firsts.select(
-        *[F.col(c) if c in keys else F.col("_first." + c).alias(c) for c in df.columns]
+    kept = df.groupBy(*keys).agg(pick(packed).alias("_kept"))
+    return kept.select(
+        *[F.col(c) if c in keys else F.col("_kept." + c).alias(c) for c in df.columns]
     )

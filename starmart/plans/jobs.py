@@ -14,19 +14,26 @@ The raw sale amounts are parsed once: the parsed sales are summed per
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.numbers import MONEY_TYPE
 from starmart.operators.aggregates import sort_desc, top_n
 from starmart.operators.profile import stack_frames, table_shape
 from starmart.plans import production, sales
-from starmart.plans.loads import load_production_star, new_star_database
+from starmart.plans.loads import (
+    load_production_star,
+    load_sales_with_quarantine,
+    new_star_database,
+    prepare_sales_tables,
+)
 from starmart.plans.warehouse import create_star, qualified
 from starmart.plans.workspace import new_run_folder
-from starmart.sources.csv import write_csv
-from starmart.sources.tables import read_table
+from starmart.sources.csv import read_csv, write_csv
+from starmart.sources.tables import RAW_SCHEMAS, read_table
 
 log = logging.getLogger(__name__)
 
@@ -116,6 +123,52 @@ def production_report_job(spark: SparkSession, db: str, out_dir: str) -> tuple[D
     return insights, path
 
 
+def stored_sales_reports(spark: SparkSession, db: str, n: int = 5) -> DataFrame:
+    """Sales per region, category, price tier, quarter, store and leading customer name.
+
+    Reads a loaded extended star.  Sales are summed per key before a dimension is joined; reports
+    that share a key share its totals.
+    """
+    fact = spark.table(qualified(db, "fact_sales"))
+    amount = F.coalesce(F.sum(F.col("SaleAmount").cast(MONEY_TYPE)), F.lit(0).cast(MONEY_TYPE))
+    totals = {
+        key: fact.groupBy(key).agg(F.count(F.lit(1)).alias("sales"), amount.alias("amount"))
+        for key in ("CustomerID", "ProductID", "StoreID")
+    }
+    quarters = fact.groupBy("sale_year", "sale_quarter").agg(F.count(F.lit(1)).alias("sales"), amount.alias("amount"))
+    customers = totals["CustomerID"].join(spark.table(qualified(db, "dim_customers")), "CustomerID")
+    products = totals["ProductID"].join(spark.table(qualified(db, "dim_products")), "ProductID")
+
+    def report(name: str, per_key: DataFrame, label: Column) -> DataFrame:
+        labelled = per_key.select(label.cast("string").alias("label"), "sales", "amount").where("label is not null")
+        return labelled.groupBy(F.lit(name).alias("report"), "label").agg(
+            F.sum("sales").alias("sales"), F.sum("amount").cast("double").alias("SaleAmount")
+        )
+
+    reports = [
+        report("region", customers, F.col("Region")),
+        report("category", products, F.col("Category")),
+        report("price_tier", products, F.col("price_tier")),
+        report("quarter", quarters, F.concat("sale_year", F.lit("-"), "sale_quarter")),
+        report("store", totals["StoreID"], F.col("StoreID")),
+        top_n(report("customer", customers, F.col("Name")), "SaleAmount", ["label"], n),
+    ]
+    return reduce(DataFrame.unionByName, reports)
+
+
+def sales_csv_to_report_job(spark: SparkSession, csv_dir: str, db: str) -> DataFrame:
+    """From delivered CSV files to the sales reports, by way of a loaded extended star.
+
+    ``csv_dir`` holds one folder of files per raw table.  Columns are found by header name, and
+    a file that lacks one stops the job before anything is loaded.  Sales of unknown
+    customers or products are set aside in ``quarantined_sales``.
+    """
+    raw = {t: read_csv(spark, f"{csv_dir}/{t}", RAW_SCHEMAS[t]) for t in ("shoppers", "goods", "receipts")}
+    create_star(spark, db, sales.EXTENDED_SALES_STAR)
+    load_sales_with_quarantine(spark, db, prepare_sales_tables(spark, raw, extended=True), sales.EXTENDED_SALES_STAR)
+    return stored_sales_reports(spark, db)
+
+
 def run_sales_report_job(spark: SparkSession, folder: str) -> DataFrame:
     shapes, _ = sales_report_job(spark, folder, new_run_folder(spark, "sales_reports"))
     return shapes

@@ -96,9 +96,20 @@ def prepared_sales_tables(
     spark: SparkSession, folder: str, extended: bool = False, as_of: _dt.date = sales.DEFAULT_AS_OF
 ) -> dict[str, DataFrame]:
     """Prepared (and staged) rows of the sales star, keyed by table name."""
-    customers = sales.prepare_customers(read_table(spark, folder, "shoppers"))
-    products = sales.prepare_goods(read_table(spark, folder, "goods"))
-    facts = sales.prepare_receipts(read_table(spark, folder, "receipts"))
+    raw = {name: read_table(spark, folder, name) for name in ("shoppers", "goods", "receipts")}
+    return prepare_sales_tables(spark, raw, extended, as_of)
+
+
+def prepare_sales_tables(
+    spark: SparkSession,
+    raw: Mapping[str, DataFrame],
+    extended: bool = False,
+    as_of: _dt.date = sales.DEFAULT_AS_OF,
+) -> dict[str, DataFrame]:
+    """As :func:`prepared_sales_tables`, from the raw tables themselves."""
+    customers = sales.prepare_customers(raw["shoppers"])
+    products = sales.prepare_goods(raw["goods"])
+    facts = sales.prepare_receipts(raw["receipts"])
     if extended:
         customers = sales.extend_customers(customers, as_of)
         products = sales.extend_products(products)
@@ -153,9 +164,9 @@ def load_production_star(spark: SparkSession, folder: str, db: str) -> DataFrame
 
 
 def load_sales_with_quarantine(
-    spark: SparkSession, db: str, prepared: Mapping[str, DataFrame]
+    spark: SparkSession, db: str, prepared: Mapping[str, DataFrame], star: StarSpec = sales.SALES_STAR
 ) -> DataFrame:
-    """Load prepared sales tables into an empty base star, setting orphan sales aside.
+    """Load prepared sales tables into an empty star, setting orphan sales aside.
 
     A sale whose non-null customer or product has no row in its dimension goes to
     ``quarantined_sales`` with the reason; all others go to ``fact_sales``, so a few
@@ -168,9 +179,9 @@ def load_sales_with_quarantine(
         if broken := append_checked(spark, db, spec, rows):
             raise ValueError(f"{spec.name}: {broken} rows break key rules; nothing written")
 
-    for spec in sales.SALES_STAR.dimensions:
+    for spec in star.dimensions:
         append(spec, prepared[spec.name])
-    fact, aside = sales.FACT_SALES, sales.QUARANTINED_SALES
+    fact, aside = star.fact, sales.QUARANTINED_SALES
     tagged, (no_customer, no_product) = tag_orphans(prepared[fact.name], references_of(spark, db, fact))
     reason = (
         F.when(no_customer & no_product, "customer and product unknown")

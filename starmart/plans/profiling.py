@@ -99,17 +99,18 @@ def resend_profile(raw: DataFrame, key: str, payload: list[str], label: str) ->
     mean_resend_days and max_resend_days (days between a resent key's first and
     last landing).  This is what a first-arrival load leaves out.
     """
-    lines = raw.dropDuplicates(["src_file", "src_line"]).where(F.col(key).isNotNull())
-    # Values differ between a key's lines exactly when the smallest and largest
-    # payload differ, which needs no distinct count.
-    content = F.struct(*payload)
+    lines = raw.where(F.col(key).isNotNull())
+    # A key was resent exactly when its smallest and largest line differ, and its values changed
+    # exactly when its smallest and largest payload differ.  Neither needs a distinct count.
+    line, content = F.struct("src_file", "src_line"), F.struct(*payload)
     per_key = lines.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_lines"),
+        F.min(line).alias("_first_line"),
+        F.max(line).alias("_last_line"),
         F.min(content).alias("_low"),
         F.max(content).alias("_high"),
         F.datediff(F.max(F.to_date("landed_at")), F.min(F.to_date("landed_at"))).alias("_days"),
     )
-    resent = F.col("_lines") > 1
+    resent = F.col("_first_line") != F.col("_last_line")
     return per_key.agg(
         F.lit(label).alias("table_name"),
         F.count(F.lit(1)).alias("keys"),
