@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import year_month
 from starmart.operators.sketches import frequent_items
 from starmart.plans.sales_reports import prepared_customers, prepared_sales
+from starmart.plans.warehouse import stage
+from starmart.plans.workspace import new_run_folder
 from starmart.sources.tables import read_table
 
 
@@ -30,12 +32,16 @@ def run_approx_top_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_approx_sales_quantiles_by_region(spark: SparkSession, folder: str) -> DataFrame:
-    """Exact sale count and approximate median and 90th percentile amount per region."""
+    """Exact sale count and approximate median and 90th percentile amount per region.
+
+    The customers are stored first, so that Spark can split one with very many sales.
+    """
     s = prepared_sales(spark, folder, "CustomerID", "SaleAmount").where(
         F.col("SaleAmount").isNotNull()
     )
     customers = prepared_customers(spark, folder).where(F.col("Region").isNotNull())
-    joined = s.join(customers.select("CustomerID", "Region"), "CustomerID", "inner")
+    customers = stage(customers.select("CustomerID", "Region"), new_run_folder(spark, "customer_regions"))
+    joined = s.join(customers, "CustomerID", "inner")
     q = F.percentile_approx("SaleAmount", [0.5, 0.9], 10000)
     return joined.groupBy("Region").agg(
         F.count(F.lit(1)).alias("sales"), q.alias("_q")

@@ -49,7 +49,7 @@ def apply_sales_corrections(spark: SparkSession, db: str, receipts: DataFrame) -
     The rows that are replaced go to ``replaced_sales``, which must exist.  Returns the corrections:
     ``old`` and ``new`` hold the sale before and after.  Applying the same deliveries again
     corrects nothing.  Parquet tables cannot be updated in place, so a run with corrections
-    rewrites the fact.
+    rewrites the fact.  A job stopped between its two writes lists the replaced rows again when repeated.
     """
     fact = qualified(db, sales.FACT_SALES.name)
     columns = sales.FACT_SALES.column_names

@@ -8,7 +8,7 @@
   category and shift reports and the exported three-line insight summary.
 
 The raw sale amounts are parsed once: the parsed sales are summed per
-(customer, product) pair, the pairs are persisted, and every report reads them.
+(customer, product) pair, the pairs are stored in the shared folder, and every report reads them.
 """
 
 from __future__ import annotations
@@ -16,13 +16,12 @@ from __future__ import annotations
 import logging
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import MONEY_TYPE
 from starmart.operators.aggregates import sort_desc, top_n
-from starmart.operators.profile import stack_frames, table_shape
+from starmart.operators.dedupe import keep_first
 from starmart.plans import production, sales
 from starmart.plans.loads import (
     load_production_star,
@@ -30,78 +29,76 @@ from starmart.plans.loads import (
     new_star_database,
     prepare_sales_tables,
 )
-from starmart.plans.warehouse import create_star, qualified
+from starmart.plans.warehouse import create_star, qualified, stage
 from starmart.plans.workspace import new_run_folder
 from starmart.sources.csv import read_csv, write_csv
-from starmart.sources.tables import RAW_SCHEMAS, read_table
+from starmart.sources.tables import ARRIVAL_ORDER, RAW_SCHEMAS, read_table
 
 log = logging.getLogger(__name__)
 
 
-def _pair_totals(receipts: DataFrame) -> DataFrame:
-    """Parsed amounts summed per (customer_id, product_id): the one shared, persisted
-    input of the sales reports."""
-    amounts = sales.sale_amounts(receipts)
-    return amounts.groupBy("customer_id", "product_id").agg(F.sum("amount").alias("amount"))
+def _report_inputs(
+    spark: SparkSession, folder: str, deduped: bool
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """What the sales reports share: totals per (customer, product) pair, customers, products and
+    the dataset shapes.
 
+    Each raw table is read once; its rows are stored in the shared folder with the columns that the reports
+    need, and the sales already summed.  ``deduped`` keeps the first row per customer.
+    """
+    shoppers, goods, receipts = (read_table(spark, folder, t) for t in ("shoppers", "goods", "receipts"))
+    amounts = sales.sale_amounts(receipts).groupBy("customer_id", "product_id")
+    pairs = amounts.agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("rows"))
+    pairs = stage(pairs, new_run_folder(spark, "pair_totals"))
+    delivered = shoppers.select("customer_id", "name", "region", *ARRIVAL_ORDER)
+    customers = stage(delivered, new_run_folder(spark, "report_customers"))
+    products = stage(goods.select("product_id", "category"), new_run_folder(spark, "report_products"))
+    shapes = [
+        ("customers", customers.count(), len(shoppers.columns)),
+        ("products", products.count(), len(goods.columns)),
+        ("sales", pairs.agg(F.sum("rows")).first()[0] or 0, len(receipts.columns)),
+    ]
+    if deduped:
+        customers = keep_first(customers, "customer_id")
+    return pairs, customers, products, spark.createDataFrame(shapes, "dataset string, rows bigint, columns int")
 
-def _shapes(customers: DataFrame, products: DataFrame, receipts: DataFrame) -> DataFrame:
-    return stack_frames(
-        [
-            table_shape(customers, "customers", "dataset"),
-            table_shape(products, "products", "dataset"),
-            table_shape(receipts, "sales", "dataset"),
-        ]
-    )
+
+def _write_region_and_category(pairs: DataFrame, customers: DataFrame, products: DataFrame, out_dir: str) -> dict[str, str]:
+    paths = {"region": f"{out_dir}/sales_by_region", "category": f"{out_dir}/sales_by_category"}
+    write_csv(sort_desc(sales.region_totals(pairs, customers), "SaleAmount", ["Region"]), paths["region"])
+    write_csv(sort_desc(sales.category_totals(pairs, products), "SaleAmount", ["Category"]), paths["category"])
+    return paths
 
 
 def sales_report_job(
-    spark: SparkSession, folder: str, out_dir: str
+    spark: SparkSession, folder: str, out_dir: str, deduped: bool = False
 ) -> tuple[DataFrame, dict[str, str]]:
     """Write the region and category reports under ``out_dir`` and return the
-    dataset shapes, plus the paths written."""
-    shoppers, goods, receipts = (read_table(spark, folder, t) for t in ("shoppers", "goods", "receipts"))
-    pairs = _pair_totals(receipts).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        region = sort_desc(sales.region_totals(pairs, shoppers), "SaleAmount", ["Region"])
-        category = sort_desc(sales.category_totals(pairs, goods), "SaleAmount", ["Category"])
-        paths = {"region": f"{out_dir}/sales_by_region", "category": f"{out_dir}/sales_by_category"}
-        write_csv(region, paths["region"])
-        write_csv(category, paths["category"])
-    finally:
-        pairs.unpersist()
-    return _shapes(shoppers, goods, receipts), paths
+    dataset shapes, plus the paths written.
+
+    A customer delivered twice counts their sales twice, unless ``deduped`` is set.
+    """
+    pairs, customers, products, shapes = _report_inputs(spark, folder, deduped)
+    return shapes, _write_region_and_category(pairs, customers, products, out_dir)
 
 
 def extended_sales_report_job(
-    spark: SparkSession, folder: str, out_dir: str, n: int = 5
+    spark: SparkSession, folder: str, out_dir: str, n: int = 5, deduped: bool = False
 ) -> tuple[DataFrame, dict[str, str]]:
     """As :func:`sales_report_job`, plus the top ``n`` customer names (exported as one
     CSV file with header Name,SaleAmount) and their revenue share, which is logged
     with the dataset shapes.  Returns the top customers and the paths written."""
-    shoppers, goods, receipts = (read_table(spark, folder, t) for t in ("shoppers", "goods", "receipts"))
-    pairs = _pair_totals(receipts).persist(StorageLevel.MEMORY_AND_DISK)
-    paths = {
-        "region": f"{out_dir}/sales_by_region",
-        "category": f"{out_dir}/sales_by_category",
-        "top_customers": f"{out_dir}/top_customers",
-    }
-    try:
-        write_csv(sort_desc(sales.region_totals(pairs, shoppers), "SaleAmount", ["Region"]), paths["region"])
-        write_csv(sort_desc(sales.category_totals(pairs, goods), "SaleAmount", ["Category"]), paths["category"])
-        names = sales.name_totals(pairs, shoppers)
-        share = sales.concentration(names, n).first()
-        leaders = top_n(names, "SaleAmount", ["Name"], n)
-        write_csv(leaders, paths["top_customers"], single_file=True)
-        shapes = _shapes(shoppers, goods, receipts).collect()
-        log.info(
-            "dataset shapes %s; top %d customers hold %.2f%% of revenue",
-            [(r["dataset"], r["rows"], r["columns"]) for r in shapes],
-            n,
-            share["share_pct"],
-        )
-    finally:
-        pairs.unpersist()
+    pairs, customers, products, shapes = _report_inputs(spark, folder, deduped)
+    paths = _write_region_and_category(pairs, customers, products, out_dir)
+    paths["top_customers"] = f"{out_dir}/top_customers"
+    names = stage(sales.name_totals(pairs, customers), new_run_folder(spark, "name_totals"))
+    write_csv(top_n(names, "SaleAmount", ["Name"], n), paths["top_customers"], single_file=True)
+    log.info(
+        "dataset shapes %s; top %d customers hold %.2f%% of revenue",
+        [tuple(r) for r in shapes.collect()],
+        n,
+        sales.concentration(names, n).first()["share_pct"],
+    )
     return spark.read.schema("Name string, SaleAmount double").option("header", "true").option(
         "escape", '"'
     ).csv(paths["top_customers"]), paths

@@ -26,6 +26,8 @@ from starmart.operators.constraints import Reference, foreign_key_violations, pr
 from starmart.operators.dedupe import keep_first
 from starmart.operators.ranking import smallest_prefix_reaching
 from starmart.plans import sales
+from starmart.plans.warehouse import stage
+from starmart.plans.workspace import new_run_folder
 from starmart.sources.tables import read_table
 
 
@@ -164,10 +166,16 @@ def run_primary_key_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_foreign_key_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Orphaned customer and product references of the prepared sales.
+
+    The customer ids are stored first: Spark splits a customer with very many sales only if
+    the ids it joins come straight from a shuffle.
+    """
     s = prepared_sales(spark, folder, "TransactionID", "CustomerID", "ProductID")
+    known = stage(_raw(spark, folder, "shoppers").select("customer_id").distinct(), new_run_folder(spark, "known_customers"))
     refs = [
-        Reference("CustomerID", _raw(spark, folder, "shoppers"), "customer_id"),
-        Reference("ProductID", _raw(spark, folder, "goods"), "product_id"),
+        Reference("CustomerID", known, "customer_id", unique=True),
+        Reference("ProductID", _raw(spark, folder, "goods"), "product_id", unique=True),
     ]
     return foreign_key_violations(s, "TransactionID", refs)
 
