@@ -2,8 +2,8 @@
 
 Preparation turns raw deliveries into dimension and fact rows (first arrival per
 key, labels cleaned, dates and amounts parsed).  The raw-file reports join the
-sales to the customer and product files as delivered, the way the original
-spreadsheet-style reports did: a customer listed twice counts its sales twice.
+sales to the customer and product files as delivered: a customer listed twice
+counts its sales twice.
 
 Scale: every report that joins sales to customers first sums the sales per
 customer id.  The sum is exact (decimal), so the result is the same, while the
