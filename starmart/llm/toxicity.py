@@ -1,22 +1,18 @@
 """Toxicity scores from the nearest labelled examples.
 
-Texts become TF-IDF vectors over the word stems that tell toxic examples from clean ones.
-The most similar examples by exact cosine are found in an inverted index whose examples lie
-in blocks: the largest weight of each term in each block bounds the similarity of the
-whole block, and blocks that cannot reach the current best are skipped.  The neighbours'
-distance-weighted votes, calibrated on the examples themselves, give the score, and the
-neighbours are its evidence.
+Texts become TF-IDF vectors over all their words.  A word's weight grows with the evidence that its
+stem tells toxic examples from clean ones, so neutral words hardly count but none is left out.
+The most similar examples are found by exact cosine.  The neighbours' distance-weighted votes,
+calibrated on the examples themselves, give the score, and the neighbours are its evidence.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
-import ahocorasick
 import numpy as np
 import pandas as pd
 import xxhash
@@ -27,19 +23,19 @@ from starmart.llm.staging import staged
 from starmart.sources.tables import read_table
 
 EXAMPLES_PER_CLASS = 4000
-MAX_TERMS = 2000
-MIN_EVIDENCE = 40.0  # log-likelihood ratio that makes a stem a term
 STEM_LETTERS = range(3, 9)
 NEIGHBOURS = 15
-BLOCK = 64
+MATRIX_TERMS = 256  # most frequent terms, compared as a matrix; a matter of speed only
+TEXTS_AT_ONCE = 128
 
 _WORD = re.compile(r"[^\W\d_]+")
 
+Vector = tuple[np.ndarray, np.ndarray]  # term numbers, and their counts or weights
 
-def stems(text: str) -> set[str]:
-    """First three to eight letters of every word, lower-cased."""
-    words = set(_WORD.findall(text.lower()))
-    return {w[:n] for w in words for n in STEM_LETTERS if n <= len(w)}
+
+def stems(word: str) -> list[str]:
+    """First three to eight letters of a word; a shorter word as it is."""
+    return [word[:n] for n in STEM_LETTERS if n <= len(word)] or [word]
 
 
 def sketch(text: str) -> int:
@@ -49,95 +45,102 @@ def sketch(text: str) -> int:
     return min(xxhash.xxh64_intdigest(" ".join(run)) for run in runs) >> 1
 
 
-class BlockMaxIndex:
-    """Exact top-k cosine search over sparse unit vectors."""
+class CosineIndex:
+    """Exact top-k cosine search over sparse unit vectors.
+
+    The most frequent terms lie in a matrix, which many queries are multiplied with at once; all
+    others have lists of the rows that hold them.
+    """
 
-    def __init__(self, vectors: list[dict[int, float]], n_terms: int):
-        n_blocks = -(-len(vectors) // BLOCK) or 1
+    def __init__(self, vectors: list[Vector], n_terms: int):
         self.size = len(vectors)
-        self.most = np.zeros((n_terms, n_blocks))
-        postings: list[dict[int, list[tuple[int, float]]]] = [{} for _ in range(n_blocks)]
-        for row, vector in enumerate(vectors):
-            for term, weight in vector.items():
-                postings[row // BLOCK].setdefault(term, []).append((row % BLOCK, weight))
-                self.most[term, row // BLOCK] = max(self.most[term, row // BLOCK], weight)
-        self.postings = [
-            {t: (np.array([r for r, _ in p]), np.array([w for _, w in p])) for t, p in block.items()} for block in postings
-        ]
-
-    def search(self, query: dict[int, float], k: int) -> list[tuple[float, int]]:
-        """The ``k`` largest positive cosines as (cosine, row), ties to smaller rows."""
-        terms, weights = list(query), np.array(list(query.values()))
-        bounds = weights @ self.most[terms] if terms else np.zeros(self.most.shape[1])
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or len(best) == k and bounds[block] < best[-1][0] - 1e-9:
-                break
-            scores = np.zeros(BLOCK)
-            for term, weight in query.items():
-                if held := self.postings[block].get(term):
-                    scores[held[0]] += weight * held[1]
-            rows = np.flatnonzero(scores > 0)
-            found = zip(np.round(scores[rows], 9).tolist(), (rows + block * BLOCK).tolist())
-            best = sorted([*best, *found], key=lambda x: (-x[0], x[1]))[:k]
-        return best
+        rows = np.repeat(np.arange(self.size, dtype=np.int32), [len(t) for t, _ in vectors])
+        terms, weights = (np.concatenate([v[n] for v in vectors] or [np.zeros(0, kind)]) for n, kind in enumerate((int, float)))
+        common = np.argsort(-np.bincount(terms, minlength=n_terms), kind="stable")[:MATRIX_TERMS]
+        self.place = np.full(n_terms, -1)
+        self.place[common] = np.arange(len(common))
+        self.matrix = np.zeros((len(common), self.size))
+        frequent = self.place[terms] >= 0
+        self.matrix[self.place[terms[frequent]], rows[frequent]] = weights[frequent]
+        rare = np.flatnonzero(~frequent)
+        rare = rare[np.argsort(terms[rare], kind="stable")]
+        self.rows, self.weights = rows[rare], weights[rare]
+        self.start = np.searchsorted(terms[rare], np.arange(n_terms + 1))
+
+    def cosines(self, queries: list[Vector]) -> np.ndarray:
+        """Cosine of every query (down) with every row (across)."""
+        frequent = np.zeros((len(queries), len(self.matrix)))
+        for n, (terms, weights) in enumerate(queries):
+            place = self.place[terms]
+            frequent[n, place[place >= 0]] = weights[place >= 0]
+        found = frequent @ self.matrix
+        for n, (terms, weights) in enumerate(queries):
+            start = self.start[terms]
+            held = self.start[terms + 1] - start
+            at = np.repeat(start - np.cumsum(held) + held, held) + np.arange(held.sum())
+            found[n] += np.bincount(self.rows[at], np.repeat(weights, held) * self.weights[at], self.size)
+        return np.round(found, 9)
+
+
+def nearest(cosines: np.ndarray, k: int) -> Vector:
+    """Rows of the ``k`` largest positive cosines and these cosines, ties to smaller rows."""
+    least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0
+    rows = np.flatnonzero((cosines > 0) & (cosines >= least))
+    rows = rows[np.argsort(-cosines[rows], kind="stable")][:k]
+    return rows, cosines[rows]
 
 
 @dataclass
 class ToxicityModel:
     """Terms with their weights, the indexed examples and the calibration of votes."""
 
-    terms: list[str]
-    idf: np.ndarray
-    example_ids: list[int]
+    terms: dict[str, int]  # number of the term that stands for a stem
+    weight: np.ndarray
+    example_ids: np.ndarray
     toxic: np.ndarray
-    index: BlockMaxIndex
-    class_weight: tuple[float, float]  # documents that an example stands for: clean, toxic
+    index: CosineIndex
+    class_weight: np.ndarray  # documents that an example stands for: clean, toxic
     votes: np.ndarray = field(default_factory=lambda: np.array([0.0, 1.0]))
     calibrated: np.ndarray = field(default_factory=lambda: np.array([0.0, 1.0]))
-    silent: float = 0.0  # score of a text without any term
-    _seen: dict = field(default_factory=dict)
+    silent: float = 0.0  # score of a text that is like no example
 
-    def vote(self, near: list[tuple[float, int]]) -> float:
+    def vote(self, rows: np.ndarray, cosines: np.ndarray) -> float:
         """Share of toxic neighbours, each weighing more the closer it is."""
-        weight = [s * s * self.class_weight[self.toxic[row]] for s, row in near]
-        return sum(w for w, (_, row) in zip(weight, near) if self.toxic[row]) / sum(weight)
-
-    def score(self, counts: Counter) -> tuple[float, list[int]]:
-        """Score and the example documents behind it."""
-        key = tuple(sorted(counts.items()))
-        if key not in self._seen:
-            if len(self._seen) > 100_000:
-                self._seen.clear()
-            near = self.index.search(unit_vector(counts, self.idf), NEIGHBOURS)
-            value = float(np.interp(self.vote(near), self.votes, self.calibrated)) if near else self.silent
-            self._seen[key] = value, [self.example_ids[row] for _, row in near]
-        return self._seen[key]
-
-
-def unit_vector(counts: Counter, idf: np.ndarray) -> dict[int, float]:
-    """TF-IDF weights of term counts, scaled to length one."""
-    weights = {t: (1 + math.log(n)) * idf[t] for t, n in counts.items()}
-    length = math.sqrt(sum(w * w for w in weights.values()))
-    return {t: w / length for t, w in weights.items()} if length else {}
-
-
-def term_finder(terms: list[str]):
-    """A function that counts, for a text, the words that begin with each term."""
-    if not terms:
-        return lambda text: Counter()
-    machine = ahocorasick.Automaton()
-    for number, term in enumerate(terms):
-        machine.add_word(term, (number, len(term)))
-    machine.make_automaton()
+        weight = cosines**2 * self.class_weight[self.toxic[rows]]
+        return float(weight @ self.toxic[rows] / weight.sum())
+
+    def score(self, counts: list[Vector]) -> Iterator[tuple[float, list[int]]]:
+        """Score of each text and the example documents behind it."""
+        for cosines in self.index.cosines([unit_vector(c, self.weight[c[0]]) for c in counts]):
+            rows, near = nearest(cosines, NEIGHBOURS)
+            value = float(np.interp(self.vote(rows, near), self.votes, self.calibrated)) if len(rows) else self.silent
+            yield value, self.example_ids[rows].tolist()
+
+
+def unit_vector(counts: Vector, weight: np.ndarray) -> Vector:
+    """Term counts times the weights of these terms, scaled to length one."""
+    terms, n = counts
+    weights = (1 + np.log(n)) * weight
+    return terms, weights / (np.linalg.norm(weights) or 1.0)
 
-    def find(text: str) -> Counter:
-        text = text.lower()
-        return Counter(
-            number for end, (number, length) in machine.iter(text) if end < length or not text[end - length].isalpha()
-        )
 
-    return find
+def term_counter(terms: dict[str, int]) -> Callable[[str], Vector]:
+    """A function that counts the terms of a text: each word's stem with the strongest evidence."""
+    shortest, longest = STEM_LETTERS[0], STEM_LETTERS[-1]
+
+    def term(word: str) -> int:
+        stem = word[:longest]
+        while stem not in terms and len(stem) > shortest:
+            stem = stem[:-1]
+        return terms.get(stem, -1)
+
+    def count(text: str) -> Vector:
+        words = Counter(_WORD.findall(text.lower()))
+        found, place = np.unique(np.fromiter(map(term, words), int, len(words)), return_inverse=True)
+        n = np.bincount(place, np.fromiter(words.values(), float, len(words)), len(found))
+        return found[found >= 0], n[found >= 0]
+
+    return count
 
 
 def rising(scores: np.ndarray, hits: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -164,8 +167,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, examples_per_class: int = E
 
     At most ``examples_per_class`` labelled documents of each class are used, chosen by a
     hash of their id; near copies among them count once.  Term frequencies come from all
-    documents.  Rows with a null id or label teach nothing.  Without labels, or without a term
-    that separates the classes, every text gets the share of toxic labels as its score.
+    documents.  Rows with a null id or label teach nothing.  Without labels of both classes
+    every text gets the share of toxic labels as its score.
     """
     docs = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     known = labels.where("doc_id is not null and toxic is not null").select("doc_id", (F.col("toxic") > 0).alias("toxic"))
@@ -185,103 +188,117 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, examples_per_class: int = E
     )
     taken = {r["toxic"]: r["count"] for r in examples.groupBy("toxic").count().collect()}
     share = sizes.get(True, 0) / max(1, sum(sizes.values()))
-    terms = _choose_terms(examples, taken) if len(taken) == 2 else []
+    classes = np.array([taken.get(False, 0), taken.get(True, 0)])
+    terms, seen = _stems_by_evidence(examples, classes) if classes.all() else ({}, np.zeros((0, 2)))
     idf = _inverse_frequencies(docs, terms)
-    rows = _term_counts(examples, terms).orderBy("counts", "doc_id").collect() if terms else []
-    vectors = [unit_vector(Counter(dict(r["counts"])), idf) for r in rows]
-    toxic = np.array([int(r["toxic"]) for r in rows], int)
-    model = ToxicityModel(
-        terms, idf, [r["doc_id"] for r in rows], toxic, BlockMaxIndex(vectors, len(terms)),
-        tuple(sizes.get(c, 0) / max(1, taken.get(c, 0)) for c in (False, True)), silent=share,
-    )
+    weight = idf * evidence(seen, classes) ** 2
+    rows = _term_counts(examples, terms).toArrow().sort_by("doc_id") if terms else None
+    ids, toxic = (rows[c].to_numpy().astype(int) if rows else np.zeros(0, int) for c in ("doc_id", "toxic"))
+    counts = [(t.values.to_numpy(), n.values.to_numpy()) for t, n in zip(rows["terms"], rows["n"])] if rows else []
+    vectors = [unit_vector(c, weight[c[0]]) for c in counts]
+    class_weight = np.array([sizes.get(c, 0) / max(1, taken.get(c, 0)) for c in (False, True)])
+    model = ToxicityModel(terms, weight, ids, toxic, CosineIndex(vectors, len(terms)), class_weight, silent=share)
     if rows:
-        _calibrate(model, vectors, taken)
+        _calibrate(model, counts, idf, seen, classes)
     return model
 
 
-def _choose_terms(examples: DataFrame, taken: dict[bool, int]) -> list[str]:
-    """Stems that separate the classes, without longer ones that say no more."""
+def evidence(seen: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Log-likelihood ratio of each term between the classes.
+
+    ``seen`` holds the clean and the toxic examples with the term, ``classes`` those of all.
+    """
+    total = np.zeros(len(seen))
+    for held in (seen, classes - seen):
+        expected = held.sum(axis=1, keepdims=True) * classes / classes.sum()
+        total += (held * np.log(np.where(held > 0, held, 1) / np.where(held > 0, expected, 1))).sum(axis=1)
+    return np.maximum(2 * total, 0)
+
+
+def _stems_by_evidence(examples: DataFrame, classes: np.ndarray) -> tuple[dict[str, int], np.ndarray]:
+    """The term that stands for each stem, and the examples of each class that hold each term.
+
+    Terms are stems numbered from the strongest evidence down; a stem is represented by the strongest
+    of itself and its shorter forms.
+    """
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            clean, toxic = (
-                Counter(s for text in frame["text"][frame["toxic"] == label] for s in stems(text)) for label in (False, True)
-            )
-            rows = [(stem, clean[stem], toxic[stem]) for stem in clean | toxic]
+            seen = Counter(), Counter()
+            for text, toxic in zip(frame["text"], frame["toxic"]):
+                seen[toxic].update({s for word in set(_WORD.findall(text.lower())) for s in stems(word)})
+            rows = [(stem, seen[0][stem], seen[1][stem]) for stem in seen[0] | seen[1]]
             yield pd.DataFrame(rows, columns=["stem", "clean", "toxic"])
 
-    clean, toxic = taken[False], taken[True]
-    both = F.col("c") + F.col("t")
-
-    def part(seen: Column, size: Column | int, of: int) -> Column:
-        expected = size * F.lit(of / (clean + toxic))
-        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
-
-    rest = F.lit(clean + toxic) - both
-    ratio = part(F.col("t"), both, toxic) + part(F.col("c"), both, clean)
-    ratio += part(toxic - F.col("t"), rest, toxic) + part(clean - F.col("c"), rest, clean)
-    best = (
+    found = (
         examples.mapInPandas(count, "stem string, clean bigint, toxic bigint")
         .groupBy("stem")
         .agg(F.sum("clean").alias("c"), F.sum("toxic").alias("t"))
-        .withColumn("ratio", 2 * ratio)
-        .where(F.col("ratio") >= MIN_EVIDENCE)
-        .orderBy(F.desc("ratio"), "stem")
-        .limit(MAX_TERMS)
-        .collect()
+        .toArrow()
     )
-    kept: dict[str, float] = {}
-    for stem, value in sorted(((r["stem"], r["ratio"]) for r in best), key=lambda x: (len(x[0]), x[0])):
-        shorter = [stem[:n] for n in STEM_LETTERS if n < len(stem) and stem[:n] in kept]
-        if all(value > kept[s] for s in shorter):
-            for s in shorter:
-                del kept[s]
-            kept[stem] = value
-    return sorted(kept)
+    names, seen = found["stem"].to_pylist(), np.column_stack([found["c"].to_numpy(), found["t"].to_numpy()])
+    strength = np.round(evidence(seen, classes), 9).tolist()
+    order = sorted(range(len(names)), key=lambda n: (-strength[n], len(names[n]), names[n]))
+    terms = {names[n]: number for number, n in enumerate(order)}
+    for stem in sorted((s for s in terms if len(s) > STEM_LETTERS[0]), key=len):
+        terms[stem] = min(terms[stem], terms[stem[:-1]])
+    return terms, seen[order]
 
 
-def _inverse_frequencies(docs: DataFrame, terms: list[str]) -> np.ndarray:
+def _inverse_frequencies(docs: DataFrame, terms: dict[str, int]) -> np.ndarray:
     """Smoothed inverse document frequency of each term over all documents."""
+    if not terms:
+        return np.zeros(0)
+    shared = docs.sparkSession.sparkContext.broadcast(terms)
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        find, total, seen = term_finder(terms), 0, Counter()
+        find, total, seen = term_counter(shared.value), 0, np.zeros(len(shared.value), int)
         for frame in frames:
             total += len(frame)
             for text in frame["text"]:
-                seen.update(find(text).keys())
-        yield pd.DataFrame([(-1, total), *seen.items()], columns=["term", "n"])
+                seen[find(text)[0]] += 1
+        held = np.flatnonzero(seen)
+        yield pd.DataFrame({"term": [-1, *held], "n": [total, *seen[held]]})
 
-    if not terms:
-        return np.zeros(0)
-    rows = docs.select("text").mapInPandas(count, "term int, n bigint").groupBy("term").agg(F.sum("n").alias("n")).collect()
-    found = {r["term"]: r["n"] for r in rows}
-    return np.array([math.log((1 + found.get(-1, 0)) / (1 + found.get(t, 0))) + 1 for t in range(len(terms))])
+    rows = docs.select("text").mapInPandas(count, "term int, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    found = np.zeros(len(terms) + 1)  # the last one counts the documents
+    found[rows["term"].to_numpy()] = rows["n"].to_numpy()
+    return np.log((1 + found[-1]) / (1 + found[:-1])) + 1
 
 
-def _term_counts(examples: DataFrame, terms: list[str]) -> DataFrame:
-    """Examples with the terms they hold as sorted (term, count) pairs."""
+def _term_counts(examples: DataFrame, terms: dict[str, int]) -> DataFrame:
+    """Examples with the numbers of the terms they hold and how often they hold them."""
+    shared = examples.sparkSession.sparkContext.broadcast(terms)
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        find = term_finder(terms)
+        find = term_counter(shared.value)
         for frame in frames:
-            pairs = [[{"term": t, "n": n} for t, n in sorted(find(text).items())] for text in frame["text"]]
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "toxic": frame["toxic"], "counts": pairs})
+            found = [find(text) for text in frame["text"]]
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "toxic": frame["toxic"], "terms": [t for t, _ in found], "n": [n for _, n in found]})
 
-    return examples.mapInPandas(count, "doc_id bigint, toxic boolean, counts array<struct<term: int, n: int>>")
+    return examples.mapInPandas(count, "doc_id bigint, toxic boolean, terms array<bigint>, n array<double>")
 
 
-def _calibrate(model: ToxicityModel, vectors: list[dict[int, float]], taken: dict[bool, int]) -> None:
-    """Fit scores to votes, each example judged by the others only."""
-    weight = np.array(model.class_weight)
+def _calibrate(model: ToxicityModel, counts: list[Vector], idf: np.ndarray, seen: np.ndarray, classes: np.ndarray) -> None:
+    """Fit scores to votes, each example judged by the others and their evidence only."""
+    weight = model.class_weight
     votes, hits, weights, silent = [], [], [], weight * 0
-    for row, vector in enumerate(vectors):
-        near = [x for x in model.index.search(vector, NEIGHBOURS + 1) if x[1] != row][:NEIGHBOURS]
-        if near:
-            votes.append(model.vote(near))
-            hits.append(model.toxic[row])
-            weights.append(weight[model.toxic[row]])
-        else:
-            silent[model.toxic[row]] += weight[model.toxic[row]]
+
+    def as_unseen(row: int) -> Vector:
+        terms, own = counts[row][0], np.eye(2, dtype=int)[model.toxic[row]]
+        return unit_vector(counts[row], idf[terms] * evidence(seen[terms] - own, classes - own) ** 2)
+
+    for first in range(0, len(counts), TEXTS_AT_ONCE):
+        rows = range(first, min(first + TEXTS_AT_ONCE, len(counts)))
+        for row, cosines in zip(rows, model.index.cosines([as_unseen(row) for row in rows])):
+            cosines[row] = 0
+            found, near = nearest(cosines, NEIGHBOURS)
+            if len(found):
+                votes.append(model.vote(found, near))
+                hits.append(model.toxic[row])
+                weights.append(weight[model.toxic[row]])
+            else:
+                silent[model.toxic[row]] += weight[model.toxic[row]]
     model.silent = float(silent[1] / silent.sum()) if silent.sum() else model.silent
     if votes:
         # One pseudo example at either end keeps scores off 0 and 1.
@@ -299,9 +316,11 @@ def score_texts(docs: DataFrame, model: ToxicityModel, column: str = "toxicity")
 
     @F.pandas_udf("score double, evidence array<bigint>")
     def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        find = term_finder(shared.value.terms)
+        find = term_counter(shared.value.terms)
         for texts in batches:
-            yield pd.DataFrame([shared.value.score(find(t or "")) for t in texts], columns=["score", "evidence"])
+            parts = (texts[n : n + TEXTS_AT_ONCE] for n in range(0, len(texts), TEXTS_AT_ONCE))
+            scored = [pair for part in parts for pair in shared.value.score([find(t or "") for t in part])]
+            yield pd.DataFrame(scored, columns=["score", "evidence"])
 
     return docs.withColumn(column, judge(F.col("text").cast("string")))
 

@@ -132,6 +132,17 @@ def test_toxic_words_are_learned(spark):
     assert all((r["toxicity"]["score"] >= 0.5) == (r["doc_id"] % 4 == 0) for r in scored if r["doc_id"] != 900)
 
 
+def test_few_labels_teach_rare_toxic_words(spark):
+    rnd = random.Random(4)
+    words = ["".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(300)]
+    plain = lambda: " ".join(rnd.choices(words, k=30))
+    insults = {n: ("scoundrel", "rascal")[n % 8 == 0] for n in range(0, 80, 4)}  # ten texts each, invented like all others
+    docs = spark.createDataFrame([(n, f"{plain()} {insults.get(n, '')}", "en", "a") for n in range(80)], DOCS)
+    labels = docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic")).where("doc_id < 48")
+    scored = toxicity.score_texts(docs, toxicity.fit_toxicity(docs, labels)).where("doc_id >= 48").collect()
+    assert all((r["toxicity"]["score"] >= 0.5) == (r["doc_id"] in insults) for r in scored)
+
+
 def test_longest_url_rule_wins(spark):
     urls = ["http://A.example.com/en/1?x", "http://www.example.com/en/1", "https://b.net/es/2#t", "http://c.org", None, "nothing"]
     pages = spark.createDataFrame([(n, u, "<a href='/x'>") for n, u in enumerate(urls)], "page_id bigint, url string, html string")
