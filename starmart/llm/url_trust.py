@@ -2,7 +2,8 @@
 
 A rule decides the urls it fits.  For all others the host decides: trust starts at hosts
 with allowed pages and follows their links (personalised PageRank), distrust starts at hosts with
-blocked pages and runs against the links, to the hosts that point there.
+blocked pages and runs against the links, to the hosts that point there.  A host's distrust is the
+mean over its own links, so it does not shrink when many hosts point to the same place.
 """
 
 from __future__ import annotations
@@ -76,16 +77,20 @@ def spread_trust(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, dampi
     """Trust and distrust of every host that either reaches: ``host, trust, distrust``.
 
     ``links`` holds ``source, target, pages`` and ``seeds`` holds ``host, kind, seed`` with kind
-    ``trust`` or ``distrust``.  A host passes on its score in proportion to the pages that link.
+    ``trust`` or ``distrust``.  A host divides its trust among the hosts it links to, and takes over the
+    mean distrust of these hosts, both in proportion to the pages that link.  A host that no score can
+    reach keeps its whole seed.
     """
-    along = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("next"), "pages")
-    against = links.select(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("next"), "pages")
-    flows = along.unionByName(against)
-    totals = flows.groupBy("kind", "host").agg(F.sum("pages").alias("all"))
-    flows = staged(
-        flows.join(totals, ["kind", "host"]).select("kind", "host", "next", (F.col("pages") / F.col("all")).alias("part")), "trust_flows"
+    totals = links.groupBy("source").agg(F.sum("pages").alias("all"))
+    parts = links.join(totals, "source").withColumn("part", F.col("pages") / F.col("all"))
+    along = parts.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("next"), "part")
+    against = parts.select(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("next"), "part")
+    flows = staged(along.unionByName(against), "trust_flows")
+    reached = flows.select("kind", F.col("next").alias("host"), F.lit(1 - damping).alias("own")).distinct()
+    start = staged(
+        seeds.join(reached, ["kind", "host"], "left").select("kind", "host", (F.col("seed") * F.coalesce("own", F.lit(1.0))).alias("score")),
+        "trust_start",
     )
-    start = seeds.select("kind", "host", (F.col("seed") * (1 - damping)).alias("score"))
     scores = seeds.select("kind", "host", F.col("seed").alias("score"))
     for _ in range(rounds):
         passed = flows.join(scores, ["kind", "host"]).select("kind", F.col("next").alias("host"), (F.col("score") * F.col("part") * damping).alias("score"))

@@ -150,3 +150,11 @@ def test_longest_url_rule_wins(spark):
     assert found[0] == ("a.example.com", "example.com/en/", "block")
     assert found[1] == ("www.example.com", "www.example.com/en/", "allow")
     assert found[2][1:] == ("net/es/", "block") and found[3][1:] == (None, "allow") and found[4] == found[5] == ("", None, "allow")
+
+
+def test_hosts_that_point_to_a_blocked_host_are_blocked(spark):
+    farm = [(n, f"http://farm{n}.org/", "<a href='http://bad.org/'>") for n in range(200)]
+    lone = [(1000 + n, f"http://lone.org/{'x' if n else 'y'}/{n}", "no links") for n in range(5)]
+    pages = spark.createDataFrame([*farm, *lone, (2000, "http://bad.org/", None), (2001, "http://good.org/", "<a href='/x'>")], "page_id bigint, url string, html string")
+    found = {r["page_id"]: r["verdict"] for r in url_trust.judge_urls(pages, [("bad.org", "/", "block"), ("lone.org", "/x/", "block")]).collect()}
+    assert found.pop(2001) == "allow" and set(found.values()) == {"block"}
