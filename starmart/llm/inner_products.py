@@ -39,8 +39,12 @@ def scaled_columns(vectors: pa.ChunkedArray, width: int, scale: int = SCALE) ->
 
 
 def best_in_tile(queries: np.ndarray, query_ids: np.ndarray, columns: np.ndarray, ids: np.ndarray, k: int) -> list[tuple]:
-    """(query id, id, score) of each query's ``k`` best candidates, ties to smaller ids."""
+    """(query id, id, score) of each query's ``k`` best candidates, ties to smaller ids.
+
+    An id with several vectors counts once, by its best score.
+    """
     width = len(columns)
+    enough = k + len(ids) - len(np.unique(ids))  # so many rows hold at least k ids
     order = np.argsort(-(columns**2).sum(axis=1), kind="stable")  # heavy dimensions first
     columns, queries = columns[order], queries[order].T
     edges = [*range(0, width, DIMENSIONS_AT_ONCE), width]
@@ -52,12 +56,14 @@ def best_in_tile(queries: np.ndarray, query_ids: np.ndarray, columns: np.ndarray
         score = np.zeros(len(alive))
         for step, (start, stop) in enumerate(zip(edges, edges[1:])):
             score += query[start:stop] @ columns[start:stop, alive]
-            if stop < width and len(alive) > k:
+            if stop < width and len(alive) > enough:
                 spread = rest[step + 1, alive] * query_rest[step + 1, n] * (1 + 1e-9) + 1e-6
-                floor = np.partition(score - spread, -k)[-k]
+                floor = np.partition(score - spread, -enough)[-enough]
                 keep = score + spread >= floor
                 alive, score = alive[keep], score[keep]
-        best = np.lexsort((ids[alive], -score))[:k]
+        best = np.lexsort((ids[alive], -score))[:enough]
+        if enough > k:
+            best = best[np.sort(np.unique(ids[alive[best]], return_index=True)[1])][:k]
         found += zip([query_id] * len(best), ids[alive[best]].tolist(), score[best].tolist())
     return found
 
@@ -68,7 +74,7 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = TOP,
     Both frames hold ``vec_id`` and ``embedding``; other columns are ignored.  Returns
     ``query_id, rank, vec_id, score``, ties to the smaller ``vec_id``.  A query does not find its
     own id.  Rows with a null id, a null vector or a null or non-finite component take no part;
-    repeated rows count once; a shorter vector counts as filled up with zeros.  Scores are
+    repeated rows count once, and an id with several vectors by its best score; a shorter vector counts as filled up with zeros.  Scores are
     exact while they stay below 2^53.
     """
     tidy = lambda df: df.select(F.col("vec_id").cast("bigint"), "embedding").where(
@@ -81,8 +87,8 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = TOP,
     blocks, query_blocks = max(1, -(-size // CANDIDATE_BLOCK)), max(1, -(-asked // QUERY_BLOCK))
     block = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    left = queries.withColumn("q", block(query_blocks)).withColumn("c", every(blocks))
-    right = candidates.withColumn("c", block(blocks)).withColumn("q", every(query_blocks))
+    left = queries.distinct().withColumn("q", block(query_blocks)).withColumn("c", every(blocks))
+    right = candidates.distinct().withColumn("c", block(blocks)).withColumn("q", every(query_blocks))
 
     def compare(asked: pa.Table, held: pa.Table) -> pa.Table:
         rows = []
@@ -99,7 +105,8 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int = TOP,
     found = left.groupBy("q", "c").cogroup(right.groupBy("q", "c")).applyInArrow(compare, "query_id bigint, vec_id bigint, score bigint")
     by_query = "query_id ORDER BY score DESC, vec_id"
     return (
-        found.distinct()
+        found.groupBy("query_id", "vec_id")
+        .agg(F.max("score").alias("score"))
         .withColumn("rank", F.expr(f"row_number() OVER (PARTITION BY {by_query})"))
         .where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")

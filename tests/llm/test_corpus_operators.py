@@ -98,6 +98,18 @@ def test_top_inner_products_equal_brute_force(spark):
         assert zero == [(n, int(whole[n] @ whole[query])) for n in order]
 
 
+def test_repeated_vectors_take_one_place(spark):
+    base, frame = _vectors(spark)
+    near = frame.where("vec_id in (5, 270)")  # the best matches of vector 271
+    other = frame.where("vec_id = 5").select("vec_id", F.transform("embedding", lambda x: x * F.lit(0.9).cast("float")).alias("embedding"))
+    repeated = frame.unionByName(other)
+    for _ in range(7):
+        repeated = repeated.unionByName(near)
+    asked = frame.where("vec_id = 271")
+    rows = lambda candidates: inner_products.top_inner_products(asked, candidates, k=5).orderBy("rank").collect()
+    assert rows(repeated) == rows(frame) and len(rows(repeated)) == 5
+
+
 def test_source_mix_meets_targets_and_repeats(odd_docs):
     mixed = source_mix.mix_sources(odd_docs)
     rows = mixed.collect()
