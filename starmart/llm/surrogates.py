@@ -1,7 +1,7 @@
 """Replace personal data in texts by keyed surrogates of the same kind and format.
 
 E-mail addresses, phone and card numbers, IPv4 addresses and titled names are found by
-pattern.  The surrogate depends only on the key and the entity, so an entity gets the same
+pattern.  Further mentions of a titled name in the same text are found without the title.  The surrogate depends only on the key and the entity, so an entity gets the same
 surrogate wherever it occurs.  Numbers are permuted within their digits, which cannot make two
 entities equal; generated letters could, so they are checked over the whole corpus and made
 longer until all are distinct.
@@ -31,7 +31,11 @@ _PHONE = (
 )
 _MALE = r"Mr|Sir|Herrn?|Señor|Monsieur|Г-н|Господин|Κύριος"
 _FEMALE = r"Mrs|Ms|Miss|Frau|Señora|Señorita|Madame|Mme|Г-жа|Госпожа|Κυρία"
-_NAME = rf"(?<!\p{{L}})(?:{_FEMALE}|{_MALE})\.?[ ]\p{{Lu}}[\p{{L}}'’-]+(?:[ ]\p{{Lu}}[\p{{L}}'’-]+)?"
+_NEUTRAL = r"Dr|Doctor|Prof|Professor"
+_TITLE = f"{_FEMALE}|{_MALE}|{_NEUTRAL}"
+# A capitalised word that is no title itself, without an ending 's.
+_NAME_WORD = rf"(?!(?:{_TITLE})(?!\p{{L}}))\p{{Lu}}(?:[\p{{L}}-]|['’](?=\p{{L}})(?!s(?!\p{{L}})))+"
+_NAME = rf"(?<!\p{{L}})(?:{_TITLE})\.?[ ]{_NAME_WORD}(?:[ ]{_NAME_WORD})?"
 ENTITY = f"{_EMAIL}|{_IP}|{_CARD}|{_PHONE}|{_NAME}"
 # Consonants and vowels that stand for hexadecimal digits in generated words, by script.
 _HEX = "0123456789abcdef"
@@ -104,7 +108,7 @@ def surrogate(entity: Column, key: str, syllables: int = SYLLABLES) -> Column:
     * A card number keeps its grouping and whether its check digit is right.
     * An IPv4 address becomes another one.
     * A name keeps its title; each part gets a word in its script, the given name with an ending
-      that suits the title's gender.
+      that suits the title's gender, if it has one.
     """
     keyed = lambda kind: F.lit(f"{key}|{kind}")
     domain = F.substring_index(entity, "@", -1)
@@ -137,6 +141,7 @@ def surrogate(entity: Column, key: str, syllables: int = SYLLABLES) -> Column:
     title, given, family = (F.get(words, F.lit(n)) for n in range(3))
     ending = F.when(title.rlike(f"^(?:{_FEMALE})"), F.when(given.rlike(r"\p{IsCyrillic}"), "а").when(given.rlike(r"\p{IsGreek}"), "α").otherwise("a"))
     ending = F.coalesce(ending, F.when(given.rlike(r"\p{IsCyrillic}"), "н").when(given.rlike(r"\p{IsGreek}"), "ς").otherwise("n"))
+    ending = F.when(title.rlike(rf"^(?:{_NEUTRAL})\.?$"), "").otherwise(ending)
     capital = lambda word: F.concat(F.upper(F.substring(word, 1, 1)), F.substr(word, F.lit(2)))
     new_word = lambda word: capital(generated_word(word, keyed("name"), syllables))
     name = F.concat_ws(" ", title, F.when(family.isNull(), new_word(given)).otherwise(F.concat(new_word(given), ending)), new_word(family))
@@ -150,10 +155,14 @@ def surrogate(entity: Column, key: str, syllables: int = SYLLABLES) -> Column:
     )
 
 
+def may_hold_name(text: Column) -> Column:
+    """A quick look that every text with a titled name passes."""
+    return reduce(or_, [text.contains(title) for title in _TITLE.replace("Herrn?", "Herr").split("|")])
+
+
 def may_hold_entity(text: Column) -> Column:
     """A quick look that every text with an entity passes: it holds a digit, an at sign or a title."""
-    titles = [text.contains(title) for title in f"{_FEMALE}|{_MALE.replace('Herrn?', 'Herr')}".split("|")]
-    return reduce(or_, titles, text.rlike(r"[@\d]"))
+    return text.rlike(r"[@\d]") | may_hold_name(text)
 
 
 def entities_in(text: Column) -> Column:
@@ -161,6 +170,14 @@ def entities_in(text: Column) -> Column:
     return F.when(may_hold_entity(text), F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0)))
 
 
+def replace_mentions(part: Column, names: Column, key: str, syllables: int) -> Column:
+    """``part`` with the given and family names of the titled ``names`` replaced as they are there."""
+    words = lambda name: F.slice(F.split(name, " "), 2, 2)
+    pairs = F.flatten(F.transform(names, lambda name: F.arrays_zip(words(name).alias("old"), words(surrogate(name, key, syllables)).alias("new"))))
+    whole_word = lambda word: F.concat(F.lit(r"(?<![\p{L}\p{N}])"), word, F.lit(r"(?![\p{L}\p{N}])"))
+    return F.aggregate(pairs, part, lambda held, pair: F.regexp_replace(held, whole_word(pair["old"]), pair["new"]))
+
+
 def distinct_length(docs: DataFrame, key: str, syllables: int = SYLLABLES) -> int:
     """Fewest syllables, from ``syllables`` on, that keep all entities of ``docs(text)`` apart."""
     # Letter case does not tell entities apart, nor does the punctuation of numbers.
@@ -183,7 +200,11 @@ def replace_personal_data(docs: DataFrame, key: str = KEY) -> DataFrame:
     text = F.col("text").cast("string")
     syllables = distinct_length(docs.select(text.alias("text")), key)
     new = F.transform(entities_in(text), lambda entity: surrogate(entity, key, syllables))
+    names = F.regexp_extract_all(text, F.lit(_NAME), F.lit(0))
     between = F.split(text, ENTITY, -1)
+    between = F.when(
+        may_hold_name(text) & (F.size(names) > 0), F.transform(between, lambda part: replace_mentions(part, names, key, syllables))
+    ).otherwise(between)
     whole = F.array_join(F.transform(F.arrays_zip(between.alias("kept"), new.alias("new")), lambda x: F.concat(x["kept"], F.coalesce(x["new"], F.lit("")))), "")
     return docs.withColumn("text", F.when(may_hold_entity(text), whole).otherwise(text))
 

@@ -134,6 +134,14 @@ def test_surrogates_keep_format_and_identity(spark):
     assert not any(old in new[1] for old in ("Anna", "Smith", "555", "a.b@", "10.2.3.4"))
 
 
+def test_later_mentions_of_a_name_get_the_same_surrogate(spark):
+    text = "Mrs. Anna Smith called. Anna Smith said that Smith's car, not Annabel's, is here. Prof. Dr. Jo Reed saw Reed."  # invented
+    new = surrogates.replace_personal_data(spark.createDataFrame([(1, text, "en", "a")], DOCS)).first()["text"]
+    given, family = new.split()[1], new.split()[2]
+    assert new.startswith(f"Mrs. {given} {family} called. {given} {family} said that {family}'s car, not Annabel's, is here. Prof. Dr. ")
+    assert not any(old in new for old in ("Anna ", "Smith", "Jo ", "Reed")) and new.split()[-1] == new.split()[-3] + "."
+
+
 def test_toxic_words_are_learned(spark):
     rnd = random.Random(2)
     plain = lambda: " ".join("".join(rnd.choices("aeioubcdfg", k=6)) for _ in range(30))
