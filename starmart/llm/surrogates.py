@@ -1,8 +1,8 @@
 """Replace personal data in texts by keyed surrogates of the same kind and format.
 
 E-mail addresses, phone and card numbers, IPv4 addresses and titled names are found by
-pattern.  Further mentions of a titled name in the same text are found without the title.  The surrogate depends only on the key and the entity, so an entity gets the same
-surrogate wherever it occurs.  Numbers are permuted within their digits, which cannot make two
+pattern.  Further mentions of a titled name in the same text are found without the title.  The
+surrogate depends only on the key and the entity, so an entity gets the same one wherever it occurs.  Numbers are permuted within their digits, which cannot make two
 entities equal; generated letters could, so they are checked over the whole corpus and made
 longer until all are distinct.
 """
@@ -21,9 +21,11 @@ from starmart.sources.tables import read_table
 KEY = "surrogates-1"  # callers with real data pass a secret of their own
 SYLLABLES = 5
 
-_EMAIL = r"(?<![\p{L}\p{N}_%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}"
+_EMAIL = r"(?<![\p{L}\p{N}_%+-])[\p{L}\p{N}._%+-]++@(?:(?!\.\.)[\p{L}\p{N}.-])+\.\p{L}{2,}"
 _IP = r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)"
 _CARD = r"(?<![\p{L}\d])\d(?:[ -]?\d){12,18}(?![\p{L}\d])"
+# Country codes have one to three digits; these are the shorter ones.
+_COUNTRY = r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}|\d)"
 _PHONE = (
     r"\+\d{1,3}(?:[ .-]?\(?\d{1,4}\)?){2,5}(?![\p{L}\d])"
     r"|\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}(?![\p{L}\d])"
@@ -33,8 +35,12 @@ _MALE = r"Mr|Sir|Herrn?|Señor|Monsieur|Г-н|Господин|Κύριος"
 _FEMALE = r"Mrs|Ms|Miss|Frau|Señora|Señorita|Madame|Mme|Г-жа|Госпожа|Κυρία"
 _NEUTRAL = r"Dr|Doctor|Prof|Professor"
 _TITLE = f"{_FEMALE}|{_MALE}|{_NEUTRAL}"
-# A capitalised word that is no title itself, without an ending 's.
-_NAME_WORD = rf"(?!(?:{_TITLE})(?!\p{{L}}))\p{{Lu}}(?:[\p{{L}}-]|['’](?=\p{{L}})(?!s(?!\p{{L}})))+"
+# Capitalised words that follow a title word without being names ("Miss You").
+_NO_NAME = (
+    "You|Me|Him|Her|Us|Them|It|We|He|She|They|My|Your|His|Our|Their|The|This|That|These|Those|An|And|Or|But|If|In|On|At|To|Of|For|Is|Was|Are"
+)
+# A capitalised word that is no title or pronoun, without an ending 's.
+_NAME_WORD = rf"(?!(?:{_TITLE}|{_NO_NAME})(?!\p{{L}}))\p{{Lu}}(?:[\p{{L}}-]|['’](?=\p{{L}})(?!s(?!\p{{L}})))++"
 _NAME = rf"(?<!\p{{L}})(?:{_TITLE})\.?[ ]{_NAME_WORD}(?:[ ]{_NAME_WORD})?"
 ENTITY = f"{_EMAIL}|{_IP}|{_CARD}|{_PHONE}|{_NAME}"
 # Consonants and vowels that stand for hexadecimal digits in generated words, by script.
@@ -105,7 +111,7 @@ def surrogate(entity: Column, key: str, syllables: int = SYLLABLES) -> Column:
     * An e-mail address gets a generated local part and a generated domain under ``example``.
     * A phone number keeps its punctuation and country code; the last ten digits change, so a
       number written with and without its country code stays one number.
-    * A card number keeps its grouping and whether its check digit is right.
+    * A card number keeps its grouping and a right check digit; other numbers of that length stay as they are.
     * An IPv4 address becomes another one.
     * A name keeps its title; each part gets a word in its script, the given name with an ending
       that suits the title's gender, if it has one.
@@ -116,7 +122,8 @@ def surrogate(entity: Column, key: str, syllables: int = SYLLABLES) -> Column:
         generated_word(F.lower(entity), keyed("email"), syllables), F.lit("@"), generated_word(domain, keyed("domain"), syllables), F.lit(".example.com")
     )
     digits = F.regexp_replace(entity, r"\D", "")
-    phone = _refill(entity, permuted_digits(F.right(digits, F.lit(10)), keyed("phone")))
+    national = F.regexp_replace(F.regexp_replace(entity, _COUNTRY, ""), r"\D", "")
+    phone = _refill(entity, permuted_digits(F.right(national, F.lit(10)), keyed("phone")))
 
     def weight(number: Column) -> Column:  # sum that a card's check digit completes, without that digit
         doubled = lambda c, n: F.when((F.length(number) - n) % 2 == 0, c * 2 - F.when(c > 4, 9).otherwise(0)).otherwise(c)
@@ -126,7 +133,8 @@ def surrogate(entity: Column, key: str, syllables: int = SYLLABLES) -> Column:
     front = F.substr(digits, F.lit(1), F.length(digits) - 1)
     new_front = permuted_digits(front, keyed("card"))
     check = F.pmod(F.right(digits, F.lit(1)).cast("int") + weight(digits) - weight(F.concat(new_front, F.lit("0"))), F.lit(10))
-    card = _refill(entity, F.concat(new_front, check.cast("string")))
+    is_card = (F.right(digits, F.lit(1)).cast("int") + weight(digits)) % 10 == 0
+    card = F.when(is_card, _refill(entity, F.concat(new_front, check.cast("string")))).otherwise(entity)
 
     octets = F.transform(F.split(entity, r"\."), lambda x: x.cast("int"))
 
@@ -144,7 +152,9 @@ def surrogate(entity: Column, key: str, syllables: int = SYLLABLES) -> Column:
     ending = F.when(title.rlike(rf"^(?:{_NEUTRAL})\.?$"), "").otherwise(ending)
     capital = lambda word: F.concat(F.upper(F.substring(word, 1, 1)), F.substr(word, F.lit(2)))
     new_word = lambda word: capital(generated_word(word, keyed("name"), syllables))
-    name = F.concat_ws(" ", title, F.when(family.isNull(), new_word(given)).otherwise(F.concat(new_word(given), ending)), new_word(family))
+    name = F.when(family.isNull(), F.concat_ws(" ", title, new_word(given))).otherwise(
+        F.concat_ws(" ", title, F.concat(new_word(given), ending), new_word(family))
+    )
 
     return (
         F.when(entity.contains("@"), email)

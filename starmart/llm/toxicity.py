@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,13 @@ from starmart.sources.tables import read_table
 EXAMPLES_PER_CLASS = 4000
 STEM_LETTERS = range(3, 9)
 NEIGHBOURS = 15
-MATRIX_TERMS = 256  # most frequent terms, compared as a matrix; a matter of speed only
+EXAMPLE_CHARS = 200_000  # longer texts are no examples
+BLOCK_ROWS = 64
+BLOCK_TERMS = 256  # most frequent terms, whose lists are kept by block
+FIRST_BLOCKS = 4
 TEXTS_AT_ONCE = 128
+DECIMALS = 9  # of a cosine
+ROUNDING = 1e-8  # more than rounding can add to a cosine
 
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -46,48 +52,73 @@ def sketch(text: str) -> int:
 
 
 class CosineIndex:
-    """Exact top-k cosine search over sparse unit vectors.
+    """Exact top-k cosine search over sparse unit vectors by block-max inverted lists.
 
-    The most frequent terms lie in a matrix, which many queries are multiplied with at once; all
-    others have lists of the rows that hold them.
+    Rows with the same strongest term lie together in blocks.  The lists of the most frequent terms
+    are kept block by block with the largest weight in each, which bounds what these terms can add to
+    the cosines of a block.  A search visits a query's most promising blocks first, and then only
+    blocks that may hold a better row.  All other terms have short lists, which are read whole.
     """
 
     def __init__(self, vectors: list[Vector], n_terms: int):
-        self.size = len(vectors)
-        rows = np.repeat(np.arange(self.size, dtype=np.int32), [len(t) for t, _ in vectors])
-        terms, weights = (np.concatenate([v[n] for v in vectors] or [np.zeros(0, kind)]) for n, kind in enumerate((int, float)))
-        common = np.argsort(-np.bincount(terms, minlength=n_terms), kind="stable")[:MATRIX_TERMS]
-        self.place = np.full(n_terms, -1)
-        self.place[common] = np.arange(len(common))
-        self.matrix = np.zeros((len(common), self.size))
-        frequent = self.place[terms] >= 0
-        self.matrix[self.place[terms[frequent]], rows[frequent]] = weights[frequent]
+        strongest = [terms[np.argmax(weights)] if len(terms) else -1 for terms, weights in vectors]
+        self.row = np.argsort(strongest, kind="stable")  # the row at each place
+        self.n_blocks = -(-len(vectors) // BLOCK_ROWS)
+        self.size = self.n_blocks * BLOCK_ROWS  # places; the last ones may stay empty
+        places = np.repeat(np.arange(len(vectors), dtype=np.int32), [len(vectors[r][0]) for r in self.row])
+        terms, weights = (np.concatenate([vectors[r][n] for r in self.row] or [np.zeros(0, kind)]) for n, kind in enumerate((int, float)))
+        common = np.argsort(-np.bincount(terms, minlength=n_terms), kind="stable")[:BLOCK_TERMS]
+        self.common = np.full(n_terms, -1, np.int32)
+        self.common[common] = np.arange(len(common))
+        frequent = self.common[terms] >= 0
+        lists = np.zeros((len(common), self.size))
+        lists[self.common[terms[frequent]], places[frequent]] = weights[frequent]
+        self.blocks = np.ascontiguousarray(lists.reshape(len(common), self.n_blocks, BLOCK_ROWS).swapaxes(0, 1))
+        self.largest = self.blocks.max(axis=2).T
         rare = np.flatnonzero(~frequent)
         rare = rare[np.argsort(terms[rare], kind="stable")]
-        self.rows, self.weights = rows[rare], weights[rare]
+        self.places, self.weights = places[rare], weights[rare]
         self.start = np.searchsorted(terms[rare], np.arange(n_terms + 1))
 
-    def cosines(self, queries: list[Vector]) -> np.ndarray:
-        """Cosine of every query (down) with every row (across)."""
-        frequent = np.zeros((len(queries), len(self.matrix)))
+    def nearest(self, queries: list[Vector], k: int) -> tuple[list[Vector], float]:
+        """For each query the rows of the ``k`` largest positive cosines, ties to smaller rows, and these cosines.
+
+        Also returns the share of blocks visited.
+        """
+        frequent, found = np.zeros((len(queries), len(self.largest))), np.zeros((len(queries), self.size))
         for n, (terms, weights) in enumerate(queries):
-            place = self.place[terms]
+            place = self.common[terms]
             frequent[n, place[place >= 0]] = weights[place >= 0]
-        found = frequent @ self.matrix
-        for n, (terms, weights) in enumerate(queries):
             start = self.start[terms]
             held = self.start[terms + 1] - start
             at = np.repeat(start - np.cumsum(held) + held, held) + np.arange(held.sum())
-            found[n] += np.bincount(self.rows[at], np.repeat(weights, held) * self.weights[at], self.size)
-        return np.round(found, 9)
-
-
-def nearest(cosines: np.ndarray, k: int) -> Vector:
-    """Rows of the ``k`` largest positive cosines and these cosines, ties to smaller rows."""
-    least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0
-    rows = np.flatnonzero((cosines > 0) & (cosines >= least))
-    rows = rows[np.argsort(-cosines[rows], kind="stable")][:k]
-    return rows, cosines[rows]
+            found[n] = np.bincount(self.places[at], np.repeat(weights, held) * self.weights[at], self.size)
+        by_block = found.reshape(len(queries), self.n_blocks, BLOCK_ROWS)
+        bounds = by_block.max(axis=2) + frequent @ self.largest + ROUNDING
+        first = np.argsort(-bounds, axis=1)[:, :FIRST_BLOCKS]
+        visited = np.zeros(bounds.shape, bool)
+        np.put_along_axis(visited, first, True, axis=1)
+        self._visit(visited, frequent, by_block)
+        seen = np.take_along_axis(by_block, first[:, :, None], axis=1).reshape(len(queries), -1)
+        least = np.partition(seen, -k, axis=1)[:, -k] if seen.shape[1] >= k else np.zeros(len(queries))
+        others = ~visited & (bounds >= least[:, None])
+        self._visit(others, frequent, by_block)
+        visited |= others
+        by_block[~visited] = 0
+        return [self._best(cosines, k) for cosines in found], float(visited.mean()) if visited.size else 0.0
+
+    def _visit(self, chosen: np.ndarray, frequent: np.ndarray, by_block: np.ndarray) -> None:
+        """Add the frequent terms to the cosines of the chosen blocks (across) for each query (down)."""
+        for block in np.flatnonzero(chosen.any(axis=0)):
+            queries = np.flatnonzero(chosen[:, block])
+            by_block[queries, block] += frequent[queries] @ self.blocks[block]
+
+    def _best(self, cosines: np.ndarray, k: int) -> Vector:
+        least = np.partition(cosines, -k)[-k] if len(cosines) > k else 0
+        places = np.flatnonzero((cosines > 0) & (cosines >= least - ROUNDING))
+        rows, near = self.row[places], np.round(cosines[places], DECIMALS)
+        best = np.lexsort((rows, -near))[:k]
+        return rows[best], near[best]
 
 
 @dataclass
@@ -111,8 +142,7 @@ class ToxicityModel:
 
     def score(self, counts: list[Vector]) -> Iterator[tuple[float, list[int]]]:
         """Score of each text and the example documents behind it."""
-        for cosines in self.index.cosines([unit_vector(c, self.weight[c[0]]) for c in counts]):
-            rows, near = nearest(cosines, NEIGHBOURS)
+        for rows, near in self.index.nearest([unit_vector(c, self.weight[c[0]]) for c in counts], NEIGHBOURS)[0]:
             value = float(np.interp(self.vote(rows, near), self.votes, self.calibrated)) if len(rows) else self.silent
             yield value, self.example_ids[rows].tolist()
 
@@ -166,7 +196,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, examples_per_class: int = E
     """Learn from ``labels(doc_id, toxic)`` of ``docs(doc_id, text)``.
 
     At most ``examples_per_class`` labelled documents of each class are used, chosen by a
-    hash of their id; near copies among them count once.  Term frequencies come from all
+    hash of their id, without texts of over ``EXAMPLE_CHARS``; near copies among them count once.  Term frequencies come from all
     documents.  Rows with a null id or label teach nothing.  Without labels of both classes
     every text gets the share of toxic labels as its score.
     """
@@ -178,7 +208,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, examples_per_class: int = E
         for label in (False, True)
     ]
     # At most 2 * examples_per_class ids, so the documents are filtered without a shuffle.
-    examples = docs.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
+    examples = docs.where(F.length("text") <= EXAMPLE_CHARS).join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
     examples = staged(
         examples.withColumn("copy", F.pandas_udf(lambda t: t.map(sketch), "bigint")("text"))
         .groupBy("copy", "toxic")
@@ -290,9 +320,9 @@ def _calibrate(model: ToxicityModel, counts: list[Vector], idf: np.ndarray, seen
 
     for first in range(0, len(counts), TEXTS_AT_ONCE):
         rows = range(first, min(first + TEXTS_AT_ONCE, len(counts)))
-        for row, cosines in zip(rows, model.index.cosines([as_unseen(row) for row in rows])):
-            cosines[row] = 0
-            found, near = nearest(cosines, NEIGHBOURS)
+        for row, (found, near) in zip(rows, model.index.nearest([as_unseen(row) for row in rows], NEIGHBOURS + 1)[0]):
+            others = found != row
+            found, near = found[others][:NEIGHBOURS], near[others][:NEIGHBOURS]
             if len(found):
                 votes.append(model.vote(found, near))
                 hits.append(model.toxic[row])
@@ -314,13 +344,15 @@ def score_texts(docs: DataFrame, model: ToxicityModel, column: str = "toxicity")
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("score double, evidence array<bigint>")
-    def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    # Texts leave the Arrow batch one by one, so a worker never holds a second copy of all of them.
+    @F.arrow_udf("score double, evidence array<bigint>")
+    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         find = term_counter(shared.value.terms)
         for texts in batches:
             parts = (texts[n : n + TEXTS_AT_ONCE] for n in range(0, len(texts), TEXTS_AT_ONCE))
-            scored = [pair for part in parts for pair in shared.value.score([find(t or "") for t in part])]
-            yield pd.DataFrame(scored, columns=["score", "evidence"])
+            scored = [pair for part in parts for pair in shared.value.score([find(text.as_py() or "") for text in part])]
+            scores, evidence = zip(*scored) if scored else ((), ())
+            yield pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))], ["score", "evidence"])
 
     return docs.withColumn(column, judge(F.col("text").cast("string")))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -142,6 +143,24 @@ def test_later_mentions_of_a_name_get_the_same_surrogate(spark):
     assert not any(old in new for old in ("Anna ", "Smith", "Jo ", "Reed")) and new.split()[-1] == new.split()[-3] + "."
 
 
+def test_surrogates_change_only_personal_data(spark):
+    same = [  # invented
+        "Miss You Much is a song. You know it.", "In 2019 2020 2021 2022 it rained.", "card 4111 1111 1111 1112", "a." * 20000, "1 " * 9000, None, "",
+    ]
+    changed = {  # text with a mark for each entity
+        "Mr. Smith called us yesterday about the order. Smith!": "Mr. # called us yesterday about the order. #!",
+        "Call +45 12 34 56 78 or +4512345678.": "Call +45 # or +45#.",
+        "card 4111 1111 1111 1111 ok": "card # ok",
+        f"Mr. A{'a' * 20000} x": "Mr. # x",
+        f"x@{'a.' * 4000}com end": "# end",
+    }
+    docs = spark.createDataFrame(list(enumerate([*same, *changed])), "doc_id int, text string")
+    new = [r["text"] for r in surrogates.replace_personal_data(docs).orderBy("doc_id").collect()]
+    assert new[: len(same)] == same
+    for old, found, pattern in zip(changed, new[len(same) :], changed.values()):
+        assert found != old and re.fullmatch(re.escape(pattern).replace(r"\#", r"[\w@. ]+"), found)
+
+
 def test_toxic_words_are_learned(spark):
     rnd = random.Random(2)
     plain = lambda: " ".join("".join(rnd.choices("aeioubcdfg", k=6)) for _ in range(30))
