@@ -11,7 +11,12 @@ from starmart.functions.text import (
 from starmart.functions.numbers import (
     DECIMAL_TEXT_PATTERN,
     MONEY_TYPE,
+    exact_parts,
+    minus_parts,
+    number_text,
     parse_decimal,
+    parts_value,
+    sum_parts,
     parse_number,
     round_half_away,
     round_half_even,
@@ -43,7 +48,12 @@ __all__ = [
     "title_letter_runs",
     "DECIMAL_TEXT_PATTERN",
     "MONEY_TYPE",
+    "exact_parts",
+    "minus_parts",
+    "number_text",
     "parse_decimal",
+    "parts_value",
+    "sum_parts",
     "parse_number",
     "round_half_away",
     "round_half_even",

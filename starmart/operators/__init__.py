@@ -2,7 +2,7 @@
 
 from starmart.operators.dedupe import keep_first
 from starmart.operators.aggregates import (
-    decimal_total,
+    exact_total,
     exact_mean,
     grand_total,
     group_avg,
@@ -22,7 +22,7 @@ from starmart.operators.sketches import frequent_items
 
 __all__ = [
     "keep_first",
-    "decimal_total",
+    "exact_total",
     "exact_mean",
     "grand_total",
     "group_avg",

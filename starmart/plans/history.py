@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import parse_date, year_month
-from starmart.functions.numbers import MONEY_TYPE
+from starmart.functions.numbers import exact_parts, minus_parts, parts_value, sum_parts
+from starmart.operators.aggregates import exact_total
 from starmart.functions.text import clean_label, null_if_missing
 from starmart.operators.dedupe import keep_last
 from starmart.plans import sales
@@ -72,7 +73,7 @@ def monthly_effect(current: DataFrame, corrections: DataFrame) -> DataFrame:
     correction taken back, so the fact is read once and joined with nothing.
     """
     def part(df: DataFrame, sale: str, corrected: int, first: int, now: int) -> DataFrame:
-        amount = F.coalesce(F.col(f"{sale}SaleAmount").cast(MONEY_TYPE), F.lit(0).cast(MONEY_TYPE))
+        amount = F.col(f"{sale}SaleAmount")
         return df.select(
             year_month(f"{sale}SaleDate").alias("month"),
             F.lit(corrected).alias("corrected"),
@@ -83,14 +84,14 @@ def monthly_effect(current: DataFrame, corrections: DataFrame) -> DataFrame:
     parts = part(current, "", 0, 1, 1).unionByName(part(corrections, "new.", 1, -1, 0))
     parts = parts.unionByName(part(corrections, "old.", 0, 1, 0))
     totals = parts.where("month is not null").groupBy("month").agg(
-        F.sum("corrected").alias("corrected_sales"), F.sum("first").alias("first"), F.sum("now").alias("now")
+        F.sum("corrected").alias("corrected_sales"), *[sum_parts(exact_parts(c)).alias(c) for c in ("first", "now")]
     )
     return totals.select(
         "month",
         "corrected_sales",
-        F.col("first").cast("double").alias("first_amount"),
-        F.col("now").cast("double").alias("current_amount"),
-        (F.col("now") - F.col("first")).cast("double").alias("change"),
+        F.coalesce(parts_value("first"), F.lit(0.0)).alias("first_amount"),
+        F.coalesce(parts_value("now"), F.lit(0.0)).alias("current_amount"),
+        parts_value(minus_parts("now", "first")).alias("change"),
     )
 
 
@@ -156,7 +157,7 @@ def customer_history_job(spark: SparkSession, db: str, shoppers: DataFrame, rece
     facts = stage(sales.prepare_receipts(receipts), new_run_folder(spark, "sales"))
     linked = _fill(spark, db, VERSIONED_SALES, link_to_versions(facts, versions))
     totals = linked.groupBy("CustomerKey").agg(
-        F.count(F.lit(1)).alias("sales"), F.sum(F.col("SaleAmount").cast(MONEY_TYPE)).cast("double").alias("amount")
+        F.count(F.lit(1)).alias("sales"), exact_total("SaleAmount").alias("amount")
     )
     return versions.join(totals, "CustomerKey", "left").select(
         *CUSTOMER_VERSIONS.column_names,

@@ -121,23 +121,21 @@ def prepare_sales_tables(
     }
 
 
-def prepared_production_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Prepared (and staged) rows of the production star, keyed by table name."""
+def prepare_production_tables(spark: SparkSession, raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Prepared (and staged) rows of the production star, keyed by table name, from its raw tables."""
     return {
-        "dim_lines": _staged(
-            spark, production.prepare_lines(read_table(spark, folder, "prod_lines")), "dim_lines"
-        ),
-        "dim_products": _staged(
-            spark,
-            production.prepare_food_products(read_table(spark, folder, "food_products")),
-            "dim_products",
-        ),
-        "fact_production_runs": _staged(
-            spark, production.prepare_runs(read_table(spark, folder, "batch_runs")), "runs"
-        ),
+        "dim_lines": _staged(spark, production.prepare_lines(raw["prod_lines"]), "dim_lines"),
+        "dim_products": _staged(spark, production.prepare_food_products(raw["food_products"]), "dim_products"),
+        "fact_production_runs": _staged(spark, production.prepare_runs(raw["batch_runs"]), "runs"),
     }
 
 
+def prepared_production_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """As :func:`prepare_production_tables`, from the raw tables in ``folder``."""
+    names = ("prod_lines", "food_products", "batch_runs")
+    return prepare_production_tables(spark, {name: read_table(spark, folder, name) for name in names})
+
+
 def new_star_database(spark: SparkSession, label: str) -> str:
     """A fresh, empty catalog database in its own run folder."""
     db = new_database_name(label)
@@ -163,16 +161,15 @@ def load_production_star(spark: SparkSession, folder: str, db: str) -> DataFrame
     return load_star(spark, db, production.PRODUCTION_STAR, prepared_production_tables(spark, folder))
 
 
-def load_sales_with_quarantine(
-    spark: SparkSession, db: str, prepared: Mapping[str, DataFrame], star: StarSpec = sales.SALES_STAR
+def load_with_quarantine(
+    spark: SparkSession, db: str, prepared: Mapping[str, DataFrame], star: StarSpec, aside: TableSpec
 ) -> DataFrame:
-    """Load prepared sales tables into an empty star, setting orphan sales aside.
+    """Load prepared tables into an empty star, setting fact rows with unknown references aside.
 
-    A sale whose non-null customer or product has no row in its dimension goes to
-    ``quarantined_sales`` with the reason; all others go to ``fact_sales``, so a few
-    bad references do not keep out the rest.  Returns the quarantine table.  Raises
-    ``ValueError`` if a table breaks another key rule, or if the stored and quarantined
-    rows do not add up to the prepared ones.
+    A fact row with a non-null reference that no dimension row has goes to the table ``aside`` (the fact's
+    columns and ``reason``); all others go to the fact, so a few bad references do not keep
+    out the rest.  Returns the stored ``aside`` table.  Raises ``ValueError`` if a table breaks
+    another key rule, or if the stored rows do not add up to the prepared ones.
     """
 
     def append(spec: TableSpec, rows: DataFrame) -> None:
@@ -181,23 +178,28 @@ def load_sales_with_quarantine(
 
     for spec in star.dimensions:
         append(spec, prepared[spec.name])
-    fact, aside = star.fact, sales.QUARANTINED_SALES
-    tagged, (no_customer, no_product) = tag_orphans(prepared[fact.name], references_of(spark, db, fact))
-    reason = (
-        F.when(no_customer & no_product, "customer and product unknown")
-        .when(no_customer, "customer unknown")
-        .when(no_product, "product unknown")
-    )
-    judged = _staged(spark, tagged.select(*fact.column_names, reason.alias("reason")), "judged_sales")
+    fact = star.fact
+    references = references_of(spark, db, fact)
+    tagged, unknown = tag_orphans(prepared[fact.name], references)
+    names = F.concat_ws(" and ", *[F.when(flag, ref.column.removesuffix("ID").lower()) for ref, flag in zip(references, unknown)])
+    reason = F.when(names != "", F.concat(names, F.lit(" unknown")))
+    judged = _staged(spark, tagged.select(*fact.column_names, reason.alias("reason")), "judged_facts")
     recreate_table(spark, db, aside)
     append(fact, judged.where("reason is null"))
     append(aside, judged.where("reason is not null"))
     stored = sum(spark.table(qualified(db, t.name)).count() for t in (fact, aside))
     if stored != (expected := prepared[fact.name].count()):
-        raise ValueError(f"{expected} sales were prepared, but {stored} are stored or quarantined")
+        raise ValueError(f"{expected} rows of {fact.name} were prepared, but {stored} are stored or set aside")
     return spark.table(qualified(db, aside.name)).select(*aside.column_names)
 
 
+def load_sales_with_quarantine(
+    spark: SparkSession, db: str, prepared: Mapping[str, DataFrame], star: StarSpec = sales.SALES_STAR
+) -> DataFrame:
+    """Load prepared sales tables into an empty star; sales of unknown customers or products go to ``quarantined_sales``."""
+    return load_with_quarantine(spark, db, prepared, star, sales.QUARANTINED_SALES)
+
+
 def run_quarantine_orphan_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Load the base star from raw tables and return the sales set aside."""
     db = new_star_database(spark, "quarantine")

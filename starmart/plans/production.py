@@ -21,14 +21,11 @@ from starmart.functions.numbers import (
     to_int_half_even,
 )
 from starmart.functions.text import clean_label, null_if_missing
-from starmart.operators.aggregates import decimal_total, exact_mean, sort_desc
+from starmart.operators.aggregates import exact_total, exact_mean, sort_desc
 from starmart.operators.dedupe import keep_first
 from starmart.plans.warehouse import StarSpec, TableSpec
 from starmart.sources.tables import ARRIVAL_ORDER
 
-# Measures of unknown precision (rates, minutes) are summed at this scale.
-MEASURE_TYPE = "decimal(30,6)"
-
 DIM_LINES = TableSpec(
     "dim_lines",
     (
@@ -65,6 +62,9 @@ FACT_PRODUCTION_RUNS = TableSpec(
 )
 PRODUCTION_STAR = StarSpec((DIM_LINES, DIM_FOOD_PRODUCTS), FACT_PRODUCTION_RUNS)
 
+# Runs kept out of the fact because a dimension lacks their line or product.
+QUARANTINED_RUNS = TableSpec("quarantined_runs", (*FACT_PRODUCTION_RUNS.columns, ("reason", "string")))
+
 
 # ---------------------------------------------------------------- preparation
 
@@ -219,7 +219,7 @@ def defect_rate_by_category(runs: DataFrame, products: DataFrame) -> DataFrame:
     means = (
         runs.join(products.select("ProductID", "Category"), "ProductID", "inner")
         .groupBy("Category")
-        .agg(exact_mean("DefectRatePct", MEASURE_TYPE).alias("_mean"))
+        .agg(exact_mean("DefectRatePct").alias("_mean"))
         .select("Category", round_half_away("_mean").alias("AvgDefectRatePct"))
     )
     return sort_desc(means, "AvgDefectRatePct", ["Category"])
@@ -251,7 +251,7 @@ def defect_rate_by_shift(runs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("runs"),
         F.sum(F.when(counted, F.col("UnitsProduced"))).cast("bigint").alias("units"),
         F.sum(F.when(counted, F.col("DefectUnits"))).cast("bigint").alias("defects"),
-        exact_mean("DefectRatePct", MEASURE_TYPE).alias("MeanDefectRatePct"),
+        exact_mean("DefectRatePct").alias("MeanDefectRatePct"),
     )
     return sums.select(
         "ShiftName",
@@ -268,7 +268,7 @@ def defect_rate_by_shift(runs: DataFrame) -> DataFrame:
 def downtime_by_shift(runs: DataFrame) -> DataFrame:
     """Downtime minutes per shift (null shift is its own group), largest first."""
     totals = runs.groupBy("ShiftName").agg(
-        decimal_total("DowntimeMinutes", MEASURE_TYPE).alias("TotalDowntimeMinutes")
+        exact_total("DowntimeMinutes").alias("TotalDowntimeMinutes")
     )
     return sort_desc(totals, "TotalDowntimeMinutes", ["ShiftName"])
 
@@ -280,7 +280,7 @@ def downtime_by_line_and_shift(runs: DataFrame, lines: DataFrame) -> DataFrame:
         .groupBy("LineName", "ShiftName")
         .agg(
             F.count(F.lit(1)).alias("runs"),
-            decimal_total("DowntimeMinutes", MEASURE_TYPE).alias("TotalDowntimeMinutes"),
+            exact_total("DowntimeMinutes").alias("TotalDowntimeMinutes"),
         )
     )
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import year_month
 from starmart.functions.text import strip_space
+from starmart.operators.aggregates import exact_total
 from starmart.operators.dedupe import keep_first
 from starmart.plans import production
 from starmart.sources.tables import read_table
@@ -87,7 +88,7 @@ def line_effectiveness(timed: DataFrame, lines: DataFrame) -> DataFrame:
         F.sum("UnitsProduced").alias("units"),
         F.sum("DefectUnits").alias("defects"),
         (F.sum("seconds") / 3600).alias("hours"),
-        (F.sum(F.col("DowntimeMinutes").cast(production.MEASURE_TYPE)).cast("double") / 60).alias("down"),
+        (exact_total("DowntimeMinutes") / 60).alias("down"),
     )
     up = F.col("hours") - F.col("down")
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import parse_date, quarter_label, sale_year, tenure_years
 from starmart.functions.measures import percent_of_total, price_tier
-from starmart.functions.numbers import MONEY_TYPE, parse_decimal, parse_number
+from starmart.functions.numbers import exact_parts, number_text, parse_number, parts_value, sum_parts
 from starmart.functions.text import clean_label, null_if_missing
 from starmart.operators.aggregates import sort_desc, top_n
 from starmart.operators.dedupe import keep_first
@@ -161,27 +161,27 @@ def extend_sales(sales: DataFrame) -> DataFrame:
 
 
 def sale_amounts(receipts: DataFrame) -> DataFrame:
-    """Every raw sale row (repeats included) with its amount as an exact decimal."""
+    """Every raw sale row (repeats included) with the exact parts of its amount."""
     return receipts.select(
-        "customer_id", "product_id", parse_decimal("sale_amount").alias("amount")
+        "customer_id", "product_id", exact_parts(number_text("sale_amount")).alias("amount")
     )
 
 
 def totals_by(amounts: DataFrame, key: str) -> DataFrame:
-    """Exact amount total per non-null key; ``amount`` is null when all are null."""
+    """Exact amount total per non-null key, in parts that are null when all amounts are."""
     return (
         amounts.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.sum("amount").alias("amount"))
+        .agg(sum_parts("amount").alias("amount"))
     )
 
 
 def _label_totals(per_key: DataFrame, labels: DataFrame, key: str, label: str, out: str):
     """Join per-key totals to (key, label) rows, which may repeat a key, and total by
-    label; null labels drop out; an all-null group gives 0.0."""
+    label; null labels drop out; an all-null group gives 0.0.  ``amount`` keeps the exact total."""
     joined = per_key.join(labels.where(F.col(label).isNotNull()), key, "inner")
     return joined.groupBy(label).agg(
-        F.coalesce(F.sum("amount").cast("double"), F.lit(0.0)).alias(out)
+        F.coalesce(parts_value(sum_parts("amount")), F.lit(0.0)).alias(out), sum_parts("amount").alias("amount")
     )
 
 
@@ -189,7 +189,7 @@ def region_totals(amounts: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Sales by cleaned region over the customer file as delivered (fan-out kept)."""
     labels = shoppers.select("customer_id", clean_label("region").alias("Region"))
     per_customer = totals_by(amounts, "customer_id")
-    return _label_totals(per_customer, labels, "customer_id", "Region", "SaleAmount")
+    return _label_totals(per_customer, labels, "customer_id", "Region", "SaleAmount").drop("amount")
 
 
 def sales_by_region(receipts: DataFrame, shoppers: DataFrame) -> DataFrame:
@@ -213,7 +213,7 @@ def sales_by_region_deduped(receipts: DataFrame, shoppers: DataFrame) -> DataFra
 def category_totals(amounts: DataFrame, goods: DataFrame) -> DataFrame:
     labels = goods.select("product_id", null_if_missing("category").alias("Category"))
     per_product = totals_by(amounts, "product_id")
-    return _label_totals(per_product, labels, "product_id", "Category", "SaleAmount")
+    return _label_totals(per_product, labels, "product_id", "Category", "SaleAmount").drop("amount")
 
 
 def sales_by_category(receipts: DataFrame, goods: DataFrame) -> DataFrame:
@@ -223,7 +223,7 @@ def sales_by_category(receipts: DataFrame, goods: DataFrame) -> DataFrame:
 
 
 def name_totals(amounts: DataFrame, shoppers: DataFrame) -> DataFrame:
-    """Sales per customer Name as written; namesakes merge, missing names drop out."""
+    """Sales per customer Name as written, also in exact parts (``amount``); namesakes merge, missing names drop out."""
     labels = shoppers.select("customer_id", null_if_missing("name").alias("Name"))
     per_customer = totals_by(amounts, "customer_id")
     return _label_totals(per_customer, labels, "customer_id", "Name", "SaleAmount")
@@ -231,11 +231,11 @@ def name_totals(amounts: DataFrame, shoppers: DataFrame) -> DataFrame:
 
 def top_customers(receipts: DataFrame, shoppers: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` customer names with the highest sales, ties by Name."""
-    return top_n(name_totals(sale_amounts(receipts), shoppers), "SaleAmount", ["Name"], n)
+    return top_n(name_totals(sale_amounts(receipts), shoppers), "SaleAmount", ["Name"], n).drop("amount")
 
 
 def concentration(totals: DataFrame, n: int = 5) -> DataFrame:
-    """Share of the revenue earned by the top ``n`` groups of ``totals``.
+    """Share of the revenue earned by the top ``n`` names of :func:`name_totals`.
 
     The top-n total and the grand total are two aggregates over the same grouped
     rows, stacked and folded into one row (no cross join).  Empty input gives one
@@ -243,14 +243,11 @@ def concentration(totals: DataFrame, n: int = 5) -> DataFrame:
     """
     if n < 1:
         raise ValueError(f"n must be at least 1, got {n}")
-    exact = F.col("SaleAmount").cast(MONEY_TYPE)
-    leaders = top_n(totals, "SaleAmount", ["Name"], n).select(
-        exact.alias("top"), F.lit(None).cast(MONEY_TYPE).alias("all")
-    )
-    everyone = totals.select(F.lit(None).cast(MONEY_TYPE).alias("top"), exact.alias("all"))
-    folded = leaders.unionByName(everyone).agg(
-        F.coalesce(F.sum("top").cast("double"), F.lit(0.0)).alias("top_revenue"),
-        F.coalesce(F.sum("all").cast("double"), F.lit(0.0)).alias("total_revenue"),
+    leaders = top_n(totals, "SaleAmount", ["Name"], n).agg(sum_parts("amount").alias("top"))
+    everyone = totals.agg(sum_parts("amount").alias("all"))
+    folded = leaders.unionByName(everyone, allowMissingColumns=True).agg(
+        F.coalesce(parts_value(sum_parts("top")), F.lit(0.0)).alias("top_revenue"),
+        F.coalesce(parts_value(sum_parts("all")), F.lit(0.0)).alias("total_revenue"),
     )
     return folded.select(
         F.lit(n).cast("int").alias("top_n"),

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import parse_date, quarter_label, sale_year, tenure_years, year_month
 from starmart.functions.measures import price_tier
 from starmart.functions import sql_text as q
-from starmart.functions.numbers import MONEY_TYPE, parse_decimal, parse_number
+from starmart.functions.numbers import MONEY_TYPE, exact_parts, minus_parts, number_text, parse_number, parts_value, sum_parts
 from starmart.functions.text import clean_label
 from starmart.operators.aggregates import (
-    decimal_total,
+    exact_total,
     exact_mean,
     grand_total,
     group_avg,
@@ -88,7 +88,7 @@ def run_lookup_join_fanout(spark: SparkSession, folder: str) -> DataFrame:
 
 def _raw_amounts(spark: SparkSession, folder: str) -> DataFrame:
     return _raw(spark, folder, "receipts").select(
-        "store_id", "campaign_id", parse_decimal("sale_amount").alias("SaleAmount")
+        "store_id", "campaign_id", number_text("sale_amount").alias("SaleAmount")
     )
 
 
@@ -199,7 +199,7 @@ def run_sales_by_year_quarter(spark: SparkSession, folder: str) -> DataFrame:
         s.groupBy("sale_year", "sale_quarter")
         .agg(
             F.count(F.lit(1)).alias("sales"),
-            F.coalesce(decimal_total("SaleAmount"), F.lit(0.0)).alias("SaleAmount"),
+            F.coalesce(exact_total("SaleAmount"), F.lit(0.0)).alias("SaleAmount"),
         )
         .orderBy("sale_year", "sale_quarter")
     )
@@ -212,14 +212,14 @@ def run_sales_by_price_tier(spark: SparkSession, folder: str) -> DataFrame:
     )
     per_product = s.where(F.col("ProductID").isNotNull()).groupBy("ProductID").agg(
         F.count(F.lit(1)).alias("sales"),
-        F.sum(F.col("SaleAmount").cast(MONEY_TYPE)).alias("amount"),
+        sum_parts(exact_parts("SaleAmount")).alias("amount"),
     )
     return (
         per_product.join(tiers, "ProductID", "inner")
         .groupBy("price_tier")
         .agg(
             F.sum("sales").cast("bigint").alias("sales"),
-            F.coalesce(F.sum("amount").cast("double"), F.lit(0.0)).alias("SaleAmount"),
+            F.coalesce(parts_value(sum_parts("amount")), F.lit(0.0)).alias("SaleAmount"),
         )
     )
 
@@ -229,7 +229,7 @@ def run_sales_by_store(spark: SparkSession, folder: str) -> DataFrame:
     return s.groupBy("StoreID").agg(
         F.count(F.lit(1)).alias("sales"),
         F.countDistinct("CustomerID").alias("customers"),
-        F.coalesce(decimal_total("SaleAmount"), F.lit(0.0)).alias("SaleAmount"),
+        F.coalesce(exact_total("SaleAmount"), F.lit(0.0)).alias("SaleAmount"),
     )
 
 
@@ -241,21 +241,18 @@ def run_monthly_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
     previous calendar month means that month had no sales, so it counts as 0.0.
     """
     s = prepared_sales(spark, folder, "SaleDate", "SaleAmount").where(F.col("SaleDate").isNotNull())
-    zero = F.lit(0).cast(MONEY_TYPE)
     months = s.groupBy(F.trunc("SaleDate", "month").alias("m")).agg(
         F.count(F.lit(1)).alias("sales"),
-        F.coalesce(F.sum(F.col("SaleAmount").cast(MONEY_TYPE)), zero).alias("_amount"),
+        sum_parts(exact_parts("SaleAmount")).alias("_amount"),
     )
     in_order = Window.orderBy("m")
     prev_m, prev_amount = F.lag("m").over(in_order), F.lag("_amount").over(in_order)
-    previous = F.when(prev_m == F.add_months("m", -1), prev_amount).otherwise(zero)
-    change = F.when(prev_m.isNull(), F.lit(None).cast("double")).otherwise(
-        (F.col("_amount") - previous).cast("double")
-    )
+    previous = F.when(prev_m == F.add_months("m", -1), prev_amount)
+    change = F.when(prev_m.isNotNull(), parts_value(minus_parts("_amount", previous)))
     return months.select(
         year_month("m").alias("month"),
         "sales",
-        F.col("_amount").cast("double").alias("SaleAmount"),
+        F.coalesce(parts_value("_amount"), F.lit(0.0)).alias("SaleAmount"),
         change.alias("change"),
     ).orderBy("month")
 
@@ -269,7 +266,7 @@ def run_unmatched_sales(spark: SparkSession, folder: str) -> DataFrame:
     s = prepared_sales(spark, folder, "CustomerID", "ProductID", "SaleAmount")
     pairs = s.groupBy("CustomerID", "ProductID").agg(
         F.count(F.lit(1)).alias("_sales"),
-        F.sum(F.col("SaleAmount").cast(MONEY_TYPE)).alias("_amount"),
+        sum_parts(exact_parts("SaleAmount")).alias("_amount"),
     )
     known_c = (
         _raw(spark, folder, "shoppers").select(F.col("customer_id").alias("_c")).distinct()
@@ -291,7 +288,7 @@ def run_unmatched_sales(spark: SparkSession, folder: str) -> DataFrame:
     )
     return tagged.groupBy(reason.alias("reason")).agg(
         F.sum("_sales").cast("bigint").alias("sales"),
-        F.coalesce(F.sum("_amount").cast("double"), F.lit(0.0)).alias("SaleAmount"),
+        F.coalesce(parts_value(sum_parts("_amount")), F.lit(0.0)).alias("SaleAmount"),
     )
 
 

@@ -11,16 +11,20 @@ from pyspark.sql import functions as F
 
 from starmart.functions import (
     clean_label,
+    exact_parts,
     format_count,
     format_percent,
     is_missing,
+    number_text,
     parse_date,
     parse_decimal,
     parse_number,
+    parts_value,
     price_tier,
     quarter_label,
     round_half_away,
     round_half_even,
+    sum_parts,
     tenure_years,
     to_int_half_even,
 )
@@ -123,3 +127,20 @@ def test_parse_date_ignores_session_time_zone(spark):
             assert _one(spark, texts, parse_date) == days + days, zone
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_exact_sums_have_no_size_limit(spark):
+    amounts = ["1e25", "-1e25", "0.1", "0.2", " 4e-7 ", "0.30", "?", None]
+    sums = [(amounts, 0.6000004), (amounts[:1], 1e25), (["4e-7"], 4e-7), (["1e300", "1"], 1e300), (["3e-30"] * 2, 6e-30), (["?"], None), (["0", "-0.5"], -0.5),
+            (["123456789012345678.9", "0.1"], 123456789012345679.0), (["9" * 27, "1"], 1e27)]
+    kept = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for ansi in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            for texts, total in sums:
+                texts = spark.createDataFrame([(v,) for v in texts], "v string").repartition(3)
+                once = texts.agg(parts_value(sum_parts(exact_parts(number_text("v"))))).first()[0]
+                twice = texts.groupBy(F.length("v")).agg(sum_parts(exact_parts(parse_number("v"))).alias("s")).agg(parts_value(sum_parts("s"))).first()[0]
+                assert once == twice == total, (texts.collect(), once, twice)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", kept)
