@@ -90,6 +90,7 @@ def check_keys(
     key: str,
     references: Sequence[Reference] = (),
     stored: DataFrame | None = None,
+    buckets: int | None = None,
 ) -> tuple[int, int]:
     """(rows, violations): the number of rows of ``df`` and of rows breaking any key
     rule, each row counted once, from one aggregate pass.
@@ -98,34 +99,42 @@ def check_keys(
     ``stored`` (the rows already in the target table); every non-null reference
     exists in its dimension.  Reference checks tag each row; the key rules are then
     decided per key value from an aggregate, so no row-level self-join is needed.
+
+    ``stored`` must hold every key once, as a checked table does.  If its table is bucketed by
+    the key, pass the number of ``buckets``: the keys of ``df`` are then dealt alike, and the stored
+    ones are read in place instead of being shuffled.
     """
+    per_key = key_tallies(df, key, references, stored, buckets)
+    key_broken = F.col(key).isNull() | (F.col("_n") > 1) | F.col("_stored").isNotNull()
+    total = per_key.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
+        F.coalesce(
+            F.sum(F.when(key_broken, F.col("_n")).otherwise(F.col("_orphans"))), F.lit(0)
+        ).alias("v"),
+    ).first()
+    return int(total["rows"]), int(total["v"])
+
+
+def key_tallies(
+    df: DataFrame, key: str, references: Sequence[Reference], stored: DataFrame | None, buckets: int | None
+) -> DataFrame:
+    """Per key value of ``df``: its rows ``_n``, those with an unknown reference ``_orphans``, and ``_stored``,
+    true if the key is stored already, else null."""
     df, orphan_flags = tag_orphans(df, references)
     orphan = F.lit(False)
     for flag in orphan_flags:
         orphan = orphan | flag
     tagged = df.select(F.col(key), orphan.alias("_orphan"))
+    if buckets:
+        tagged = tagged.repartition(buckets, key)
     per_key = tagged.groupBy(key).agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum(F.col("_orphan").cast("long")).alias("_orphans"),
     )
-    if stored is not None:
-        stored_keys = (
-            stored.select(F.col(key).alias("_stored_key"))
-            .distinct()
-            .withColumn("_stored", F.lit(True))
-        )
-        per_key = per_key.join(stored_keys, F.col(key) == F.col("_stored_key"), "left")
-        already = F.col("_stored").isNotNull()
-    else:
-        already = F.lit(False)
-    key_broken = F.col(key).isNull() | (F.col("_n") > 1) | already
-    total = per_key.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
-        F.coalesce(
-            F.sum(F.when(key_broken, F.col("_n")).otherwise(F.col("_orphans"))), F.lit(0)
-        ).alias("v"),
-    ).first()
-    return int(total["rows"]), int(total["v"])
+    if stored is None:
+        return per_key.withColumn("_stored", F.lit(None).cast("boolean"))
+    stored_keys = stored.select(F.col(key).alias("_stored_key")).withColumn("_stored", F.lit(True))
+    return per_key.join(stored_keys, F.col(key) == F.col("_stored_key"), "left")
 
 
 def count_violations(

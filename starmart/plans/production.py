@@ -59,6 +59,7 @@ FACT_PRODUCTION_RUNS = TableSpec(
         ("DefectRatePct", "double"),
     ),
     references={"LineID": "dim_lines.LineID", "ProductID": "dim_products.ProductID"},
+    bucketed=True,
 )
 PRODUCTION_STAR = StarSpec((DIM_LINES, DIM_FOOD_PRODUCTS), FACT_PRODUCTION_RUNS)
 

@@ -56,6 +56,7 @@ FACT_SALES = TableSpec(
         "CustomerID": "dim_customers.CustomerID",
         "ProductID": "dim_products.ProductID",
     },
+    bucketed=True,
 )
 SALES_STAR = StarSpec((DIM_CUSTOMERS, DIM_PRODUCTS), FACT_SALES)
 

@@ -30,12 +30,16 @@ log = logging.getLogger(__name__)
 class TableSpec:
     """One warehouse table: ordered (name, type) columns, a single-column primary
     key (the first column), foreign keys as ``{column: "table.column"}`` and
-    optional partition columns."""
+    optional partition columns.
+
+    A ``bucketed`` table keeps its rows dealt by primary key, so an append can look up its own
+    keys without shuffling all stored ones.  Use it for tables that grow by appends."""
 
     name: str
     columns: tuple[tuple[str, str], ...]
     references: Mapping[str, str] = field(default_factory=dict)
     partition_by: tuple[str, ...] = ()
+    bucketed: bool = False
 
     @property
     def primary_key(self) -> str:
@@ -59,6 +63,7 @@ class TableSpec:
             self.columns + tuple(extra),
             dict(self.references),
             partition_by or self.partition_by,
+            self.bucketed,
         )
 
 
@@ -93,10 +98,13 @@ def create_database(spark: SparkSession, db: str, location: str | None = None) -
 def recreate_table(spark: SparkSession, db: str, spec: TableSpec) -> DataFrame:
     """Drop the table if present, then create it empty with the declared types.
 
-    Earlier contents never survive.  Returns the new (empty) table.
+    Earlier contents never survive.  A bucketed table gets as many buckets as the session has
+    shuffle partitions.  Returns the new (empty) table.
     """
     spark.sql(f"DROP TABLE IF EXISTS {qualified(db, spec.name)}")
     parts = f" PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
+    if spec.bucketed:
+        parts += f" CLUSTERED BY ({spec.primary_key}) INTO {spark.conf.get('spark.sql.shuffle.partitions')} BUCKETS"
     spark.sql(f"CREATE TABLE {qualified(db, spec.name)} ({spec.ddl}) USING parquet{parts}")
     return spark.table(qualified(db, spec.name)).select(*spec.column_names)
 
@@ -180,6 +188,15 @@ def references_of(spark: SparkSession, db: str, spec: TableSpec) -> list[Referen
     return refs
 
 
+def bucket_count(spark: SparkSession, db: str, spec: TableSpec) -> int | None:
+    """How many buckets the stored table has; None if it is not bucketed."""
+    if not spec.bucketed:
+        return None
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(db, spec.name)}")
+    found = described.where("col_name = 'Num Buckets'").first()
+    return int(found["data_type"]) if found else None
+
+
 def append_checked(spark: SparkSession, db: str, spec: TableSpec, df: DataFrame) -> int:
     """Append ``df`` to the table only if no row breaks a key rule.
 
@@ -198,13 +215,17 @@ def checked_append(
     """As :func:`append_checked`, returning (rows offered, violations)."""
     target = qualified(db, spec.name)
     conformed = conform(df, spec)
+    buckets = bucket_count(spark, db, spec)
     rows, violations = check_keys(
         conformed,
         spec.primary_key,
         references_of(spark, db, spec),
         stored=spark.table(target),
+        buckets=buckets,
     )
     if violations == 0:
+        if buckets:
+            conformed = conformed.repartition(buckets, spec.primary_key)  # one file per bucket
         stored_order = spark.table(target).columns
         conformed.select(*stored_order).write.insertInto(target)
     else:

@@ -1,30 +1,28 @@
 """Continuous first-arrival load of raw deliveries into a fact folder.
 
-Raw lines arrive as files, in arrival order.  Every micro-batch keeps the
-earliest row of each key in the batch, drops keys already stored, shapes the
-rest as fact rows and appends them to ``<target>/batch=<n>``.
-
-Restarts: stream progress lives in the checkpoint folder, so a restarted query
-resumes after the last committed batch.  A batch that was written but not
-committed is replayed; because stored keys are always skipped, the replay adds
-only what the first attempt did not store, so no key is stored twice or lost.
-
-Scale: skipping stored keys scans the key column of the stored fact once per
-batch; the batch's keys are the broadcast side of that probe, so the stored side
-is never shuffled.  Use batches large enough that this scan is small next to
-the batch.
+Raw lines arrive as files, in arrival order.  Spark's state store remembers the first row of
+every key and the batch that brought it.  Each micro-batch writes the rows of keys it brought
+itself, shaped as fact rows, to ``<target>/batch=<n>``.
+
+Restarts: stream progress and state live in the checkpoint folder, so a restarted query
+resumes after the last committed batch.  A batch that was written but not committed is
+replayed with the state and the time of its first attempt, and adds only rows which that one
+did not store, so readers that follow the folder see every row once.
+
+Scale: a batch looks up its own keys only and never reads the stored fact.  The state is kept
+by RocksDB on the executors' disks, with a copy in the checkpoint folder.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.operators.dedupe import keep_first
 from starmart.sources.tables import ARRIVAL_ORDER
 
 BATCH_COLUMN = "batch"
@@ -39,38 +37,27 @@ def read_ingested(spark: SparkSession, target: str) -> DataFrame | None:
     return stored.drop(BATCH_COLUMN)
 
 
-def append_new_keys(
-    batch: DataFrame,
-    batch_id: int,
-    key: str,
-    fact_key: str,
-    order: Sequence[str],
-    shape: Callable[[DataFrame], DataFrame],
-    target: str,
-) -> None:
-    """Append to ``target`` the earliest row of each key of ``batch`` not yet stored.
-
-    Safe to call again with the same batch: keys the first attempt stored are
-    skipped, so a replay adds only what is missing.
-    """
-    spark = batch.sparkSession
-    firsts = shape(keep_first(batch, key, order))
-    stored = read_ingested(spark, target)
-    if stored is not None:
-        # Probe the stored keys with this batch's keys: the batch side is the small
-        # build side, so the stored key column is scanned once and never shuffled;
-        # only the (few) keys already stored come back for the anti join.
-        batch_keys = firsts.select(F.col(fact_key).alias("_known")).distinct()
-        known = stored.select(F.col(fact_key).alias("_known")).join(batch_keys, "_known", "left_semi")
-        firsts = firsts.join(known, F.col(fact_key) == F.col("_known"), "left_anti")
-    firsts.write.mode("append").parquet(f"{target}/{BATCH_COLUMN}={batch_id}")
-
+def first_arrivals(stream: DataFrame, key: str, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+    """The earliest row of each key, once, in the micro-batch that brings the key."""
+    now = F.current_timestamp()  # the time of the micro-batch, also when it is replayed
+    known = (
+        stream.withColumn("_now", now)
+        .groupBy(F.col(key).alias("_key"))
+        .agg(F.min_by(F.struct(*stream.columns), F.struct(*order)).alias("_first"), F.min("_now").alias("_since"))
+    )
+    return known.where(F.col("_since") == now).select("_first.*")
 
-def _append_new_keys(key, fact_key, order, shape, target):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        append_new_keys(batch, batch_id, key, fact_key, order, shape, target)
 
-    return write
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB; the session's own setting comes back after."""
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
 
 def start_first_arrival_load(
@@ -89,9 +76,20 @@ def start_first_arrival_load(
     function that turns raw rows into fact rows).  With ``available_now`` the query
     processes what has landed and stops; otherwise it keeps running.
     """
+
+    def write(firsts: DataFrame, batch_id: int) -> None:
+        facts, folder = shape(firsts), f"{target}/{BATCH_COLUMN}={batch_id}"
+        earlier = read_ingested(stream.sparkSession, folder)
+        if earlier is not None:
+            facts = facts.join(earlier.select(fact_key), fact_key, "left_anti")
+        facts.write.mode("append").parquet(folder)
+
     writer = (
-        stream.writeStream.foreachBatch(_append_new_keys(key, fact_key, order, shape, target))
+        first_arrivals(stream, key, order)
+        .writeStream.outputMode("update")
+        .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    with _state_on_disk(stream.sparkSession):
+        return writer.start()

@@ -201,3 +201,44 @@ def test_stored_keys_let_spark_split_a_hot_customer(spark):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+LINES = [(1, "mix line 01", "north ", 100), (2, "Pack Line 02", "North", 50)]
+FOODS = [(5, "Pie", "frozen", "10", 30), (6, "Jam", "Pantry", "n/a", 300)]
+RUNS = [
+    (1, "2024-01-05", 1, 5, " night", "1200.0", "12", "10.5", "1.00", "r", 1, day(5)),
+    (2, "2024-01-05", 2, 6, "Day", "900", "?", None, "2.50", "r", 2, day(5)),
+    (3, "2024-01-06", None, 6, "DAY", "100", "1", "4", "3.50", "r", 3, day(6)),
+    (4, "2024-01-06", 9, 6, "Day", "7777", "1", "99", "9", "r", 4, day(6)),  # no such line
+    (1, "2024-01-05", 1, 5, "Night", "5", "5", "5", "5", "s", 1, day(9)),  # sent again
+]
+
+
+def test_production_csv_files_to_insight_summary(spark, tmp_path):
+    for name, table in (("prod_lines", LINES), ("food_products", FOODS), ("batch_runs", RUNS)):
+        columns = [c.split()[0] for c in RAW_SCHEMAS[name].split(", ")]
+        (tmp_path / name).mkdir()
+        for part, order in enumerate((columns, columns[::-1])):  # two files with different column orders
+            with open(tmp_path / name / f"{part}.csv", "w", newline="") as f:
+                writer = csv.DictWriter(f, order)
+                writer.writeheader()
+                for row in table[part::2]:
+                    writer.writerow({c: v.isoformat() if isinstance(v, dt.datetime) else v for c, v in zip(columns, row)})
+    db = loads.new_star_database(spark, "production_csv")
+    reports, summary = jobs.production_csv_to_report_job(spark, str(tmp_path), db, f"{tmp_path}/out")
+    assert rows(reports) == sorted(
+        [
+            ("line", "Mix Line 01", 1200.0), ("line", "Pack Line 02", 900.0), ("category", "Frozen", 1.0), ("category", "Pantry", 3.0),
+            ("shift", "Night", 10.5), ("shift", "Day", 4.0),
+        ],
+        key=str,
+    )
+    assert csv_rows(summary) == [
+        ["Highest-volume line", "Mix Line 01", "1,200 units"],
+        ["Highest avg defect rate category", "Pantry", "3.0%"],
+        ["Highest downtime shift", "Night", "10 minutes"],
+    ]
+    assert [(r["RunID"], r["reason"]) for r in spark.table(qualified(db, "quarantined_runs")).collect()] == [(4, "line unknown")]
+    (tmp_path / "batch_runs/short.csv").write_text("run_id\n8\n")
+    with pytest.raises(ValueError, match="lacks the columns"):
+        jobs.production_csv_to_report_job(spark, str(tmp_path), db, f"{tmp_path}/out")

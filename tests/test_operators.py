@@ -23,7 +23,7 @@ from starmart.operators import (
     top_n,
 )
 from starmart.operators.constraints import Reference
-from starmart.operators.profile import duplicate_row_count, missing_value_profile, numeric_summary
+from starmart.operators.profile import duplicate_row_count, missing_value_profile, numeric_summary, select_numeric
 from starmart.operators.ranking import smallest_prefix_reaching
 from starmart.operators.sketches import frequent_items
 
@@ -204,3 +204,11 @@ def test_exact_quantiles_with_integer_groups(spark):
     df = spark.createDataFrame([(1, float(v)) for v in (1, 2, 3, 10)] + [(2, 4.0)], "g bigint, v double")
     got = exact_quantiles(df, "g", "v", [0.25, 0.5])
     assert got == {(1, 0.25): 1.75, (1, 0.5): 2.5, (2, 0.25): 4.0, (2, 0.5): 4.0}
+
+
+def test_numeric_columns_and_missing_cells(spark):
+    nan = float("nan")
+    df = spark.createDataFrame([("NA", nan, 1, None), ("x", 1.0, None, True), (None, None, 2, False)], "s string, d double, i int, b boolean")
+    assert select_numeric(df).columns == ["d", "i"]
+    found = {r[0]: r[1] for r in missing_value_profile(df).collect()}
+    assert {c: found[c] for c in "sdib"} == {"s": 2, "d": 2, "i": 1, "b": 1}

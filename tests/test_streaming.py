@@ -7,12 +7,14 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.dedupe import keep_first
 from starmart.plans import sales
 from starmart.sources.tables import RAW_SCHEMAS
-from starmart.streaming.ingest import append_new_keys, read_ingested, start_first_arrival_load
+from starmart.streaming.ingest import read_ingested, start_first_arrival_load
+from starmart.streaming.running import fact_stream, latest_snapshot, start_running_totals
 
 T0 = dt.datetime(2024, 3, 1)
 
@@ -34,48 +36,75 @@ def _expected(spark):
     return sorted(tuple(r) for r in sales.sales_from_raw(keep_first(raw, "transaction_id")).collect())
 
 
-def test_replayed_batch_stores_nothing_twice(spark):
-    target = tempfile.mkdtemp(prefix="fact-") + "/fact"
-    for i, d in enumerate(DELIVERIES):
-        batch = spark.createDataFrame(d, RAW_SCHEMAS["receipts"])
-        append_new_keys(batch, i, "transaction_id", "TransactionID", ["landed_at", "src_file", "src_line"], sales.sales_from_raw, target)
-        append_new_keys(batch, i, "transaction_id", "TransactionID", ["landed_at", "src_file", "src_line"], sales.sales_from_raw, target)
-    stored = sorted(tuple(r) for r in read_ingested(spark, target).collect())
-    assert stored == _expected(spark)
-    assert [r[0] for r in stored] == [1, 2, 3, 4, 5]
-    assert dict((r[0], r[6]) for r in stored)[1] == 10.0
+def _land(spark, landing, i):
+    out = f"{landing}/d{i}"
+    spark.createDataFrame(DELIVERIES[i], RAW_SCHEMAS["receipts"]).coalesce(1).write.parquet(out)
+    for name in os.listdir(out):
+        os.utime(os.path.join(out, name), (1_000_000 + i, 1_000_000 + i))
 
 
-def test_stream_resumes_after_a_stop(spark):
-    root = tempfile.mkdtemp(prefix="stream-")
-    landing, target, ckpt = f"{root}/landing", f"{root}/fact", f"{root}/ckpt"
-    os.makedirs(landing)
+def _load(spark, root):
+    stream = (
+        spark.readStream.schema(RAW_SCHEMAS["receipts"])
+        .option("recursiveFileLookup", "true")
+        .option("maxFilesPerTrigger", 1)
+        .parquet(f"{root}/landing")
+    )
+    start_first_arrival_load(
+        stream, "transaction_id", "TransactionID", sales.sales_from_raw, f"{root}/fact", f"{root}/checkpoint"
+    ).awaitTermination()
+    return sorted(tuple(r) for r in read_ingested(spark, f"{root}/fact").select(*sales.SALE_SOURCES).collect())
 
-    def land(i):
-        out = f"{landing}/d{i}"
-        spark.createDataFrame(DELIVERIES[i], RAW_SCHEMAS["receipts"]).coalesce(1).write.parquet(out)
-        for name in os.listdir(out):
-            os.utime(os.path.join(out, name), (1_000_000 + i, 1_000_000 + i))
 
-    def run():
-        stream = (
-            spark.readStream.schema(RAW_SCHEMAS["receipts"])
-            .option("recursiveFileLookup", "true")
-            .option("maxFilesPerTrigger", 1)
-            .parquet(landing)
-        )
-        start_first_arrival_load(stream, "transaction_id", "TransactionID", sales.sales_from_raw, target, ckpt).awaitTermination()
-
-    land(0)
-    run()
-    assert sorted(r[0] for r in read_ingested(spark, target).collect()) == [1, 2]
-    land(1)
-    land(2)
-    run()
-    run()
-    stored = sorted(tuple(r) for r in read_ingested(spark, target).select(*sales.SALE_SOURCES).collect())
-    assert stored == _expected(spark)
-    assert read_ingested(spark, target).groupBy("TransactionID").count().where(F.col("count") > 1).count() == 0
+def _forget_last_commit(checkpoint):
+    """Leave the checkpoint as a stop before the last commit would."""
+    last = max(int(name) for name in os.listdir(f"{checkpoint}/commits") if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(f"{checkpoint}/commits/{name}"):
+            os.remove(f"{checkpoint}/commits/{name}")
+    return last
+
+
+def test_stream_resumes_after_a_stop(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    os.makedirs(f"{root}/landing")
+    _land(spark, f"{root}/landing", 0)
+    assert [r[0] for r in _load(spark, root)] == [1, 2]
+    _land(spark, f"{root}/landing", 1)
+    _land(spark, f"{root}/landing", 2)
+    assert _load(spark, root) == _load(spark, root) == _expected(spark)
+    assert {r[0]: r[6] for r in _load(spark, root)}[1] == 10.0
+
+
+@pytest.mark.parametrize("written", ["all", "nothing", "one file"])
+def test_replayed_batch_stores_every_row_once(spark, written):
+    root = tempfile.mkdtemp(prefix="replay-")
+    os.makedirs(f"{root}/landing")
+    for i in range(len(DELIVERIES)):
+        _land(spark, f"{root}/landing", i)
+    assert _load(spark, root) == _expected(spark)
+    batch = f"{root}/fact/batch={_forget_last_commit(f'{root}/checkpoint')}"
+    if written != "all":
+        files = [name for name in os.listdir(batch) if name.endswith(".parquet")]
+        for name in files if written == "nothing" else files[1:]:
+            os.remove(f"{batch}/{name}")
+    assert _load(spark, root) == _expected(spark)
+
+
+def test_replayed_totals_count_every_row_once(spark):
+    root = tempfile.mkdtemp(prefix="totals-")
+    schema = "k string, v bigint"
+
+    def totals():
+        stream = fact_stream(spark, f"{root}/fact", schema)
+        start_running_totals(stream, lambda df: df.groupBy("k").agg(F.sum("v").alias("v")), f"{root}/out", f"{root}/checkpoint").awaitTermination()
+        return {tuple(r) for r in latest_snapshot(spark, f"{root}/out", ["k"]).collect()}
+
+    for batch, rows in enumerate([[("a", 1), ("b", 2)], [("a", 4)]]):
+        spark.createDataFrame(rows, schema).write.parquet(f"{root}/fact/batch={batch}")
+        expected = totals()
+    _forget_last_commit(f"{root}/checkpoint")
+    assert totals() == expected == {("a", 5), ("b", 2)}
 
 
 def test_watermark_drops_rows_older_than_seven_days(spark):

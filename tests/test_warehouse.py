@@ -9,10 +9,13 @@ import datetime as dt
 
 import pytest
 
+from starmart.operators.constraints import key_tallies
 from starmart.plans import production, sales
 from starmart.plans.loads import load_sales_with_quarantine, new_star_database
 from starmart.plans.warehouse import (
+    TableSpec,
     append_checked,
+    bucket_count,
     conform,
     create_star,
     drop_star,
@@ -136,3 +139,27 @@ def test_orphan_sales_are_set_aside_with_their_reason(spark, star_db):
     assert {r["TransactionID"]: r["reason"] for r in aside.collect()} == {
         2: "customer unknown", 3: "product unknown", 4: "customer and product unknown", 6: "product unknown"}
     assert sorted(r[0] for r in spark.table(qualified(star_db, "fact_sales")).select("TransactionID").collect()) == [1, 5, 7]
+
+
+def test_append_reads_stored_keys_in_place(spark):
+    db = new_star_database(spark, "buckets")
+    spec = TableSpec("facts", (("id", "bigint"), ("year", "int"), ("v", "string")), partition_by=("year",), bucketed=True)
+    recreate_table(spark, db, spec)
+    offer = lambda *ids: append_checked(spark, db, spec, spark.createDataFrame([(i, 2000 + i % 2, "x") for i in ids], "id bigint, year int, v string"))
+    assert [offer(*range(50)), offer(50, 49), offer(*range(50, 60))] == [0, 1, 0]
+    stored = spark.table(qualified(db, "facts"))
+    assert sorted(r["id"] for r in stored.collect()) == list(range(60))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        new = spark.range(100)
+        plan = key_tallies(new, "id", (), stored, bucket_count(spark, db, spec))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1  # only the new rows move
+
+
+def test_conform_rounds_fractions_to_even(spark):
+    spec = TableSpec("t", (("n", "int"), ("m", "bigint"), ("x", "double")))
+    given = spark.createDataFrame([(2.5, "7", -1.5), (1.5, None, 3.0), (None, "1", -2.5)], "x double, m string, n double")
+    assert [tuple(r) for r in conform(given, spec).collect()] == [(-2, 7, 2.5), (3, None, 1.5), (-2, 1, None)]
