@@ -25,6 +25,7 @@ SIMILARITY = 0.95
 TREES = 4
 LEAF_ROWS = 4096  # rows a leaf should hold, and rows of one side of a comparison
 SAMPLE_ROWS = 50_000  # vectors from which the cuts are set; all vectors are placed
+LEAST_SPREAD = 1e-9  # vectors closer than this along a cut's direction are one bundle, which no cut divides
 SPILL = 1.0  # half width of the shared band at a cut, in deviations of a close pair's distance
 
 
@@ -45,6 +46,8 @@ def grow(sample: np.ndarray, rows_each: float, leaf_rows: int, rng: np.random.Ge
     direction = rng.standard_normal(sample.shape[1])
     direction /= np.linalg.norm(direction)
     places = sample @ direction
+    if np.ptp(places) < LEAST_SPREAD:
+        return Node(leaf)
     cut = float(np.median(places))
     sides = [grow(sample[side], rows_each, leaf_rows, rng, 2 * leaf + n) for n, side in enumerate((places <= cut, places > cut))]
     return Node(leaf, direction, cut, tuple(sides))

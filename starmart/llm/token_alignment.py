@@ -35,7 +35,7 @@ from starmart.sources.tables import read_table
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 BLOCK_CHARS = 4_000_000  # documents whose links are counted together; a longer text is a block of its own
-KNOWN_BYTES = 150_000_000  # alignments a worker remembers before it starts afresh
+KNOWN_BYTES = 100_000_000  # alignments a worker remembers before it starts afresh
 
 ENTRY_BYTES = 350  # Python's own share of a remembered chunk, roughly
 PLAIN_CHARS = 200

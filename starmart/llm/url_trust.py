@@ -79,7 +79,7 @@ def spread_trust(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, dampi
     ``links`` holds ``source, target, pages`` and ``seeds`` holds ``host, kind, seed`` with kind
     ``trust`` or ``distrust``.  A host divides its trust among the hosts it links to, and takes over the
     mean distrust of these hosts, both in proportion to the pages that link.  A host that no score can
-    reach keeps its whole seed.
+    reach keeps its whole seed, and no host's distrust falls below its own seed, wherever else it links.
     """
     totals = links.groupBy("source").agg(F.sum("pages").alias("all"))
     parts = links.join(totals, "source").withColumn("part", F.col("pages") / F.col("all"))
@@ -88,13 +88,16 @@ def spread_trust(links: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, dampi
     flows = staged(along.unionByName(against), "trust_flows")
     reached = flows.select("kind", F.col("next").alias("host"), F.lit(1 - damping).alias("own")).distinct()
     start = staged(
-        seeds.join(reached, ["kind", "host"], "left").select("kind", "host", (F.col("seed") * F.coalesce("own", F.lit(1.0))).alias("score")),
+        seeds.join(reached, ["kind", "host"], "left").select(
+            "kind", "host", (F.col("seed") * F.coalesce("own", F.lit(1.0))).alias("score"), F.when(F.col("kind") == "distrust", F.col("seed")).alias("least")
+        ),
         "trust_start",
     )
     scores = seeds.select("kind", "host", F.col("seed").alias("score"))
     for _ in range(rounds):
         passed = flows.join(scores, ["kind", "host"]).select("kind", F.col("next").alias("host"), (F.col("score") * F.col("part") * damping).alias("score"))
-        scores = staged(passed.unionByName(start).groupBy("kind", "host").agg(F.sum("score").alias("score")), "trust_scores")
+        score = F.greatest(F.sum("score"), F.max("least")).alias("score")
+        scores = staged(passed.unionByName(start, allowMissingColumns=True).groupBy("kind", "host").agg(score), "trust_scores")
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
     return scores.groupBy("host").agg(of("trust"), of("distrust"))
 

@@ -89,6 +89,12 @@ def test_vector_links_equal_brute_force_across_many_leaves(spark):
     assert all(found[n]["n_links"] == 0 and found[n]["kept"] for n in (900, 901, 902, 903))
 
 
+def test_vectors_along_one_direction_are_one_group(spark):
+    rows = [(n, [float(n + 1), 0.5 * (n + 1), 0.0]) for n in range(3000)]
+    found = embedding_dedup.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), leaf_rows=500).collect()
+    assert len(found) == 3000 and all(r["n_links"] == 2999 and r["component_id"] == 0 for r in found)
+
+
 def test_top_inner_products_equal_brute_force(spark):
     base, frame = _vectors(spark)
     whole = np.floor(base * 64)
@@ -182,6 +188,14 @@ def test_few_labels_teach_rare_toxic_words(spark):
     assert all((r["toxicity"]["score"] >= 0.5) == (r["doc_id"] in insults) for r in scored)
 
 
+def test_blocked_host_stays_blocked_wherever_it_links(spark):
+    pages = [(n, f"http://farm{n}.org/", "<a href='http://bad.org/'>") for n in range(50)]
+    pages += [(100, "http://bad.org/1", "<a href='http://good.org/'> <a href='http://fine.org/'>"), (101, "http://good.org/", "<a href='http://fine.org/'>")]
+    pages = spark.createDataFrame(pages, "page_id bigint, url string, html string").withColumn("trust", F.lit("clash"))
+    found = {r["page_id"]: (r["verdict"], r["distrust"]) for r in url_trust.judge_urls(pages, [("bad.org", "/", "block")]).collect()}
+    assert found[100] == ("block", 1.0) and found[101][0] == "allow" and all(found[n][0] == "block" for n in range(50))
+
+
 def test_longest_url_rule_wins(spark):
     urls = ["http://A.example.com/en/1?x", "http://www.example.com/en/1", "https://b.net/es/2#t", "http://c.org", None, "nothing"]
     pages = spark.createDataFrame([(n, u, "<a href='/x'>") for n, u in enumerate(urls)], "page_id bigint, url string, html string")
