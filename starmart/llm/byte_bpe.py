@@ -17,6 +17,7 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,8 @@ from starmart.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-KNOWN_CHUNKS = 500_000  # encodings a worker remembers before it starts afresh
+KNOWN_CHUNKS = 300_000  # encodings a worker remembers before it starts afresh
+ROWS_AT_ONCE = 500
 TEXT_AT_ONCE = 2_000_000  # characters that are cut into chunks together
 MATRIX_CELLS = 1 << 20
 LONG_WORD = 256  # bytes; longer words merge all equal pairs of a round at once
@@ -240,12 +242,15 @@ def encode_and_decode(docs: DataFrame, ranks_path: str, column: str = "coded") -
     """
     lines = docs.sparkSession.sparkContext.broadcast(Path(ranks_path).read_bytes())
 
-    @F.pandas_udf("token_ids binary, decoded binary")
-    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    # Results leave in small batches, so a worker never holds those of a whole incoming batch.
+    @F.arrow_udf("token_ids binary, decoded binary")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         coder = _coder(lines.value)
         for texts in batches:
-            ids = coder.encode([t or "" for t in texts])
-            yield pd.DataFrame({"token_ids": ids, "decoded": [coder.decode(i) for i in ids]}, dtype=object)
+            for first in range(0, len(texts), ROWS_AT_ONCE):
+                ids = coder.encode([t or "" for t in texts[first : first + ROWS_AT_ONCE].to_pylist()])
+                decoded = [coder.decode(i) for i in ids]
+                yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())], ["token_ids", "decoded"])
 
     return docs.withColumn(column, both(F.col("text").cast("string")))
 

@@ -344,15 +344,15 @@ def score_texts(docs: DataFrame, model: ToxicityModel, column: str = "toxicity")
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    # Texts leave the Arrow batch one by one, so a worker never holds a second copy of all of them.
+    # Texts leave the Arrow batch a few at a time, so a worker never holds a second copy of all of them.
     @F.arrow_udf("score double, evidence array<bigint>")
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         find = term_counter(shared.value.terms)
         for texts in batches:
-            parts = (texts[n : n + TEXTS_AT_ONCE] for n in range(0, len(texts), TEXTS_AT_ONCE))
-            scored = [pair for part in parts for pair in shared.value.score([find(text.as_py() or "") for text in part])]
-            scores, evidence = zip(*scored) if scored else ((), ())
-            yield pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))], ["score", "evidence"])
+            for first in range(0, len(texts), TEXTS_AT_ONCE):
+                counts = [find(text.as_py() or "") for text in texts[first : first + TEXTS_AT_ONCE]]
+                scores, evidence = zip(*shared.value.score(counts))
+                yield pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))], ["score", "evidence"])
 
     return docs.withColumn(column, judge(F.col("text").cast("string")))
 

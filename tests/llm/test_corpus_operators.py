@@ -40,6 +40,14 @@ def test_byte_bpe_equals_the_library_and_decodes(spark, odd_docs):
         assert row["decoded"].decode() == (row["text"] or "")
 
 
+def test_encoding_and_decoding_in_one_step(odd_docs, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "ROWS_AT_ONCE", 3)
+    path = byte_bpe.default_ranks()
+    coded = byte_bpe.encode_texts(byte_bpe.encode_and_decode(odd_docs, path), path).collect()
+    assert len(coded) == odd_docs.count()
+    assert all(r["coded"]["token_ids"] == r["token_ids"] and r["coded"]["decoded"].decode() == (r["text"] or "") for r in coded)
+
+
 def test_token_counts_equal_the_library(odd_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.TOKENIZER_FILE)
     library = Tokenizer.from_file(path)
