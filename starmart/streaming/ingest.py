@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.sources.tables import ARRIVAL_ORDER
 
 BATCH_COLUMN = "batch"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame | None:
@@ -49,11 +50,10 @@ def first_arrivals(stream: DataFrame, key: str, order: Sequence[str] = ARRIVAL_O
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started inside keep their state in RocksDB; the session's own setting comes back after."""
-    setting = "spark.sql.streaming.stateStore.providerClass"
+def _setting(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """A session setting for the time being; its own value comes back after."""
     before = spark.conf.get(setting)
-    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    spark.conf.set(setting, value)
     try:
         yield
     finally:
@@ -82,7 +82,9 @@ def start_first_arrival_load(
         earlier = read_ingested(stream.sparkSession, folder)
         if earlier is not None:
             facts = facts.join(earlier.select(fact_key), fact_key, "left_anti")
-        facts.write.mode("append").parquet(folder)
+        # State comes from many small partitions; adaptive execution makes few files of a good size of them.
+        with _setting(firsts.sparkSession, "spark.sql.adaptive.enabled", "true"):
+            facts.hint("rebalance").write.mode("append").parquet(folder)
 
     writer = (
         first_arrivals(stream, key, order)
@@ -91,5 +93,5 @@ def start_first_arrival_load(
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    with _state_on_disk(stream.sparkSession):
+    with _setting(stream.sparkSession, "spark.sql.streaming.stateStore.providerClass", ROCKSDB):
         return writer.start()
