@@ -7,13 +7,16 @@ from the schema, which Spark already holds on the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil, floor, nan
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from starmart.functions.numbers import round_half_even
 from starmart.functions.text import MISSING_TOKENS, is_missing
+from starmart.operators.ranking import freeze
+from starmart.operators.selection import value_sketch, values_at_ranks
 
 TOTAL_LABEL = "__total__"
 
@@ -80,9 +83,13 @@ def missing_value_profile(df: DataFrame, tokens: tuple[str, ...] = MISSING_TOKEN
 def duplicate_row_count(df: DataFrame) -> DataFrame:
     """Rows that repeat an earlier row in every column (k equal rows count k - 1).
 
-    Grouping treats null as equal to null, so all-null rows are duplicates too.
+    Null equals null, so all-null rows are duplicates too.  Rows are counted by a hash first, and
+    only those whose hashes meet are compared, so whole rows without a double are not
+    shuffled while the list of meeting hashes is small enough for Spark to broadcast.
     """
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    hashed = df.withColumn("_row_hash", F.xxhash64(*df.columns))
+    meeting = freeze(hashed.groupBy("_row_hash").count().where("count > 1").select("_row_hash"), "meeting_hashes")
+    groups = hashed.join(meeting, "_row_hash", "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     return groups.agg(
         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("duplicate_rows")
     )
@@ -118,73 +125,54 @@ def preview_rows(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
 _SUMMARY_COLUMNS = ("count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
-def _summary(df: DataFrame, columns: Sequence[str], quartiles, rounded: bool) -> DataFrame:
-    aggs = []
-    for c in columns:
-        v = F.col(c).cast("double")
-        q = quartiles(v)
-        aggs.append(
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.count(v).alias("count"),
-                F.avg(v).alias("mean"),
-                F.stddev_samp(v).alias("std"),
-                F.min(v).alias("min"),
-                q[0].alias("q25"),
-                q[1].alias("q50"),
-                q[2].alias("q75"),
-                F.max(v).alias("max"),
-            ).alias(c)
-        )
-    wide = df.agg(F.count(F.lit(1)).alias("_rows"), *aggs)
-    long = wide.select("_rows", F.explode(F.array(*[F.col(c) for c in columns])).alias("s"))
-    long = long.where(F.col("_rows") > 0).select("s.*")
-    if not rounded:
-        return long
-    return long.select(
-        "column_name",
-        "count",
-        *[round_half_even(F.col(c)).alias(c) for c in _SUMMARY_COLUMNS if c != "count"],
-    )
+def _moments(v: Column) -> list[Column]:
+    return [
+        F.count(v).alias("count"),
+        F.avg(v).alias("mean"),
+        F.stddev_samp(v).alias("std"),
+        F.min(v).alias("min"),
+        F.max(v).alias("max"),
+    ]
 
 
-def numeric_summary(
-    df: DataFrame, columns: Sequence[str] | None = None, partitions: int | None = None
-) -> DataFrame:
+def numeric_summary(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles and max per numeric column.
 
     Quartiles interpolate linearly between order statistics (1, 2, 3, 10 gives
-    1.75, 2.5, 4.75).  Values other than the count are rounded to two places,
-    halves to even.  An input without rows gives an empty result; a column without
-    values gives count 0 and nulls.  The quartiles come from a distributed
-    selection (:func:`starmart.operators.ranking.exact_quantiles`), so no task
-    holds a whole column.
+    1.75, 2.5, 4.75); NaN counts as the largest value.  Values other than the count are
+    rounded to two places, halves to even.  An input without rows gives an empty result; a column
+    without values gives count 0 and nulls.  The input is read two or three times, but
+    neither sorted nor stored (:func:`starmart.operators.selection.values_at_ranks`).
     """
-    from starmart.operators.ranking import exact_quantiles, freeze
-
     columns = list(columns) if columns is not None else numeric_columns(df)
-    spark = df.sparkSession
-    pairs = F.array(
-        *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns]
-    )
-    long = freeze(df.select(F.explode(pairs).alias("_o")).select("_o.column_name", "_o.value"))
-    v = F.col("value")
-    base = long.groupBy("column_name").agg(
-        F.count(v).alias("count"),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"),
-        F.max(v).alias("max"),
-    )
-    probs = [0.25, 0.5, 0.75]
-    quantiles = exact_quantiles(long, "column_name", "value", probs, partitions)
-    qrows = [(c, *[quantiles.get((c, p)) for p in probs]) for c in columns]
-    qdf = spark.createDataFrame(qrows, "column_name string, q25 double, q50 double, q75 double")
-    joined = base.join(F.broadcast(qdf), "column_name", "left")
-    return joined.select(
-        "column_name",
-        "count",
-        *[round_half_even(F.col(c)).alias(c) for c in _SUMMARY_COLUMNS if c != "count"],
+    first = []
+    for c in columns:
+        v = F.col(c).cast("double")
+        ordered = F.when(~F.isnan(v), v)
+        first.append(F.struct(*_moments(v), F.count(ordered).alias("ordered"), value_sketch(ordered).alias("sketch")).alias(c))
+    rows, *found = df.agg(F.count(F.lit(1)), *first).first()
+    stats = dict(zip(columns, found))
+    places = {(c, p): (s["count"] - 1) * p for c, s in stats.items() if s["count"] for p in (0.25, 0.5, 0.75)}
+    wanted: dict[str, set[int]] = {}
+    for (c, _), place in places.items():
+        wanted.setdefault(c, set()).update(r for r in (floor(place), ceil(place)) if r < stats[c]["ordered"])
+    values = values_at_ranks(df, wanted, {c: (s["ordered"], s["sketch"]) for c, s in stats.items()})
+
+    def quantile(c: str, p: float) -> float | None:
+        if (place := places.get((c, p))) is None:
+            return None
+        low, high = (values.get((c, r), nan) for r in (floor(place), ceil(place)))
+        return low if place == floor(place) else (ceil(place) - place) * low + (place - floor(place)) * high
+
+    summary = [
+        (c, s["count"], s["mean"], s["std"], s["min"], *[quantile(c, p) for p in (0.25, 0.5, 0.75)], s["max"])
+        for c, s in stats.items()
+        if rows
+    ]
+    measures = [c for c in _SUMMARY_COLUMNS if c != "count"]
+    schema = "column_name string, count bigint, " + ", ".join(f"{c} double" for c in measures)
+    return df.sparkSession.createDataFrame(summary, schema).select(
+        "column_name", "count", *[round_half_even(F.col(c)).alias(c) for c in measures]
     )
 
 
@@ -195,9 +183,11 @@ def approx_numeric_summary(
     memory: each quartile is a value of the column whose rank is within
     ``n / accuracy`` of the exact rank."""
     columns = list(columns) if columns is not None else numeric_columns(df)
-
-    def approx(v):
-        q = F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy)
-        return q[0], q[1], q[2]
-
-    return _summary(df, columns, approx, rounded=False)
+    aggs = []
+    for c in columns:
+        v = F.col(c).cast("double")
+        quartiles = F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy)
+        named = [quartiles[i].alias(name) for i, name in enumerate(("q25", "q50", "q75"))]
+        aggs.append(F.struct(F.lit(c).alias("column_name"), *_moments(v), *named).alias(c))
+    wide = df.agg(F.count(F.lit(1)).alias("_rows"), *aggs).where(F.col("_rows") > 0)
+    return wide.select(F.explode(F.array(*columns)).alias("s")).select("s.column_name", *[f"s.{c}" for c in _SUMMARY_COLUMNS])

@@ -8,6 +8,7 @@ import random
 from collections import Counter
 from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -133,6 +134,40 @@ def test_duplicate_rows_treat_null_as_equal(spark):
     assert duplicate_row_count(df).first()[0] == 3
 
 
+def test_duplicate_rows_are_compared_beyond_their_hash(spark):
+    # a null adds nothing to a row's hash, so these two different rows share one
+    df = spark.createDataFrame([("a", None), (None, "a"), ("b", "c"), ("b", "c")], "x string, y string")
+    assert duplicate_row_count(df).first()[0] == 1
+    assert duplicate_row_count(df.limit(0)).first()[0] == 0
+
+
+def test_quartiles_by_narrowing_match_numpy(spark, monkeypatch):
+    """A small limit on fetched values forces several passes, over ties, skew and NaN."""
+    from starmart.operators import selection
+
+    monkeypatch.setattr(selection, "FETCH", 5)
+    rnd = random.Random(3)
+    rows = [(rnd.gauss(0, 1), 7.0 if n % 3 else float(n), float("nan") if n % 2 else rnd.random() ** 9, None if n % 5 else n) for n in range(20011)]
+    df = spark.createDataFrame(rows, "spread double, hot double, broken double, sparse bigint").repartition(5)
+    found = {r["column_name"]: r for r in numeric_summary(df).collect()}
+    for i, name in enumerate(df.columns):
+        values = np.sort([float(r[i]) for r in rows if r[i] is not None])
+        for q in (25, 50, 75):
+            at = (len(values) - 1) * q / 100
+            low, part = int(at), at % 1
+            expected = values[low] if not part else values[low] * (1 - part) + values[low + 1] * part
+            assert found[name][f"q{q}"] == pytest.approx(expected, abs=0.0051, nan_ok=True), (name, q)
+
+
+def test_a_misleading_sketch_only_costs_passes(spark):
+    from starmart.operators.selection import GRID, values_at_ranks
+
+    df = spark.range(0, 30000).select(F.col("id").cast("double").alias("v"))
+    for wrong in (-5.0, 100.0, 29000.0, 1e9):
+        ranks = {0, 15000, 29999}
+        assert values_at_ranks(df, {"v": ranks}, {"v": (30000, [wrong] * (GRID + 1))}) == {("v", r): float(r) for r in ranks}
+
+
 def test_numeric_summary_matches_pandas(spark):
     df = spark.createDataFrame([(1,), (2,), (3,), (10,), (None,)], "v bigint")
     row = numeric_summary(df, ["v"]).first().asDict()
