@@ -50,14 +50,14 @@ def first_arrivals(stream: DataFrame, key: str, order: Sequence[str] = ARRIVAL_O
 
 
 @contextmanager
-def _setting(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """A session setting for the time being; its own value comes back after."""
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, value)
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        spark.conf.set(name, before)
 
 
 def start_first_arrival_load(
@@ -83,7 +83,7 @@ def start_first_arrival_load(
         if earlier is not None:
             facts = facts.join(earlier.select(fact_key), fact_key, "left_anti")
         # State comes from many small partitions; adaptive execution makes few files of a good size of them.
-        with _setting(firsts.sparkSession, "spark.sql.adaptive.enabled", "true"):
+        with setting(firsts.sparkSession, "spark.sql.adaptive.enabled", "true"):
             facts.hint("rebalance").write.mode("append").parquet(folder)
 
     writer = (
@@ -93,5 +93,5 @@ def start_first_arrival_load(
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    with _setting(stream.sparkSession, "spark.sql.streaming.stateStore.providerClass", ROCKSDB):
+    with setting(stream.sparkSession, "spark.sql.streaming.stateStore.providerClass", ROCKSDB):
         return writer.start()

@@ -133,3 +133,14 @@ def test_watermark_drops_rows_older_than_seven_days(spark):
     run()
     got = {r["event_time"].date(): (r["sales"], float(r["amount"])) for r in latest_snapshot(spark, out, ["event_time"]).collect()}
     assert got == {dt.date(2024, 5, 17): (1, 8.0), dt.date(2024, 5, 20): (3, 19.0)}
+
+
+def test_files_of_one_load_do_not_make_each_other_late(spark):
+    from starmart.streaming.reports import SALES_SCHEMA, daily_sales
+
+    root = tempfile.mkdtemp(prefix="load-")
+    for file in range(2):
+        days = [(100 * file + day, dt.date(2024, 5, day), 7, 9, 1, None, 1.5) for day in (1, 12, 28)]
+        spark.createDataFrame(days, SALES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/fact/batch=0")
+    got = {tuple(r) for r in daily_sales(spark, f"{root}/fact", f"{root}/totals").collect()}
+    assert got == {(dt.date(2024, 5, day), 2, 3.0) for day in (1, 12, 28)}
