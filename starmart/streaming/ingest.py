@@ -26,7 +26,11 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.sources.tables import ARRIVAL_ORDER
 
 BATCH_COLUMN = "batch"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Counting the stored rows would look up every key once more.
+    "rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_ingested(spark: SparkSession, target: str) -> DataFrame | None:
@@ -41,23 +45,27 @@ def read_ingested(spark: SparkSession, target: str) -> DataFrame | None:
 def first_arrivals(stream: DataFrame, key: str, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
     """The earliest row of each key, once, in the micro-batch that brings the key."""
     now = F.current_timestamp()  # the time of the micro-batch, also when it is replayed
+    packed = [*order, *[c for c in stream.columns if c not in order and c != key]]
     known = (
         stream.withColumn("_now", now)
-        .groupBy(F.col(key).alias("_key"))
-        .agg(F.min_by(F.struct(*stream.columns), F.struct(*order)).alias("_first"), F.min("_now").alias("_since"))
+        .groupBy(key)
+        .agg(F.min(F.struct(*packed)).alias("_first"), F.min("_now").alias("_since"))
     )
-    return known.where(F.col("_since") == now).select("_first.*")
+    rows = known.where(F.col("_since") == now).select(key, "_first.*")
+    return rows.select(*stream.columns)
 
 
 @contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """A session setting for the time being; its own value comes back after."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings for the time being; their own values come back after."""
+    before = {name: spark.conf.get(name, None) for name in values}
     try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def start_first_arrival_load(
@@ -83,7 +91,7 @@ def start_first_arrival_load(
         if earlier is not None:
             facts = facts.join(earlier.select(fact_key), fact_key, "left_anti")
         # State comes from many small partitions; adaptive execution makes few files of a good size of them.
-        with setting(firsts.sparkSession, "spark.sql.adaptive.enabled", "true"):
+        with settings(firsts.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             facts.hint("rebalance").write.mode("append").parquet(folder)
 
     writer = (
@@ -93,5 +101,5 @@ def start_first_arrival_load(
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
-    with setting(stream.sparkSession, "spark.sql.streaming.stateStore.providerClass", ROCKSDB):
+    with settings(stream.sparkSession, {f"spark.sql.streaming.stateStore.{name}": value for name, value in STATE_STORE.items()}):
         return writer.start()

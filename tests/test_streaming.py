@@ -91,6 +91,15 @@ def test_replayed_batch_stores_every_row_once(spark, written):
     assert _load(spark, root) == _expected(spark)
 
 
+def test_state_holds_every_column_of_a_first_arrival_once(spark):
+    root = tempfile.mkdtemp(prefix="state-")
+    os.makedirs(f"{root}/landing")
+    _land(spark, f"{root}/landing", 0)
+    _load(spark, root)
+    stored = spark.read.format("statestore").load(f"{root}/checkpoint").schema.simpleString()
+    assert [stored.count(f"{column}:") for column in spark.createDataFrame([], RAW_SCHEMAS["receipts"]).columns] == [1] * 10
+
+
 def test_replayed_totals_count_every_row_once(spark):
     root = tempfile.mkdtemp(prefix="totals-")
     schema = "k string, v bigint"
