@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -35,10 +36,21 @@ DECIMALS = 9  # of a cosine
 ROUNDING = 1e-8  # more than rounding can add to a cosine
 
 _WORD = re.compile(r"[^\W\d_]+")
+_LATIN_1 = bytes(c if _WORD.match(chr(c)) else ord(" ") for c in range(256))  # blanks for all but letters
+_FACTORS = np.random.default_rng(1).integers(0, 2**63, STEM_LETTERS[-1], np.uint64) * np.uint64(2) + np.uint64(1)
 
 Vector = tuple[np.ndarray, np.ndarray]  # term numbers, and their counts or weights
 
 
+def words_of(text: str) -> list[str]:
+    """Runs of letters, in lower case."""
+    text = text.lower()
+    try:  # several times faster than the regular expression
+        return text.encode("latin-1").translate(_LATIN_1).decode("latin-1").split()
+    except UnicodeEncodeError:
+        return _WORD.findall(text)
+
+
 def stems(word: str) -> list[str]:
     """First three to eight letters of a word; a shorter word as it is."""
     return [word[:n] for n in STEM_LETTERS if n <= len(word)] or [word]
@@ -51,6 +63,52 @@ def sketch(text: str) -> int:
     return min(xxhash.xxh64_intdigest(" ".join(run)) for run in runs) >> 1
 
 
+class Terms:
+    """Numbers of the terms that stand for known stems, found for the words of many texts at once.
+
+    Stems are told apart by 64-bit hashes.
+    """
+
+    def __init__(self, numbers: dict[str, int]):
+        keys = self._keys(list(numbers))[:, -1]
+        order = np.argsort(keys)
+        self.keys, self.numbers = keys[order], np.fromiter(numbers.values(), int, len(numbers))[order]
+
+    def __len__(self) -> int:
+        return len(self.keys)
+
+    @staticmethod
+    def _keys(words: list[str]) -> np.ndarray:
+        """Hashes of the beginnings of each word (down) with one letter, two and so on (across)."""
+        letters = np.array(words, f"U{len(_FACTORS)}").view(np.uint32).reshape(len(words), len(_FACTORS))
+        return np.cumsum(letters * _FACTORS, axis=1, dtype=np.uint64)
+
+    def count(self, texts: Sequence[str]) -> Iterator[Vector]:
+        """The terms of each text, each word's stem with the strongest evidence, and how often they occur."""
+        for first in range(0, len(texts), TEXTS_AT_ONCE):
+            held = [Counter(words_of(text)) for text in texts[first : first + TEXTS_AT_ONCE]]
+            text = np.repeat(np.arange(len(held)), [len(words) for words in held])
+            found = self._find([*chain.from_iterable(held)])
+            known = found >= 0
+            n = np.fromiter(chain.from_iterable(words.values() for words in held), float, len(text))[known]
+            pairs, place = np.unique(text[known] * len(self) + found[known], return_inverse=True)
+            n = np.bincount(place, n, len(pairs))
+            ends = np.searchsorted(pairs, np.arange(1, len(held)) * len(self))
+            yield from zip(np.split(pairs % max(1, len(self)), ends), np.split(n, ends))
+
+    def _find(self, words: list[str]) -> np.ndarray:
+        """The term of each word, that of its longest known stem, or -1."""
+        keys = self._keys(words)
+        _, first, place = np.unique(keys[:, -1], return_index=True, return_inverse=True)
+        keys, found = keys[first], np.full(len(first), -1)
+        for letters in reversed(STEM_LETTERS) if len(self) else ():
+            left = np.flatnonzero(found < 0)
+            wanted = keys[left, letters - 1]
+            at = np.minimum(np.searchsorted(self.keys, wanted), len(self) - 1)
+            found[left] = np.where(self.keys[at] == wanted, self.numbers[at], -1)
+        return found[place]
+
+
 class CosineIndex:
     """Exact top-k cosine search over sparse unit vectors by block-max inverted lists.
 
@@ -125,7 +183,7 @@ class CosineIndex:
 class ToxicityModel:
     """Terms with their weights, the indexed examples and the calibration of votes."""
 
-    terms: dict[str, int]  # number of the term that stands for a stem
+    terms: Terms
     weight: np.ndarray
     example_ids: np.ndarray
     toxic: np.ndarray
@@ -154,25 +212,6 @@ def unit_vector(counts: Vector, weight: np.ndarray) -> Vector:
     return terms, weights / (np.linalg.norm(weights) or 1.0)
 
 
-def term_counter(terms: dict[str, int]) -> Callable[[str], Vector]:
-    """A function that counts the terms of a text: each word's stem with the strongest evidence."""
-    shortest, longest = STEM_LETTERS[0], STEM_LETTERS[-1]
-
-    def term(word: str) -> int:
-        stem = word[:longest]
-        while stem not in terms and len(stem) > shortest:
-            stem = stem[:-1]
-        return terms.get(stem, -1)
-
-    def count(text: str) -> Vector:
-        words = Counter(_WORD.findall(text.lower()))
-        found, place = np.unique(np.fromiter(map(term, words), int, len(words)), return_inverse=True)
-        n = np.bincount(place, np.fromiter(words.values(), float, len(words)), len(found))
-        return found[found >= 0], n[found >= 0]
-
-    return count
-
-
 def rising(scores: np.ndarray, hits: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Share of hits as a never falling function of the score (pooled neighbours)."""
     pools: list[list[float]] = []  # score, hits, weight
@@ -219,7 +258,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, examples_per_class: int = E
     taken = {r["toxic"]: r["count"] for r in examples.groupBy("toxic").count().collect()}
     share = sizes.get(True, 0) / max(1, sum(sizes.values()))
     classes = np.array([taken.get(False, 0), taken.get(True, 0)])
-    terms, seen = _stems_by_evidence(examples, classes) if classes.all() else ({}, np.zeros((0, 2)))
+    terms, seen = _stems_by_evidence(examples, classes) if classes.all() else (Terms({}), np.zeros((0, 2)))
     idf = _inverse_frequencies(docs, terms)
     weight = idf * evidence(seen, classes) ** 2
     rows = _term_counts(examples, terms).toArrow().sort_by("doc_id") if terms else None
@@ -245,7 +284,7 @@ def evidence(seen: np.ndarray, classes: np.ndarray) -> np.ndarray:
     return np.maximum(2 * total, 0)
 
 
-def _stems_by_evidence(examples: DataFrame, classes: np.ndarray) -> tuple[dict[str, int], np.ndarray]:
+def _stems_by_evidence(examples: DataFrame, classes: np.ndarray) -> tuple[Terms, np.ndarray]:
     """The term that stands for each stem, and the examples of each class that hold each term.
 
     Terms are stems numbered from the strongest evidence down; a stem is represented by the strongest
@@ -256,7 +295,7 @@ def _stems_by_evidence(examples: DataFrame, classes: np.ndarray) -> tuple[dict[s
         for frame in frames:
             seen = Counter(), Counter()
             for text, toxic in zip(frame["text"], frame["toxic"]):
-                seen[toxic].update({s for word in set(_WORD.findall(text.lower())) for s in stems(word)})
+                seen[toxic].update({s for word in set(words_of(text)) for s in stems(word)})
             rows = [(stem, seen[0][stem], seen[1][stem]) for stem in seen[0] | seen[1]]
             yield pd.DataFrame(rows, columns=["stem", "clean", "toxic"])
 
@@ -272,23 +311,23 @@ def _stems_by_evidence(examples: DataFrame, classes: np.ndarray) -> tuple[dict[s
     terms = {names[n]: number for number, n in enumerate(order)}
     for stem in sorted((s for s in terms if len(s) > STEM_LETTERS[0]), key=len):
         terms[stem] = min(terms[stem], terms[stem[:-1]])
-    return terms, seen[order]
+    return Terms(terms), seen[order]
 
 
-def _inverse_frequencies(docs: DataFrame, terms: dict[str, int]) -> np.ndarray:
+def _inverse_frequencies(docs: DataFrame, terms: Terms) -> np.ndarray:
     """Smoothed inverse document frequency of each term over all documents."""
-    if not terms:
+    if not len(terms):
         return np.zeros(0)
     shared = docs.sparkSession.sparkContext.broadcast(terms)
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        find, total, seen = term_counter(shared.value), 0, np.zeros(len(shared.value), int)
+        terms, total, seen = shared.value, 0, np.zeros(len(shared.value), int)
         for frame in frames:
             total += len(frame)
-            for text in frame["text"]:
-                seen[find(text)[0]] += 1
-        held = np.flatnonzero(seen)
-        yield pd.DataFrame({"term": [-1, *held], "n": [total, *seen[held]]})
+            for held, _ in terms.count(frame["text"].to_numpy()):
+                seen[held] += 1
+        known = np.flatnonzero(seen)
+        yield pd.DataFrame({"term": [-1, *known], "n": [total, *seen[known]]})
 
     rows = docs.select("text").mapInPandas(count, "term int, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     found = np.zeros(len(terms) + 1)  # the last one counts the documents
@@ -296,14 +335,13 @@ def _inverse_frequencies(docs: DataFrame, terms: dict[str, int]) -> np.ndarray:
     return np.log((1 + found[-1]) / (1 + found[:-1])) + 1
 
 
-def _term_counts(examples: DataFrame, terms: dict[str, int]) -> DataFrame:
+def _term_counts(examples: DataFrame, terms: Terms) -> DataFrame:
     """Examples with the numbers of the terms they hold and how often they hold them."""
     shared = examples.sparkSession.sparkContext.broadcast(terms)
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        find = term_counter(shared.value)
         for frame in frames:
-            found = [find(text) for text in frame["text"]]
+            found = [*shared.value.count(frame["text"].to_numpy())]
             yield pd.DataFrame({"doc_id": frame["doc_id"], "toxic": frame["toxic"], "terms": [t for t, _ in found], "n": [n for _, n in found]})
 
     return examples.mapInPandas(count, "doc_id bigint, toxic boolean, terms array<bigint>, n array<double>")
@@ -347,11 +385,11 @@ def score_texts(docs: DataFrame, model: ToxicityModel, column: str = "toxicity")
     # Texts leave the Arrow batch a few at a time, so a worker never holds a second copy of all of them.
     @F.arrow_udf("score double, evidence array<bigint>")
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        find = term_counter(shared.value.terms)
+        model = shared.value
         for texts in batches:
             for first in range(0, len(texts), TEXTS_AT_ONCE):
-                counts = [find(text.as_py() or "") for text in texts[first : first + TEXTS_AT_ONCE]]
-                scores, evidence = zip(*shared.value.score(counts))
+                some = [text or "" for text in texts[first : first + TEXTS_AT_ONCE].to_pylist()]
+                scores, evidence = zip(*model.score([*model.terms.count(some)]))
                 yield pa.StructArray.from_arrays([pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(pa.int64()))], ["score", "evidence"])
 
     return docs.withColumn(column, judge(F.col("text").cast("string")))
